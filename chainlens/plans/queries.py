@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.functions.columns import month_start
-from chainlens.operators import activity, addresses, approx, events, trends
+from chainlens.operators import (activity, addresses, approx, chain, clusters, events, integrity,
+                                 trends)
 from chainlens.session import ensure_utc
 from chainlens.sources.ledger import read_blocks, read_transactions
 
@@ -204,3 +205,65 @@ def approx_hold_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_use_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx.use_count_quantiles(_events(spark, folder))
+
+
+# ----------------------------------------------------------------- chain structure
+
+def block_heights(spark: SparkSession, folder: str) -> DataFrame:
+    return chain.block_heights(_blocks(spark, folder))
+
+
+def chain_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return chain.chain_segments(_blocks(spark, folder))
+
+
+def fork_points(spark: SparkSession, folder: str) -> DataFrame:
+    return chain.fork_points(_blocks(spark, folder))
+
+
+def main_chain(spark: SparkSession, folder: str) -> DataFrame:
+    return chain.main_chain(_blocks(spark, folder))
+
+
+def stale_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    return chain.stale_blocks(_blocks(spark, folder))
+
+
+def distinct_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    return chain.distinct_blocks(_blocks(spark, folder))
+
+
+# ----------------------------------------------------------------- integrity
+
+def distinct_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.distinct_transactions(_tx(spark, folder))
+
+
+def ledger_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.ledger_integrity_report(_blocks(spark, folder), _tx(spark, folder))
+
+
+def block_tx_count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.block_tx_count_mismatch(_blocks(spark, folder), _tx(spark, folder))
+
+
+def orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.orphan_transactions(_blocks(spark, folder), _tx(spark, folder))
+
+
+def transactions_in_several_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.transactions_in_several_blocks(_tx(spark, folder))
+
+
+def blocks_older_than_parent(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.blocks_older_than_parent(_blocks(spark, folder))
+
+
+# ----------------------------------------------------------------- wallets
+
+def wallet_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return clusters.wallet_clusters(_tx(spark, folder))
+
+
+def wallet_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    return clusters.wallet_cluster_sizes(_tx(spark, folder))
