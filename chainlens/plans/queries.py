@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from chainlens.functions.columns import month_start
 from chainlens.operators import (activity, addresses, approx, chain, clusters, events, integrity,
                                  trends)
-from chainlens.session import ensure_utc
-from chainlens.sources.ledger import read_blocks, read_transactions
+from chainlens.plans import jobs
+from chainlens.session import ensure_utc, scratch_path
+from chainlens.sources import series, text
+from chainlens.sources.ledger import read_blocks, read_lines, read_transactions
 
 
 def _tx(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,3 +269,72 @@ def wallet_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def wallet_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.wallet_cluster_sizes(_tx(spark, folder))
+
+
+# ----------------------------------------------------------------- reports and text
+# Jobs that write files put them in a new folder under the session's shared
+# checkpoint folder and return the typed result they wrote.
+
+def overview_report(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.run_overview(_blocks(spark, folder), _tx(spark, folder),
+                             scratch_path(spark, "overview"))
+
+
+def new_addresses_report(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.run_new_addresses(_tx(spark, folder), scratch_path(spark, "new-addresses"))
+
+
+def address_use_report(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.run_address_use(_tx(spark, folder), scratch_path(spark, "address-use"))
+
+
+def _lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    ensure_utc(spark)
+    return read_lines(spark, folder, name)
+
+
+def import_transactions_text(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.run_import_transactions(_lines(spark, folder, "tx_lines"),
+                                        scratch_path(spark, "import-tx"))
+
+
+def import_blocks_text(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.run_import_blocks(_lines(spark, folder, "block_lines"),
+                                  scratch_path(spark, "import-blocks"))
+
+
+def export_transactions_text(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.run_export_transactions(_tx(spark, folder), scratch_path(spark, "export-tx"))
+
+
+def export_blocks_text(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.run_export_blocks(_blocks(spark, folder), scratch_path(spark, "export-blocks"))
+
+
+def rejected_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return text.rejected_text_lines(_lines(spark, folder, "block_lines"),
+                                    _lines(spark, folder, "tx_lines"))
+
+
+def read_result_series(spark: SparkSession, folder: str) -> DataFrame:
+    return series.read_result_series(_lines(spark, folder, "series_lines"))
+
+
+def overview_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.run_overview_from_text(_lines(spark, folder, "block_lines"),
+                                       _lines(spark, folder, "tx_lines"),
+                                       scratch_path(spark, "overview-text"))
+
+
+def new_addresses_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.run_new_addresses_from_text(_lines(spark, folder, "tx_lines"),
+                                            scratch_path(spark, "new-addresses-text"))
+
+
+def address_use_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.run_address_use_from_text(_lines(spark, folder, "tx_lines"),
+                                          scratch_path(spark, "address-use-text"))
+
+
+def distinct_imported_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return text.distinct_imported_transactions(_lines(spark, folder, "tx_lines"))
