@@ -20,10 +20,11 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from chainlens.functions.columns import month_start
 from chainlens.operators import activity, addresses, events
 from chainlens.schemas import BLOCK_COLUMNS, TX_COLUMNS
 from chainlens.session import ensure_utc
-from chainlens.sources import series, text
+from chainlens.sources import blockfiles, series, text
 
 
 def _sub(dst: str, name: str) -> str:
@@ -155,3 +156,33 @@ def run_address_use_from_text(tx_lines: DataFrame, dst: str) -> DataFrame:
     """Address-use histogram and statistics from the transaction text export."""
     tx = _imported(tx_lines.sparkSession, tx_lines, dst)
     return run_address_use(tx, dst)
+
+
+# --------------------------------------------------------------------------- ingest
+
+def run_ingest(files: DataFrame, dst: str, allow_witness: bool = False) -> DataFrame:
+    """Decode block files into month-partitioned tables and the monthly activity series.
+
+    Writes ``decoded/`` (one row per framed record, nested transactions),
+    ``blocks/`` and ``transactions/`` partitioned by month, ``rejected/``
+    (path, offset, reason), ``activity-by-month/`` (one series file) and
+    returns the monthly activity. The decoded records are written once and the
+    tables derived from that copy, so the Python decoding runs once per record.
+    Files not named blk*.dat are ignored; outputs are overwritten on rerun.
+    """
+    spark = files.sparkSession
+    ensure_utc(spark)
+    decoded_path = _sub(dst, "decoded")
+    blockfiles.decode_block_files(files, allow_witness).write.mode("overwrite").parquet(
+        decoded_path)
+    decoded = spark.read.parquet(decoded_path)
+    blocks = blockfiles.decoded_blocks(decoded).drop("path", "offset")
+    (blocks.withColumn("month", month_start(blocks["block_time"])).hint("rebalance", "month")
+     .write.mode("overwrite").partitionBy("month").parquet(_sub(dst, "blocks")))
+    tx = blockfiles.decoded_transactions(decoded)
+    (tx.withColumn("month", month_start(tx["block_time"])).hint("rebalance", "month")
+     .write.mode("overwrite").partitionBy("month").parquet(_sub(dst, "transactions")))
+    blockfiles.rejected_records(decoded).write.mode("overwrite").parquet(_sub(dst, "rejected"))
+    result = keep_result(blockfiles.decoded_monthly_activity(decoded), dst)
+    series.write_monthly_activity_series(result, _sub(dst, "activity-by-month"))
+    return result

@@ -15,8 +15,8 @@ from chainlens.operators import (activity, addresses, approx, chain, clusters, e
                                  trends)
 from chainlens.plans import jobs
 from chainlens.session import ensure_utc, scratch_path
-from chainlens.sources import series, text
-from chainlens.sources.ledger import read_blocks, read_lines, read_transactions
+from chainlens.sources import blockfiles, series, text
+from chainlens.sources.ledger import read_block_files, read_blocks, read_lines, read_transactions
 
 
 def _tx(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,3 +338,44 @@ def address_use_from_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_imported_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return text.distinct_imported_transactions(_lines(spark, folder, "tx_lines"))
+
+
+# ----------------------------------------------------------------- block files
+
+def _decoded(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_utc(spark)
+    return blockfiles.decode_block_files(read_block_files(spark, folder))
+
+
+def split_block_records(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_utc(spark)
+    return blockfiles.split_block_records(read_block_files(spark, folder))
+
+
+def decode_block_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return blockfiles.decoded_blocks(_decoded(spark, folder))
+
+
+def block_work(spark: SparkSession, folder: str) -> DataFrame:
+    return blockfiles.decoded_block_work(_decoded(spark, folder))
+
+
+def decode_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return blockfiles.decoded_transactions(_decoded(spark, folder))
+
+
+def input_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    return blockfiles.decoded_inputs(_decoded(spark, folder))
+
+
+def output_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    return blockfiles.decoded_outputs(_decoded(spark, folder))
+
+
+def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
+    return blockfiles.rejected_records(_decoded(spark, folder))
+
+
+def ingest_block_files(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_utc(spark)
+    return jobs.run_ingest(read_block_files(spark, folder), scratch_path(spark, "ingest"))

@@ -86,3 +86,24 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path) if not path.startswith("/") else path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Jobs that run Python on executors call this first, so they work in any
+    session, whether or not the package is installed on the workers.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="chainlens-pkg-")
+    archive = shutil.make_archive(os.path.join(folder, "chainlens"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="chainlens")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
