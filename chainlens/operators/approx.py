@@ -1,10 +1,10 @@
 """Estimates with stated error bounds.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a
-  relative standard deviation of 0.5%, which keeps a 2% bound at four standard
-  deviations. Groups whose estimate is small are recounted exactly; the
-  recount only touches those groups, found through a broadcast of at most one
-  row per group.
+* Distinct counts use mergeable HyperLogLog sketches (``hll_sketch_agg``)
+  with 2^16 buckets, a relative standard error near 0.4%, so the 2-3% bounds
+  hold at more than five standard errors. Groups whose estimate is small are
+  recounted exactly; the recount only touches those groups, found through a
+  broadcast of at most one row per group.
 * Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``) with
   a rank error of 1/accuracy.
 * Heavy hitters are counted exactly with a partially aggregated ``groupBy``:
@@ -20,34 +20,41 @@ from pyspark.sql import functions as F
 from chainlens.functions.columns import month_start
 from chainlens.operators.addresses import address_profile, address_use_counts
 
-HLL_RSD = 0.005
+# log2 of the HLL sketch size: 65,536 buckets, a relative standard error near 0.4%.
+HLL_LG_K = 16
 # Estimates below this are replaced by an exact count (a margin above 1,000).
 EXACT_BELOW = 2000
 QUANTILE_ACCURACY = 10000
 
 
+def _hll_estimate(column: str):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_LG_K))
+
+
+def _estimate_with_exact_fallback(keyed: DataFrame, keys: list[str], out: str) -> DataFrame:
+    """Per group of ``keys``: HLL estimate of distinct addresses, exact for small groups.
+
+    Small groups are found from the estimates and broadcast (at most one row
+    per group), so only their events take part in the exact distinct count.
+    """
+    estimate = keyed.groupBy(*keys).agg(_hll_estimate("address").alias("_est"))
+    small = estimate.filter(F.col("_est") < EXACT_BELOW).select(*keys)
+    exact = (keyed.join(F.broadcast(small), keys).select(*keys, "address").distinct()
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")))
+    return (estimate.join(exact, keys, "left")
+            .select(*keys, F.coalesce("_exact", "_est").cast("bigint").alias(out)))
+
+
 def approx_distinct_addresses(events: DataFrame) -> DataFrame:
     """One row: approx_unique_addresses, exact when the estimate is small."""
-    estimate = events.agg(F.approx_count_distinct("address", HLL_RSD).alias("_est"))
-    small = estimate.select((F.col("_est") < EXACT_BELOW)).scalar()
-    exact = events.filter(small).agg(F.count_distinct("address").alias("_exact"))
-    exact_value = exact.select("_exact").scalar()
-    return estimate.select(F.when(F.col("_est") < EXACT_BELOW, exact_value)
-                           .otherwise(F.col("_est")).cast("bigint")
-                           .alias("approx_unique_addresses"))
+    keyed = events.select(F.lit(0).alias("_all"), "address")
+    return _estimate_with_exact_fallback(keyed, ["_all"], "approx_unique_addresses").drop("_all")
 
 
 def approx_monthly_active_addresses(events: DataFrame) -> DataFrame:
     """(month, approx_active): distinct addresses per month, exact for small months."""
-    by_month = events.select(month_start(F.col("block_time")).alias("month"), "address")
-    estimate = by_month.groupBy("month").agg(
-        F.approx_count_distinct("address", HLL_RSD).alias("_est"))
-    small = estimate.filter(F.col("_est") < EXACT_BELOW).select("month")
-    exact = (by_month.join(F.broadcast(small), "month")
-             .select("month", "address").distinct()
-             .groupBy("month").agg(F.count(F.lit(1)).alias("_exact")))
-    return (estimate.join(exact, "month", "left")
-            .select("month", F.coalesce("_exact", "_est").cast("bigint").alias("approx_active")))
+    keyed = events.select(month_start(F.col("block_time")).alias("month"), "address")
+    return _estimate_with_exact_fallback(keyed, ["month"], "approx_active")
 
 
 def heavy_hitters(events: DataFrame, share: float = 0.01) -> DataFrame:
