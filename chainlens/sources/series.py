@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.columns import month_label, month_key, parse_month
 
-NUMBER_PATTERN = r"[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?"
+# A number wrapped in a call-like form, e.g. 'f(2893475.36857364)': the number in the parentheses.
+WRAPPED_NUMBER_PATTERN = r"\(\s*([-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?)\s*\)$"
 
 # Labels of the overview and address-use reports, in the order they are written.
 OVERVIEW_LABELS = [("Blocks", "blocks"), ("Transactions", "transactions")]
@@ -92,7 +93,7 @@ def read_result_series(lines: DataFrame) -> DataFrame:
 
     volume_text = F.get(F.col("_f"), 3)
     volume = F.coalesce(volume_text.try_cast("double"),
-                        F.regexp_extract(volume_text, NUMBER_PATTERN, 0).try_cast("double"))
+                        F.regexp_extract(volume_text, WRAPPED_NUMBER_PATTERN, 1).try_cast("double"))
     parsed = lines.select("file", fields.alias("_f")).withColumn(
         "month", parse_month(F.get(F.col("_f"), 0)))
     return (parsed.filter(F.col("month").isNotNull())
