@@ -8,7 +8,7 @@ addresses). Nothing here gathers one address's events in one task:
 * Counts, spans and first-receipt times are plain ``groupBy`` aggregates with
   map-side partial aggregation, so a hot address reaches the shuffle as one
   row per map task.
-* Work that needs an address's events in order (numbering, gaps, the first
+* Work that needs an address's events together (numbering, gaps, the first
   spend after the first receipt) runs on the *compressed history*
   ``(address, block_time, direction, n)``. It is built with partial
   aggregation and hash-partitioned on all three keys, so a hot address is
@@ -166,34 +166,33 @@ def reuse_gaps(events: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- first spend
 
 def address_profile(events: DataFrame, same_time: bool = True) -> DataFrame:
-    """One row per address: use_count, span_s, first_received, hold_s.
+    """One row per address: use_count, span_s, first_received, first_spent, hold_s.
 
     ``hold_s`` is the time from the first receipt to the earliest spend at or
     after it (``same_time=True``) or strictly after it (``False``); spends
     before the first receipt are ignored. NULL when there is no such spend.
 
-    Plan: one shuffle builds the compressed history; per-address aggregates come
-    from it with partial aggregation; its spend rows join the first-receipt
-    time on address (each address contributes at most one row per block time)
-    and a final min per address gives the first qualifying spend.
+    Plan: one scan and two shuffles of compressed rows. The compressed history
+    is shuffled by address; a window over each address's history (at most two
+    rows per block time) finds the first receipt, and the aggregate that
+    follows reuses the same partitioning to pick the first qualifying spend.
     """
     hist = compressed_history(events)
+    first_receipt = F.min(F.when(F.col("direction") == RECEIVE, F.col("block_time"))).over(
+        Window.partitionBy("address"))
+    marked = hist.withColumn("_fr", first_receipt)
     t = F.unix_seconds(F.col("block_time"))
-    base = (hist.groupBy("address")
-            .agg(F.sum("n").alias("use_count"), F.min(t).alias("_first"), F.max(t).alias("_last"),
-                 F.min(F.when(F.col("direction") == RECEIVE, F.col("block_time")))
-                 .alias("first_received")))
-    receipts = base.filter(F.col("first_received").isNotNull()).select("address", "first_received")
-    spends = hist.filter(F.col("direction") == SPEND).select("address", "block_time")
-    after = (F.col("block_time") >= F.col("first_received")) if same_time else (
-        F.col("block_time") > F.col("first_received"))
-    first_spend = (spends.join(receipts, "address").filter(after)
-                   .groupBy("address").agg(F.min("block_time").alias("first_spent")))
-    return (base.join(first_spend, "address", "left")
-            .select("address", F.col("use_count").cast("bigint").alias("use_count"),
-                    (F.col("_last") - F.col("_first")).alias("span_s"), "first_received",
-                    "first_spent",
-                    elapsed_seconds(F.col("first_received"), F.col("first_spent")).alias("hold_s")))
+    after = (F.col("block_time") >= F.col("_fr")) if same_time else (
+        F.col("block_time") > F.col("_fr"))
+    qualifying = F.when((F.col("direction") == SPEND) & after, F.col("block_time"))
+    profile = marked.groupBy("address").agg(
+        F.sum("n").cast("bigint").alias("use_count"), F.min(t).alias("_first"),
+        F.max(t).alias("_last"), F.min("_fr").alias("first_received"),
+        F.min(qualifying).alias("first_spent"))
+    return profile.select(
+        "address", "use_count", (F.col("_last") - F.col("_first")).alias("span_s"),
+        "first_received", "first_spent",
+        elapsed_seconds(F.col("first_received"), F.col("first_spent")).alias("hold_s"))
 
 
 def time_to_first_spend(events: DataFrame, same_time: bool = True) -> DataFrame:
