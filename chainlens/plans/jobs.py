@@ -160,7 +160,8 @@ def run_address_use_from_text(tx_lines: DataFrame, dst: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- ingest
 
-def run_ingest(files: DataFrame, dst: str, allow_witness: bool = False) -> DataFrame:
+def run_ingest(files: DataFrame, dst: str, allow_witness: bool = False,
+               spread: bool = True) -> DataFrame:
     """Decode block files into month-partitioned tables and the monthly activity series.
 
     Writes ``decoded/`` (one row per framed record, nested transactions),
@@ -169,11 +170,13 @@ def run_ingest(files: DataFrame, dst: str, allow_witness: bool = False) -> DataF
     returns the monthly activity. The decoded records are written once and the
     tables derived from that copy, so the Python decoding runs once per record.
     Files not named blk*.dat are ignored; outputs are overwritten on rerun.
+    Pass ``spread=False`` for files read with the ``binaryFile`` source, which
+    already decodes one file per task.
     """
     spark = files.sparkSession
     ensure_utc(spark)
     decoded_path = _sub(dst, "decoded")
-    blockfiles.decode_block_files(files, allow_witness).write.mode("overwrite").parquet(
+    blockfiles.decode_block_files(files, allow_witness, spread).write.mode("overwrite").parquet(
         decoded_path)
     decoded = spark.read.parquet(decoded_path)
     blocks = blockfiles.decoded_blocks(decoded).drop("path", "offset")

@@ -54,10 +54,16 @@ _DECODED_ARROW = pa.schema([
     ("tx_count", pa.int32()), ("txs", pa.list_(_TX_ARROW)), ("reason", pa.string())])
 
 
-def block_file_rows(files: DataFrame) -> DataFrame:
-    """Keep files named ``blk*.dat`` and spread them so each task decodes few files."""
+def block_file_rows(files: DataFrame, spread: bool = True) -> DataFrame:
+    """Keep files named ``blk*.dat``.
+
+    With ``spread`` the files are repartitioned by path so each task decodes few
+    files; this is for stored tables that pack many files into one partition.
+    The ``binaryFile`` source already gives one task per file, so readers of a
+    folder pass ``spread=False`` and avoid shuffling file contents.
+    """
     chosen = files.filter(F.col("path").rlike(BLOCK_FILE_NAME_SQL)).select("path", "content")
-    return chosen.repartition("path")
+    return chosen.repartition("path") if spread else chosen
 
 
 def _frame_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,13 +85,13 @@ def _frame_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, schema=_RECORD_ARROW)
 
 
-def block_records(files: DataFrame) -> DataFrame:
+def block_records(files: DataFrame, spread: bool = True) -> DataFrame:
     """(path, offset, length, payload, complete) for every framed record of every blk file.
 
     Incomplete records (declared length past the end of the file) have a NULL payload.
     """
     ship_package(files.sparkSession)
-    return block_file_rows(files).mapInArrow(_frame_files, RECORD_SCHEMA)
+    return block_file_rows(files, spread).mapInArrow(_frame_files, RECORD_SCHEMA)
 
 
 def split_block_records(files: DataFrame) -> DataFrame:
@@ -130,9 +136,10 @@ def decode_records(records: DataFrame, allow_witness: bool = False) -> DataFrame
     return decoded.withColumn("block_time", F.timestamp_seconds("block_seconds"))
 
 
-def decode_block_files(files: DataFrame, allow_witness: bool = False) -> DataFrame:
+def decode_block_files(files: DataFrame, allow_witness: bool = False,
+                       spread: bool = True) -> DataFrame:
     """Frame and decode all blk files; one row per record found (decoded or rejected)."""
-    return decode_records(block_records(files), allow_witness)
+    return decode_records(block_records(files, spread), allow_witness)
 
 
 def decoded_blocks(decoded: DataFrame) -> DataFrame:

@@ -211,7 +211,7 @@ def run_ingest_block_files(spark: SparkSession, files_dir: str, checkpoint: str,
              .option("maxFilesPerTrigger", 1).load(files_dir).select("path", "content"))
 
     def handler(df: DataFrame, batch_id: int) -> None:
-        decoded = blockfiles.decode_block_files(df).persist()
+        decoded = blockfiles.decode_block_files(df, spread=False).persist()
         try:
             _write_batch(decoded, _sub(out, "decoded"), batch_id)
             blocks = blockfiles.decoded_blocks(decoded)
