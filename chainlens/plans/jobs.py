@@ -146,6 +146,23 @@ def run_overview_from_text(block_lines: DataFrame, tx_lines: DataFrame, dst: str
     return result
 
 
+def run_distinct_imported_transactions(tx_lines: DataFrame, dst: str) -> DataFrame:
+    """Import transaction lines, quarantine invalid ones, keep one row per tx_hash.
+
+    Writes ``rejected/`` and ``transactions/`` (the de-duplicated table) and
+    returns the table read back.
+    """
+    ensure_utc(tx_lines.sparkSession)
+    parsed = text.parse_transaction_lines(tx_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _quarantine(parsed, dst)
+        path = _sub(dst, "transactions")
+        text.distinct_parsed_transactions(parsed).write.mode("overwrite").parquet(path)
+    finally:
+        parsed.unpersist()
+    return tx_lines.sparkSession.read.parquet(path)
+
+
 def run_new_addresses_from_text(tx_lines: DataFrame, dst: str) -> DataFrame:
     """New-address series from the transaction text export."""
     tx = _imported(tx_lines.sparkSession, tx_lines, dst)

@@ -337,7 +337,8 @@ def address_use_from_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_imported_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return text.distinct_imported_transactions(_lines(spark, folder, "tx_lines"))
+    return jobs.run_distinct_imported_transactions(_lines(spark, folder, "tx_lines"),
+                                                   scratch_path(spark, "distinct-import"))
 
 
 # ----------------------------------------------------------------- block files

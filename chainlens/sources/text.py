@@ -32,7 +32,7 @@ INTEGER_PATTERN = r"^-?[0-9]+$"
 
 def _fields(line: Column) -> Column:
     """Drop one trailing carriage return, split on commas, trim blanks around each field."""
-    return F.transform(F.split(F.regexp_replace(line, "\r$", ""), ",", -1), lambda f: F.trim(f))
+    return F.transform(F.split(F.regexp_replace(line, "\r\\z", ""), ",", -1), lambda f: F.trim(f))
 
 
 def _integer(text: Column, type_name: str) -> Column:
@@ -69,7 +69,7 @@ def parse_transaction_lines(lines: DataFrame) -> DataFrame:
         F.when(n == TX_FIELDS, values).alias("output_values"),
         F.when(n == TX_FIELDS, bad_values).alias("_bad_values"))
     reason = _first_failure([
-        (F.trim(F.regexp_replace("line", "\r$", "")) == "", "empty line"),
+        (F.trim(F.regexp_replace("line", "\r\\z", "")) == "", "empty line"),
         (n != TX_FIELDS, "expected 9 fields"),
         (F.col("block_time").isNull(), "unreadable time"),
         (F.col("value_sat").isNull(), "value_sat is not an integer in range"),
@@ -102,7 +102,7 @@ def parse_block_lines(lines: DataFrame) -> DataFrame:
         F.when(n == BLOCK_FIELDS, _integer(F.get(f, 5), "bigint")).alias("version"),
         F.when(n == BLOCK_FIELDS, _integer(F.get(f, 6), "int")).alias("tx_count"))
     reason = _first_failure([
-        (F.trim(F.regexp_replace("line", "\r$", "")) == "", "empty line"),
+        (F.trim(F.regexp_replace("line", "\r\\z", "")) == "", "empty line"),
         (n != BLOCK_FIELDS, "expected 7 fields"),
         (F.col("block_time").isNull(), "unreadable time"),
         (F.col("work").isNull(), "work is not an integer"),
@@ -169,14 +169,19 @@ def write_lines_by_month(lines: DataFrame, path: str) -> None:
      .partitionBy("month").text(path))
 
 
-def distinct_imported_transactions(lines: DataFrame) -> DataFrame:
-    """One parsed transaction per tx_hash from text lines.
+def distinct_parsed_transactions(parsed: DataFrame) -> DataFrame:
+    """One valid parsed transaction per tx_hash.
 
     Among valid lines with one hash it keeps the earliest block_time, then the
     smallest block_hash, then the smallest original line, as a partially
     aggregated ``min_by``.
     """
-    parsed = parse_transaction_lines(lines).filter(F.col("reason").isNull())
+    valid = parsed.filter(F.col("reason").isNull())
     order = F.struct("block_time", "block_hash", "line")
-    best = parsed.groupBy("tx_hash").agg(F.min_by(F.struct(*TX_COLUMNS), order).alias("_row"))
+    best = valid.groupBy("tx_hash").agg(F.min_by(F.struct(*TX_COLUMNS), order).alias("_row"))
     return best.select("_row.*")
+
+
+def distinct_imported_transactions(lines: DataFrame) -> DataFrame:
+    """One parsed transaction per tx_hash from (file, line) rows."""
+    return distinct_parsed_transactions(parse_transaction_lines(lines))
