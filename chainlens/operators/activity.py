@@ -58,6 +58,11 @@ def cumulative_activity(monthly: DataFrame, partition_by: tuple = (), order_by:
         F.sum("volume_btc").over(window).cast("decimal(38,8)").alias("cum_volume_btc"))
 
 
+def chronological(series: DataFrame, month: str = "month") -> DataFrame:
+    """A monthly series sorted by date (labels such as '10 2013' do not sort by time)."""
+    return series.orderBy(month)
+
+
 def complete_months(series: DataFrame, as_of) -> DataFrame:
     """Rows of a monthly series strictly before the month of ``as_of`` (a Column or value)."""
     cut = F.trunc(F.to_date(as_of if not isinstance(as_of, str) else F.lit(as_of)), "month")

@@ -154,7 +154,8 @@ def month_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_addresses_per_month(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses first paid in each month (the flagship series)."""
-    return activity.new_addresses_per_month(address_first_seen(spark, folder)).orderBy("month")
+    return activity.chronological(
+        activity.new_addresses_per_month(address_first_seen(spark, folder)))
 
 
 def cumulative_new_addresses(spark: SparkSession, folder: str) -> DataFrame:

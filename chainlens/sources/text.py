@@ -140,6 +140,23 @@ def rejected_text_lines(block_lines: DataFrame, tx_lines: DataFrame) -> DataFram
             .unionByName(rejected_rows(parse_transaction_lines(tx_lines), "tx_lines")))
 
 
+def _export_lines(spark, folder: str, stem: str) -> DataFrame:
+    """(file, line) rows of ``stem-*`` flat files and ``stem/month=.../`` folders under ``folder``."""
+    lines = (spark.read.option("recursiveFileLookup", "true").text(folder)
+             .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")))
+    return lines.filter(F.col("file").rlike(f"/{stem}(-[^/]*|/.*)$"))
+
+
+def read_blocks_text(spark, folder: str) -> DataFrame:
+    """Typed blocks plus month from a folder of block text exports; invalid lines dropped."""
+    return import_blocks(_export_lines(spark, folder, "blocks"))
+
+
+def read_transactions_text(spark, folder: str) -> DataFrame:
+    """Typed transactions plus month from a folder of transaction text exports."""
+    return import_transactions(_export_lines(spark, folder, "transactions"))
+
+
 # --------------------------------------------------------------------------- export
 
 def transaction_lines(tx: DataFrame) -> DataFrame:

@@ -130,3 +130,20 @@ def test_report_lines(spark):
     row = spark.createDataFrame([(467890, 212204045)], "blocks bigint, transactions bigint")
     lines = [r.value for r in series.report_lines(row, series.OVERVIEW_LABELS).collect()]
     assert lines == ["Blocks: 467890", "Transactions: 212204045"]
+
+
+def test_folder_round_trip_of_both_exports(spark, sf0001, tmp_path):
+    from chainlens.plans import jobs
+    tx = queries._tx(spark, sf0001)
+    blocks = queries._blocks(spark, sf0001)
+    out = str(tmp_path / "text")
+    jobs.run_export_transactions(tx, out)
+    jobs.run_export_blocks(blocks, out)
+    # Legacy flat files sit beside the month folders; both layouts are read.
+    (tmp_path / "text" / "transactions-2009-0-r-00000").write_text(
+        "t9,b9,Sat Jan 03 18:15:05 UTC 2009,1,2,true,null,A,1\n")
+    back = text.read_transactions_text(spark, out).drop("month")
+    extra = text.import_transactions(_lines(spark, [
+        "t9,b9,Sat Jan 03 18:15:05 UTC 2009,1,2,true,null,A,1"])).drop("month")
+    assert spark_rows(back) == spark_rows(tx.unionByName(extra))
+    assert spark_rows(text.read_blocks_text(spark, out).drop("month")) == spark_rows(blocks)
