@@ -80,16 +80,29 @@ def _output_sum(values):
                        lambda acc, x: acc + F.coalesce(x, F.lit(0)).cast(DecimalType(38, 0)))
 
 
+def repeated_rows(df: DataFrame, key: list[str]) -> DataFrame:
+    """One row (violations): rows minus distinct rows, comparing all columns.
+
+    Rows equal in all columns are equal in ``key``, so only the narrow key
+    columns are shuffled for the whole table; full rows are compared only
+    for keys that occur more than once.
+    """
+    key_counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    repeated_keys = key_counts.filter(F.col("_n") > 1)
+    rows_in_repeats = repeated_keys.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"))
+    distinct_in_repeats = (df.join(repeated_keys.select(*key), key, "left_semi").distinct()
+                           .agg(F.count(F.lit(1)).alias("_distinct")))
+    return rows_in_repeats.select(
+        (F.col("_rows") - distinct_in_repeats.select("_distinct").scalar()).cast("bigint")
+        .alias("violations"))
+
+
 def ledger_integrity_report(blocks: DataFrame, tx: DataFrame) -> DataFrame:
     """(check, violations) for the seven integrity rules, every check always present."""
     known = distinct_blocks(blocks).select("block_hash", "prev_hash")
     checks = {
-        "repeated_block_rows": blocks.agg(F.count(F.lit(1)).alias("_n")).select(
-            (F.col("_n") - F.lit(blocks.distinct().select(F.count(F.lit(1))).scalar()))
-            .alias("violations")),
-        "repeated_tx_rows": tx.agg(F.count(F.lit(1)).alias("_n")).select(
-            (F.col("_n") - F.lit(tx.distinct().select(F.count(F.lit(1))).scalar()))
-            .alias("violations")),
+        "repeated_block_rows": repeated_rows(blocks, ["block_hash"]),
+        "repeated_tx_rows": repeated_rows(tx, ["tx_hash", "block_hash"]),
         "tx_in_several_blocks": transactions_in_several_blocks(tx).agg(
             F.count(F.lit(1)).alias("violations")),
         "tx_without_block": tx.join(known.select("block_hash"), "block_hash", "left_anti").agg(

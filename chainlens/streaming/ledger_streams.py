@@ -45,6 +45,24 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition: str | None
      .partitionBy(*parts).parquet(path))
 
 
+# Per-address state can be far larger than memory, so stateful jobs keep it in
+# RocksDB with changelog checkpoints unless the session already chose a provider.
+STATE_STORE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_DEFAULT_PROVIDER = "HDFSBackedStateStoreProvider"
+
+
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB when the session uses the in-memory default."""
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or ""
+    if not provider or provider.endswith(_DEFAULT_PROVIDER):
+        for key, value in STATE_STORE_CONF.items():
+            spark.conf.set(key, value)
+
+
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -90,6 +108,7 @@ def run_monthly_activity(spark: SparkSession, blocks_dir: str, tx_dir: str, chec
 
 
 def _run_update(aggregated: DataFrame, path: str, checkpoint: str) -> None:
+    use_disk_state_store(aggregated.sparkSession)
     query = (aggregated.writeStream.outputMode("update").foreachBatch(_changelog(path))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
@@ -156,6 +175,7 @@ def run_address_use_statistics(spark: SparkSession, tx_dir: str, checkpoint: str
     def spend_handler(df: DataFrame, batch_id: int) -> None:
         _write_batch(df.dropDuplicates(["address", "block_time"]), spends_path, batch_id)
 
+    use_disk_state_store(spark)
     query = (profile.writeStream.outputMode("update").foreachBatch(handler)
              .option("checkpointLocation", _sub(checkpoint, "profile"))
              .trigger(availableNow=True).start())
