@@ -70,11 +70,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every edge (a, b) has a centre b with no smaller neighbour and a has one edge down."""
-    chained = edges.join(edges.select(F.col("a").alias("b")).distinct(), "b", "left_semi")
-    if not chained.isEmpty():
-        return False
-    return edges.groupBy("a").count().filter(F.col("count") > 1).isEmpty()
+    """True when every edge (a, b) has a centre b with no smaller neighbour and a has one edge down.
+
+    Both conditions are checked in one job: offending nodes are unioned and
+    the result must be empty.
+    """
+    chained = (edges.join(edges.select(F.col("a").alias("b")).distinct(), "b", "left_semi")
+               .select(F.col("b").alias("node")))
+    split = (edges.groupBy("a").agg(F.count(F.lit(1)).alias("_down"))
+             .filter(F.col("_down") > 1).select(F.col("a").alias("node")))
+    return chained.unionByName(split).isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

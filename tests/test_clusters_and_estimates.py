@@ -3,9 +3,8 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
-from chainlens.operators import addresses, approx, clusters, events
+from chainlens.operators import addresses, approx, clusters
 from chainlens.plans import queries
 
 
