@@ -12,7 +12,7 @@ Components: the alternating Large-Star / Small-Star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014). Each round is a
 grouped minimum and a join on the node, and the edge set shrinks towards one
 star per component centred on its smallest address. The rounds stop when
-every component is a star, which is checked exactly with two joins. A hub
+every component is a star, which is checked exactly in one job. A hub
 address with many neighbours is handled by partial aggregation of the minima
 and by adaptive skew-join splitting. Every round is checkpointed.
 """
@@ -70,9 +70,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every edge (a, b) has a centre b with no smaller neighbour and a has one edge down.
+    """True when every component is a star centred on its smallest node.
 
-    Both conditions are checked in one job: offending nodes are unioned and
+    That holds when no edge (a, b) has a centre b with a smaller neighbour and
+    no node a has two edges down. Both conditions are checked in one job: offending nodes are unioned and
     the result must be empty.
     """
     chained = (edges.join(edges.select(F.col("a").alias("b")).distinct(), "b", "left_semi")
