@@ -7,9 +7,8 @@
   broadcast of at most one row per group.
 * Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``) with
   a rank error of 1/accuracy.
-* Heavy hitters are counted exactly with a partially aggregated ``groupBy``:
-  the per-address counts are a single shuffle and a threshold filter keeps
-  only addresses above the requested share of all uses.
+* Heavy hitters come from per-partition Misra-Gries summaries summed per
+  address, with a proven error of at most 1/2001 of all uses.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.columns import month_start
 from chainlens.operators.addresses import address_profile, address_use_counts
+from chainlens.session import ship_package
 
 # log2 of the HLL sketch size: 65,536 buckets, a relative standard error near 0.4%.
 HLL_LG_K = 16
@@ -57,12 +57,56 @@ def approx_monthly_active_addresses(events: DataFrame) -> DataFrame:
     return _estimate_with_exact_fallback(keyed, ["month"], "approx_active")
 
 
+# Counters kept per partition by the Misra-Gries summaries of heavy hitters.
+SUMMARY_COUNTERS = 2000
+_SUMMARY_SCHEMA = "address string, count bigint, events bigint"
+
+
+def _misra_gries(batches):
+    """Misra-Gries summary of one partition's addresses, plus its event count.
+
+    Counts are merged batch by batch with vectorized pandas operations; when
+    more than ``SUMMARY_COUNTERS`` remain, the (k+1)-th largest count is
+    subtracted from all and non-positive ones are dropped, so each count is
+    at most (events / (k + 1)) below the truth.
+    """
+    import pandas as pd
+    import pyarrow as pa
+    counts = pd.Series(dtype="int64")
+    events = 0
+    for batch in batches:
+        addresses = batch.column(0).to_pandas()
+        events += len(addresses)
+        counts = counts.add(addresses.value_counts(), fill_value=0).astype("int64")
+        if len(counts) > SUMMARY_COUNTERS:
+            cut = counts.nlargest(SUMMARY_COUNTERS + 1).iloc[-1]
+            counts = counts - cut
+            counts = counts[counts > 0]
+    rows = {"address": list(counts.index) + [None], "count": list(counts.values) + [0],
+            "events": [0] * len(counts) + [events]}
+    yield pa.RecordBatch.from_pydict(rows, schema=pa.schema(
+        [("address", pa.string()), ("count", pa.int64()), ("events", pa.int64())]))
+
+
 def heavy_hitters(events: DataFrame, share: float = 0.01) -> DataFrame:
-    """(address, est_uses) for addresses holding at least ``share`` of all events."""
-    counts = address_use_counts(events)
-    total = counts.select(F.sum("use_count")).scalar()
-    return (counts.filter(F.col("use_count") >= F.lit(share) * total)
-            .select("address", F.col("use_count").alias("est_uses")))
+    """(address, est_uses) for addresses holding at least ``share`` of all events.
+
+    Each partition is reduced to a Misra-Gries summary (mergeable summaries,
+    Agarwal et al., PODS 2012), and the summaries are summed per address: a
+    shuffle of at most ``SUMMARY_COUNTERS`` rows per partition instead of all
+    addresses. Summed counts fall short of the truth by at most T / (k + 1),
+    so every address with ``share`` of T is kept and estimates stay within
+    that error. Addresses far below ``share`` never appear.
+    """
+    ship_package(events.sparkSession)
+    slack = 1.0 / (SUMMARY_COUNTERS + 1)
+    summaries = (events.select("address").mapInArrow(_misra_gries, _SUMMARY_SCHEMA)
+                 .groupBy("address").agg(F.sum("count").alias("est_uses"),
+                                         F.sum("events").alias("_events")))
+    total = summaries.select(F.sum("_events")).scalar()
+    return (summaries.filter(F.col("address").isNotNull()
+                             & (F.col("est_uses") >= F.lit(share - slack) * total))
+            .select("address", F.col("est_uses").cast("bigint").alias("est_uses")))
 
 
 def _quantile_rows(values: DataFrame, column: str, probabilities: list[float],

@@ -67,8 +67,9 @@ def test_distinct_estimates_within_bounds(spark, data_root, folder):
         assert r.approx_active == truth if truth < 1000 else abs(r.approx_active - truth) <= 0.03 * truth
 
 
-def test_heavy_hitters_and_quantiles(spark, sf001):
-    ev = queries._events(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_heavy_hitters_and_quantiles(spark, data_root, folder):
+    ev = queries._events(spark, f"{data_root}/{folder}")
     counts = {r.address: r.use_count for r in addresses.address_use_counts(ev).collect()}
     total = sum(counts.values())
     hitters = {r.address: r.est_uses for r in approx.heavy_hitters(ev).collect()}
