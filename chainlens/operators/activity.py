@@ -127,3 +127,22 @@ def monthly_address_growth(events: DataFrame) -> DataFrame:
                     F.coalesce("new_addresses", F.lit(0)).cast("bigint").alias("new_addresses"),
                     (F.coalesce("new_addresses", F.lit(0)) / F.col("active_addresses"))
                     .cast("double").alias("new_share")))
+
+
+def monthly_issuance(tx: DataFrame) -> DataFrame:
+    """(month, coinbase_transactions, issued_btc): mining rewards (subsidy plus fees) per month."""
+    return (tx.filter(F.col("is_coinbase"))
+            .groupBy(month_start(F.col("block_time")).alias("month"))
+            .agg(F.count(F.lit(1)).alias("coinbase_transactions"),
+                 sum_satoshis(F.col("value_sat")).alias("_sat"))
+            .select("month", "coinbase_transactions", to_btc(F.col("_sat")).alias("issued_btc")))
+
+
+def monthly_transaction_sizes(tx: DataFrame) -> DataFrame:
+    """(month, transactions, total_bytes, avg_size_bytes, avg_inputs, avg_outputs): block space use."""
+    return (tx.groupBy(month_start(F.col("block_time")).alias("month"))
+            .agg(F.count(F.lit(1)).alias("transactions"),
+                 F.sum(F.col("size_bytes").cast("bigint")).alias("total_bytes"),
+                 F.avg("size_bytes").alias("avg_size_bytes"),
+                 F.avg(F.size("inputs")).alias("avg_inputs"),
+                 F.avg(F.size("outputs")).alias("avg_outputs")))

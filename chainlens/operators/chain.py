@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from chainlens.functions.columns import month_start
 from chainlens.session import cut_lineage
 
 WORK_SUM = DecimalType(38, 0)
@@ -151,3 +152,20 @@ def stale_blocks(blocks: DataFrame) -> DataFrame:
     branch = ancestors(_best_tips(depths, by_segment=True), _jump_levels(depths))
     return (depths.join(branch.select("block_hash"), "block_hash", "left_anti")
             .select("block_hash", "root_hash", "height", "chain_work"))
+
+
+def monthly_block_intervals(blocks: DataFrame) -> DataFrame:
+    """(month, intervals, avg_interval_s, max_interval_s) between linked blocks.
+
+    Each distinct block whose parent is in the table gives one interval, its
+    time minus its parent's (negative when the child is timed earlier),
+    counted in the child's UTC month.
+    """
+    nodes = distinct_blocks(blocks).select("block_hash", "prev_hash", "block_time")
+    parents = nodes.select(F.col("block_hash").alias("_parent"),
+                           F.col("block_time").alias("_parent_time"))
+    linked = nodes.join(parents, nodes["prev_hash"] == parents["_parent"])
+    gap = F.unix_seconds("block_time") - F.unix_seconds("_parent_time")
+    return (linked.groupBy(month_start(F.col("block_time")).alias("month"))
+            .agg(F.count(F.lit(1)).alias("intervals"), F.avg(gap).alias("avg_interval_s"),
+                 F.max(gap).alias("max_interval_s")))

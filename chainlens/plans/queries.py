@@ -171,6 +171,21 @@ def monthly_address_growth(spark: SparkSession, folder: str) -> DataFrame:
     return activity.monthly_address_growth(_events(spark, folder))
 
 
+def monthly_issuance(spark: SparkSession, folder: str) -> DataFrame:
+    """Coinbase transactions and coins paid to miners per month."""
+    return activity.monthly_issuance(_tx(spark, folder))
+
+
+def monthly_transaction_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction count, bytes and average size, inputs and outputs per month."""
+    return activity.monthly_transaction_sizes(_tx(spark, folder))
+
+
+def monthly_block_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Average and longest time between a block and its parent, per month."""
+    return chain.monthly_block_intervals(_blocks(spark, folder))
+
+
 # ----------------------------------------------------------------- trends
 
 def transaction_growth_trend(spark: SparkSession, folder: str) -> DataFrame:
