@@ -20,15 +20,23 @@ from chainlens.schemas import TX_COLUMNS
 ZERO_HASH = "0" * 64
 
 
+def distinct_by_hash(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """One row per ``key``: the row that is smallest by the ``order`` columns.
+
+    A partially aggregated ``min_by`` over a struct, so many copies of one key
+    are reduced map-side before the shuffle.
+    """
+    best = df.groupBy(key).agg(F.min_by(F.struct(*df.columns), F.struct(*order)).alias("_row"))
+    return best.select("_row.*")
+
+
 def distinct_transactions(tx: DataFrame) -> DataFrame:
     """One row per tx_hash: the row of the earliest block time, then the smallest block_hash.
 
     ``min_by`` over a struct is a partially aggregated group-by, so a
     transaction repeated many times is reduced map-side.
     """
-    order = F.struct("block_time", "block_hash")
-    best = tx.groupBy("tx_hash").agg(F.min_by(F.struct(*TX_COLUMNS), order).alias("_row"))
-    return best.select("_row.*")
+    return distinct_by_hash(tx.select(*TX_COLUMNS), "tx_hash", ["block_time", "block_hash"])
 
 
 def block_tx_counts(blocks: DataFrame, tx: DataFrame) -> DataFrame:

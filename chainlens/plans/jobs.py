@@ -20,11 +20,11 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from chainlens.functions.columns import month_start
 from chainlens.operators import activity, addresses, events
 from chainlens.schemas import BLOCK_COLUMNS, TX_COLUMNS
 from chainlens.session import ensure_utc
 from chainlens.sources import blockfiles, series, text
+from chainlens.sources.tables import write_by_month
 
 
 def _sub(dst: str, name: str) -> str:
@@ -89,8 +89,7 @@ def run_import_transactions(lines: DataFrame, dst: str) -> DataFrame:
     parsed = text.parse_transaction_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _quarantine(parsed, dst)
-        (text.valid_rows(parsed, TX_COLUMNS).hint("rebalance", "month")
-         .write.mode("overwrite").partitionBy("month").parquet(_sub(dst, "transactions")))
+        write_by_month(text.valid_rows(parsed, TX_COLUMNS), _sub(dst, "transactions"))
     finally:
         parsed.unpersist()
     return lines.sparkSession.read.parquet(_sub(dst, "transactions")).select(*TX_COLUMNS, "month")
@@ -102,8 +101,7 @@ def run_import_blocks(lines: DataFrame, dst: str) -> DataFrame:
     parsed = text.parse_block_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _quarantine(parsed, dst)
-        (text.valid_rows(parsed, BLOCK_COLUMNS).hint("rebalance", "month")
-         .write.mode("overwrite").partitionBy("month").parquet(_sub(dst, "blocks")))
+        write_by_month(text.valid_rows(parsed, BLOCK_COLUMNS), _sub(dst, "blocks"))
     finally:
         parsed.unpersist()
     return lines.sparkSession.read.parquet(_sub(dst, "blocks")).select(*BLOCK_COLUMNS, "month")
@@ -113,7 +111,7 @@ def run_export_transactions(tx: DataFrame, dst: str) -> DataFrame:
     """Write transactions as 9-field text lines, one folder per month; returns (month, line)."""
     ensure_utc(tx.sparkSession)
     path = _sub(dst, "transactions")
-    text.write_lines_by_month(text.transaction_lines(tx), path)
+    text.write_transactions_text(tx, path)
     return tx.sparkSession.read.text(path).select("month", "value").withColumnRenamed(
         "value", "line")
 
@@ -122,7 +120,7 @@ def run_export_blocks(blocks: DataFrame, dst: str) -> DataFrame:
     """Write blocks as 7-field text lines, one folder per month; returns (month, line)."""
     ensure_utc(blocks.sparkSession)
     path = _sub(dst, "blocks")
-    text.write_lines_by_month(text.block_lines(blocks), path)
+    text.write_blocks_text(blocks, path)
     return blocks.sparkSession.read.text(path).select("month", "value").withColumnRenamed(
         "value", "line")
 
@@ -196,12 +194,8 @@ def run_ingest(files: DataFrame, dst: str, allow_witness: bool = False,
     blockfiles.decode_block_files(files, allow_witness, spread).write.mode("overwrite").parquet(
         decoded_path)
     decoded = spark.read.parquet(decoded_path)
-    blocks = blockfiles.decoded_blocks(decoded).drop("path", "offset")
-    (blocks.withColumn("month", month_start(blocks["block_time"])).hint("rebalance", "month")
-     .write.mode("overwrite").partitionBy("month").parquet(_sub(dst, "blocks")))
-    tx = blockfiles.decoded_transactions(decoded)
-    (tx.withColumn("month", month_start(tx["block_time"])).hint("rebalance", "month")
-     .write.mode("overwrite").partitionBy("month").parquet(_sub(dst, "transactions")))
+    write_by_month(blockfiles.decoded_blocks(decoded).drop("path", "offset"), _sub(dst, "blocks"))
+    write_by_month(blockfiles.decoded_transactions(decoded), _sub(dst, "transactions"))
     blockfiles.rejected_records(decoded).write.mode("overwrite").parquet(_sub(dst, "rejected"))
     result = keep_result(blockfiles.decoded_monthly_activity(decoded), dst)
     series.write_monthly_activity_series(result, _sub(dst, "activity-by-month"))

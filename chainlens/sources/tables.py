@@ -25,6 +25,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def write_by_month(df: DataFrame, path: str, time_column: str = "block_time") -> None:
+    """Write a ledger table partitioned by the UTC month of ``time_column``.
+
+    Rows are rebalanced on the month first, so adaptive execution splits a
+    large month over several tasks and files instead of one.
+    """
+    with_month = df if "month" in df.columns else df.withColumn(
+        "month", month_start(F.col(time_column)))
+    (with_month.hint("rebalance", "month").write.mode("overwrite")
+     .partitionBy("month").parquet(path))
+
+
 def _write_partitions(df: DataFrame, path: str, partition: str) -> None:
     (df.hint("rebalance", partition).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))

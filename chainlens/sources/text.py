@@ -202,3 +202,13 @@ def distinct_parsed_transactions(parsed: DataFrame) -> DataFrame:
 def distinct_imported_transactions(lines: DataFrame) -> DataFrame:
     """One parsed transaction per tx_hash from (file, line) rows."""
     return distinct_parsed_transactions(parse_transaction_lines(lines))
+
+
+def write_transactions_text(tx: DataFrame, path: str) -> None:
+    """Export transactions as 9-field text lines, one folder per month."""
+    write_lines_by_month(transaction_lines(tx), path)
+
+
+def write_blocks_text(blocks: DataFrame, path: str) -> None:
+    """Export blocks as 7-field text lines, one folder per month."""
+    write_lines_by_month(block_lines(blocks), path)
