@@ -53,58 +53,72 @@ def address_events(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- address use
 
 def address_use_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per address, inputs plus outputs: (address, use_count)."""
     return addresses.address_use_counts(_events(spark, folder))
 
 
 def use_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many addresses have each use count: (use_count, addresses)."""
     return addresses.use_count_distribution(_events(spark, folder))
 
 
 def reused_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses used more than once: (address, use_count)."""
     return addresses.reused_addresses(_events(spark, folder))
 
 
 def single_use_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses used exactly once, in either direction: (address)."""
     return addresses.single_use_addresses(_events(spark, folder))
 
 
 def spent_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses that spent at or after their first receipt: (address, hold_s)."""
     return addresses.spent_addresses(_events(spark, folder))
 
 
 def address_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Each address's events numbered in time order, receipts first at equal times."""
     return addresses.address_timeline(_events(spark, folder))
 
 
 def reuse_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds between consecutive uses of each address: (address, seq, gap_s)."""
     return addresses.reuse_gaps(_events(spark, folder))
 
 
 def address_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per address: use_count, span_s, first_received, hold_s."""
     return addresses.address_profile(_events(spark, folder)).drop("first_spent")
 
 
 def address_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total uses T, unique U, single-use S, multi-use U - S and reuses T - U."""
     return addresses.address_totals(_events(spark, folder))
 
 
 def avg_uses(spark: SparkSession, folder: str) -> DataFrame:
+    """Average uses per address, overall and among reused addresses."""
     return addresses.avg_uses(_events(spark, folder))
 
 
 def address_reuse_span(spark: SparkSession, folder: str) -> DataFrame:
+    """First-to-last use time of each reused address: (address, span_s)."""
     return addresses.address_reuse_span(_events(spark, folder))
 
 
 def avg_time_between_reuse(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean seconds between consecutive uses, over all reuse gaps."""
     return addresses.avg_time_between_reuse(_events(spark, folder))
 
 
 def avg_time_before_first_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean seconds from first receipt to the first spend at or after it."""
     return addresses.avg_time_before_first_spend(_events(spark, folder))
 
 
 def address_use_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """The six address-use figures: U, S, both averages, reuse time and holding time."""
     return addresses.address_use_statistics(_events(spark, folder))
 
 
@@ -114,10 +128,12 @@ def address_use_statistics_strict(spark: SparkSession, folder: str) -> DataFrame
 
 
 def time_to_first_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per receiving address: first receipt, first spend at or after it, seconds between."""
     return addresses.time_to_first_spend(_events(spark, folder))
 
 
 def time_to_first_spend_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """As time_to_first_spend, counting only spends strictly after the first receipt."""
     return addresses.time_to_first_spend(_events(spark, folder), same_time=False)
 
 
@@ -127,28 +143,34 @@ def top_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def address_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest time each output address was paid: (address, first_seen)."""
     return addresses.address_first_seen(events.output_address_events(_tx(spark, folder)))
 
 
 # ----------------------------------------------------------------- months
 
 def monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks, transactions and exact output volume in coins per UTC month."""
     return activity.monthly_activity(_blocks(spark, folder), _tx(spark, folder))
 
 
 def cumulative_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly activity with running totals since the first month."""
     return activity.cumulative_activity(monthly_activity(spark, folder))
 
 
 def complete_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly activity without the unfinished month of the latest block."""
     return activity.complete_monthly_activity(_blocks(spark, folder), _tx(spark, folder))
 
 
 def ledger_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the block and transaction tables, nothing de-duplicated."""
     return activity.ledger_overview(_blocks(spark, folder), _tx(spark, folder))
 
 
 def month_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy zero-based and one-based keys and the MM yyyy label of each month with blocks."""
     return activity.month_labels(_blocks(spark, folder))
 
 
@@ -159,15 +181,18 @@ def new_addresses_per_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cumulative_new_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """New addresses per month with the running total of addresses ever paid."""
     per_month = activity.new_addresses_per_month(address_first_seen(spark, folder))
     return activity.cumulative_new_addresses(per_month)
 
 
 def monthly_active_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct addresses used, receiving and spending per month."""
     return activity.monthly_active_addresses(_events(spark, folder))
 
 
 def monthly_address_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, new against active addresses and the share that is new."""
     return activity.monthly_address_growth(_events(spark, folder))
 
 
@@ -206,84 +231,103 @@ def address_growth_forecast(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- estimates
 
 def approx_distinct_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct addresses (HLL sketch, exact when small)."""
     return approx.approx_distinct_addresses(_events(spark, folder))
 
 
 def approx_monthly_active_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct active addresses per month (exact for small months)."""
     return approx.approx_monthly_active_addresses(_events(spark, folder))
 
 
 def approx_top_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses holding at least 1% of all uses, with estimated use counts."""
     return approx.heavy_hitters(_events(spark, folder), 0.01)
 
 
 def approx_hold_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile of time to first spend."""
     return approx.hold_time_quantiles(_events(spark, folder))
 
 
 def approx_use_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantiles of per-address use counts, showing how skewed reuse is."""
     return approx.use_count_quantiles(_events(spark, folder))
 
 
 # ----------------------------------------------------------------- chain structure
 
 def block_heights(spark: SparkSession, folder: str) -> DataFrame:
+    """Height and root of every distinct block, following parent links."""
     return chain.block_heights(_blocks(spark, folder))
 
 
 def chain_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per linked segment: root, size, greatest height and number of tips."""
     return chain.chain_segments(_blocks(spark, folder))
 
 
 def fork_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Parents with two or more child blocks, and whether the parent is present."""
     return chain.fork_points(_blocks(spark, folder))
 
 
 def main_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """The best tip by cumulative work and all its ancestors, with heights and work."""
     return chain.main_chain(_blocks(spark, folder))
 
 
 def stale_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks off the best branch of their own segment."""
     return chain.stale_blocks(_blocks(spark, folder))
 
 
 def distinct_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per block hash."""
     return chain.distinct_blocks(_blocks(spark, folder))
 
 
 # ----------------------------------------------------------------- integrity
 
 def distinct_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per transaction hash, from the earliest block."""
     return integrity.distinct_transactions(_tx(spark, folder))
 
 
 def ledger_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of each ledger integrity rule, one row per rule."""
     return integrity.ledger_integrity_report(_blocks(spark, folder), _tx(spark, folder))
 
 
 def block_tx_count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks whose declared transaction count differs from those present."""
     return integrity.block_tx_count_mismatch(_blocks(spark, folder), _tx(spark, folder))
 
 
 def orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions whose block is missing from the block table."""
     return integrity.orphan_transactions(_blocks(spark, folder), _tx(spark, folder))
 
 
 def transactions_in_several_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction hashes found in two or more blocks."""
     return integrity.transactions_in_several_blocks(_tx(spark, folder))
 
 
 def blocks_older_than_parent(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks timed earlier than their parent, and by how much."""
     return integrity.blocks_older_than_parent(_blocks(spark, folder))
 
 
 # ----------------------------------------------------------------- wallets
 
 def wallet_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Common-input wallet cluster of every input address."""
     return clusters.wallet_clusters(_tx(spark, folder))
 
 
 def wallet_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many wallet clusters have each size."""
     return clusters.wallet_cluster_sizes(_tx(spark, folder))
 
 
@@ -292,15 +336,18 @@ def wallet_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
 # checkpoint folder and return the typed result they wrote.
 
 def overview_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Overview counts, also written as a two-line report."""
     return jobs.run_overview(_blocks(spark, folder), _tx(spark, folder),
                              scratch_path(spark, "overview"))
 
 
 def new_addresses_report(spark: SparkSession, folder: str) -> DataFrame:
+    """New addresses per month, also written as a (MM yyyy,count) series."""
     return jobs.run_new_addresses(_tx(spark, folder), scratch_path(spark, "new-addresses"))
 
 
 def address_use_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The six address-use figures, also written with the use-count histogram."""
     return jobs.run_address_use(_tx(spark, folder), scratch_path(spark, "address-use"))
 
 
@@ -310,49 +357,59 @@ def _lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def import_transactions_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed transactions from text lines, written by month; invalid lines quarantined."""
     return jobs.run_import_transactions(_lines(spark, folder, "tx_lines"),
                                         scratch_path(spark, "import-tx"))
 
 
 def import_blocks_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed blocks from text lines (wrapped work kept), written by month; bad lines quarantined."""
     return jobs.run_import_blocks(_lines(spark, folder, "block_lines"),
                                   scratch_path(spark, "import-blocks"))
 
 
 def export_transactions_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions written as 9-field text lines, one folder per month."""
     return jobs.run_export_transactions(_tx(spark, folder), scratch_path(spark, "export-tx"))
 
 
 def export_blocks_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks written as 7-field text lines with exact work, one folder per month."""
     return jobs.run_export_blocks(_blocks(spark, folder), scratch_path(spark, "export-blocks"))
 
 
 def rejected_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Block and transaction text lines that do not parse, with a reason."""
     return text.rejected_text_lines(_lines(spark, folder, "block_lines"),
                                     _lines(spark, folder, "tx_lines"))
 
 
 def read_result_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Published monthly series lines as typed rows keyed by file and month."""
     return series.read_result_series(_lines(spark, folder, "series_lines"))
 
 
 def overview_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Overview counts of the valid lines of the text exports."""
     return jobs.run_overview_from_text(_lines(spark, folder, "block_lines"),
                                        _lines(spark, folder, "tx_lines"),
                                        scratch_path(spark, "overview-text"))
 
 
 def new_addresses_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """New addresses per month from the transaction text export."""
     return jobs.run_new_addresses_from_text(_lines(spark, folder, "tx_lines"),
                                             scratch_path(spark, "new-addresses-text"))
 
 
 def address_use_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The six address-use figures from the transaction text export."""
     return jobs.run_address_use_from_text(_lines(spark, folder, "tx_lines"),
                                           scratch_path(spark, "address-use-text"))
 
 
 def distinct_imported_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """One imported transaction per hash, earliest block first; bad lines quarantined."""
     return jobs.run_distinct_imported_transactions(_lines(spark, folder, "tx_lines"),
                                                    scratch_path(spark, "distinct-import"))
 
@@ -365,34 +422,42 @@ def _decoded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_block_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per framed record of every blk*.dat file."""
     ensure_utc(spark)
     return blockfiles.split_block_records(read_block_files(spark, folder))
 
 
 def decode_block_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Header fields of every record whose block decodes completely."""
     return blockfiles.decoded_blocks(_decoded(spark, folder))
 
 
 def block_work(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact proof-of-work of each decodable block."""
     return blockfiles.decoded_block_work(_decoded(spark, folder))
 
 
 def decode_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction of every decodable block, with addresses and amounts."""
     return blockfiles.decoded_transactions(_decoded(spark, folder))
 
 
 def input_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Sender address of each input of every decoded transaction, in order."""
     return blockfiles.decoded_inputs(_decoded(spark, folder))
 
 
 def output_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Recipient address and amount of each output of every decoded transaction."""
     return blockfiles.decoded_outputs(_decoded(spark, folder))
 
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Block records that do not decode, with path, offset and reason."""
     return blockfiles.rejected_records(_decoded(spark, folder))
 
 
 def ingest_block_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode block files into month-partitioned tables; returns the monthly activity."""
     ensure_utc(spark)
     return jobs.run_ingest(read_block_files(spark, folder), scratch_path(spark, "ingest"))
