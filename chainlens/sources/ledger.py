@@ -16,6 +16,7 @@ from chainlens.schemas import BLOCK_COLUMNS, TX_COLUMNS
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` in a ledger folder."""
     return folder.rstrip("/") + f"/{name}.parquet"
 
 

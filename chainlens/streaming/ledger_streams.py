@@ -146,6 +146,7 @@ def run_address_use_counts(spark: SparkSession, tx_dir: str, checkpoint: str, ou
 
 
 def address_use_counts_result(spark: SparkSession, out: str) -> DataFrame:
+    """(address, use_count) as maintained by :func:`run_address_use_counts`."""
     return latest(spark, _sub(out, "use_counts"), ["address"])
 
 
@@ -220,6 +221,7 @@ def run_import_transactions_text(spark: SparkSession, lines_dir: str, checkpoint
 
 
 def imported_transactions_result(spark: SparkSession, out: str) -> DataFrame:
+    """Typed transactions plus month appended by the text import stream."""
     return spark.read.parquet(_sub(out, "transactions")).select(*TX_COLUMNS, "month")
 
 
