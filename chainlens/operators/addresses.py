@@ -130,13 +130,16 @@ def address_timeline(events: DataFrame) -> DataFrame:
     """Each address's events numbered 1, 2, ... in time order, receipts first at equal times.
 
     Numbers are assigned to runs of identical events by a running sum over the
-    compressed history, then expanded back to one row per event.
+    compressed history, then expanded back to one row per event after the runs
+    are spread over tasks.
     """
     hist = compressed_history(events)
     order = Window.partitionBy("address").orderBy("block_time", _direction_rank(F.col("direction")))
     running = hist.withColumn("_end", F.sum("n").over(
         order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return running.select(
+    # Each compressed row carries its own range of numbers, so the rows are spread
+    # over tasks before expanding: a hot address's events are not emitted by one task.
+    return running.hint("rebalance").select(
         "address", "block_time", "direction",
         F.explode(F.sequence(F.col("_end") - F.col("n") + 1, F.col("_end"))).alias("seq"))
 
@@ -155,8 +158,9 @@ def reuse_gaps(events: DataFrame) -> DataFrame:
     start = F.col("_end") - F.col("n") + 1
     first_gap = F.when(F.col("_prev").isNull(), F.lit(None).cast("bigint")).otherwise(
         elapsed_seconds(F.col("_prev"), F.col("block_time")))
-    rows = runs.select("address", F.explode(F.sequence(start, F.col("_end"))).alias("seq"),
-                       start.alias("_start"), first_gap.alias("_first_gap"))
+    rows = runs.hint("rebalance").select(
+        "address", F.explode(F.sequence(start, F.col("_end"))).alias("seq"),
+        start.alias("_start"), first_gap.alias("_first_gap"))
     return (rows.filter(F.col("seq") > 1)
             .select("address", "seq",
                     F.when(F.col("seq") == F.col("_start"), F.col("_first_gap"))
