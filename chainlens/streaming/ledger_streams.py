@@ -30,6 +30,9 @@ from chainlens.schemas import BLOCKS, RECEIVE, SPEND, TRANSACTIONS, TX_COLUMNS
 from chainlens.sources import blockfiles, text
 
 BATCH = "batch_id"
+# Files taken into one micro-batch by default: enough to keep a large cluster busy,
+# few enough that a batch and its retry stay bounded.
+FILES_PER_BATCH = 1000
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -83,17 +86,18 @@ def latest(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
     return newest.select(*key, "_row.*")
 
 
-def _ledger_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+def _ledger_stream(spark: SparkSession, folder: str, schema, files_per_batch: int) -> DataFrame:
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(folder))
 
 
 # --------------------------------------------------------------------------- monthly activity
 
 def run_monthly_activity(spark: SparkSession, blocks_dir: str, tx_dir: str, checkpoint: str,
-                         out: str) -> None:
+                         out: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Keep (month, blocks, transactions, satoshis) up to date from arriving ledger rows."""
-    blocks = _ledger_stream(spark, blocks_dir, BLOCKS)
-    tx = _ledger_stream(spark, tx_dir, TRANSACTIONS)
+    blocks = _ledger_stream(spark, blocks_dir, BLOCKS, files_per_batch)
+    tx = _ledger_stream(spark, tx_dir, TRANSACTIONS, files_per_batch)
     tagged = (blocks.select(month_start(F.col("block_time")).alias("month"),
                             F.lit(1).alias("_b"), F.lit(0).alias("_t"),
                             F.lit(None).cast("bigint").alias("_v"))
@@ -123,9 +127,10 @@ def monthly_activity_result(spark: SparkSession, out: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- addresses
 
-def run_new_addresses(spark: SparkSession, tx_dir: str, checkpoint: str, out: str) -> None:
+def run_new_addresses(spark: SparkSession, tx_dir: str, checkpoint: str, out: str,
+                      files_per_batch: int = FILES_PER_BATCH) -> None:
     """Keep each output address's first-seen time; a late row can move it earlier."""
-    tx = _ledger_stream(spark, tx_dir, TRANSACTIONS)
+    tx = _ledger_stream(spark, tx_dir, TRANSACTIONS, files_per_batch)
     first = output_address_events(tx).groupBy("address").agg(
         F.min("block_time").alias("first_seen"))
     _run_update(first, _sub(out, "first_seen"), checkpoint)
@@ -138,9 +143,10 @@ def new_addresses_result(spark: SparkSession, out: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("new_addresses")))
 
 
-def run_address_use_counts(spark: SparkSession, tx_dir: str, checkpoint: str, out: str) -> None:
+def run_address_use_counts(spark: SparkSession, tx_dir: str, checkpoint: str, out: str,
+                           files_per_batch: int = FILES_PER_BATCH) -> None:
     """Keep each address's use count up to date."""
-    tx = _ledger_stream(spark, tx_dir, TRANSACTIONS)
+    tx = _ledger_stream(spark, tx_dir, TRANSACTIONS, files_per_batch)
     counts = address_events(tx).groupBy("address").agg(F.count(F.lit(1)).alias("use_count"))
     _run_update(counts, _sub(out, "use_counts"), checkpoint)
 
@@ -150,8 +156,8 @@ def address_use_counts_result(spark: SparkSession, out: str) -> DataFrame:
     return latest(spark, _sub(out, "use_counts"), ["address"])
 
 
-def run_address_use_statistics(spark: SparkSession, tx_dir: str, checkpoint: str,
-                               out: str) -> None:
+def run_address_use_statistics(spark: SparkSession, tx_dir: str, checkpoint: str, out: str,
+                               files_per_batch: int = FILES_PER_BATCH) -> None:
     """Keep the per-address state behind the six address-use statistics.
 
     Two pieces of state are maintained: per address its use count, first and
@@ -160,7 +166,7 @@ def run_address_use_statistics(spark: SparkSession, tx_dir: str, checkpoint: str
     kept because a late receipt can move the first receipt earlier and make an
     earlier spend the first one after it.
     """
-    tx = _ledger_stream(spark, tx_dir, TRANSACTIONS)
+    tx = _ledger_stream(spark, tx_dir, TRANSACTIONS, files_per_batch)
     events = address_events(tx)
     t = F.unix_seconds(F.col("block_time"))
     profile = events.groupBy("address").agg(
@@ -202,10 +208,10 @@ def address_use_statistics_result(spark: SparkSession, out: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- text and files
 
-def run_import_transactions_text(spark: SparkSession, lines_dir: str, checkpoint: str,
-                                 out: str) -> None:
+def run_import_transactions_text(spark: SparkSession, lines_dir: str, checkpoint: str, out: str,
+                                 files_per_batch: int = FILES_PER_BATCH) -> None:
     """Parse arriving transaction text files; append typed rows by month, quarantine the rest."""
-    lines = (spark.readStream.option("maxFilesPerTrigger", 1).text(lines_dir)
+    lines = (spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(lines_dir)
              .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")))
 
     def handler(df: DataFrame, batch_id: int) -> None:
@@ -225,12 +231,13 @@ def imported_transactions_result(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(_sub(out, "transactions")).select(*TX_COLUMNS, "month")
 
 
-def run_ingest_block_files(spark: SparkSession, files_dir: str, checkpoint: str,
-                           out: str) -> None:
+def run_ingest_block_files(spark: SparkSession, files_dir: str, checkpoint: str, out: str,
+                           files_per_batch: int = FILES_PER_BATCH) -> None:
     """Decode block files as they arrive; append blocks and transactions by month."""
     files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
              .option("pathGlobFilter", "blk*.dat")
-             .option("maxFilesPerTrigger", 1).load(files_dir).select("path", "content"))
+             .option("maxFilesPerTrigger", files_per_batch).load(files_dir)
+             .select("path", "content"))
 
     def handler(df: DataFrame, batch_id: int) -> None:
         decoded = blockfiles.decode_block_files(df, spread=False).persist()
