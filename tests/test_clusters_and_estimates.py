@@ -52,7 +52,7 @@ def test_cluster_chain_across_transactions(spark):
     assert sizes == {4: 1, 1: 1}
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])
 def test_distinct_estimates_within_bounds(spark, data_root, folder):
     ev = queries._events(spark, f"{data_root}/{folder}")
     exact = ev.select("address").distinct().count()
