@@ -71,3 +71,15 @@ def test_scan_records_skips_junk_and_magic_inside_payloads():
     assert found[0] == (4, len(payload), True)
     assert [f for f in found if f[2]] == [found[0]]
     assert found[-1][2] is False
+
+
+def test_python_ripemd160_matches_openssl():
+    import hashlib
+    import random
+
+    from chainlens.functions.ripemd160 import ripemd160_python
+    rng = random.Random(7)
+    for size in list(range(130)) + [1000, 5000]:
+        data = bytes(rng.randrange(256) for _ in range(size))
+        assert ripemd160_python(data) == hashlib.new("ripemd160", data).digest()
+    assert ripemd160_python(b"abc").hex() == "8eb208f7e05d987a9b044a8e98c6b087f15a0bfc"
