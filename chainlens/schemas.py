@@ -1,10 +1,9 @@
-"""Typed schemas of the ledger tables and of the published results."""
+"""Typed schemas of the ledger tables and of address events."""
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DateType, DecimalType,
-                               IntegerType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+from pyspark.sql.types import (ArrayType, BooleanType, DecimalType, IntegerType, LongType,
+                               StringType, StructField, StructType, TimestampType)
 
 WORK_TYPE = DecimalType(38, 0)
 BTC_TYPE = DecimalType(38, 8)
@@ -40,30 +39,6 @@ EVENTS = StructType([
     StructField("direction", StringType()),
 ])
 
-BLOCK_FILES = StructType([
-    StructField("path", StringType()),
-    StructField("modification_time", TimestampType()),
-    StructField("length", LongType()),
-    StructField("content", BinaryType()),
-])
-
-BLOCK_RECORDS = StructType([
-    StructField("path", StringType()),
-    StructField("offset", LongType()),
-    StructField("length", LongType()),
-    StructField("payload", BinaryType()),
-])
-
-MONTHLY_ACTIVITY = StructType([
-    StructField("month", DateType()),
-    StructField("blocks", LongType()),
-    StructField("transactions", LongType()),
-    StructField("volume_btc", BTC_TYPE),
-])
-
-ADDRESS_STATISTICS_COLUMNS = ["unique_addresses", "single_use", "avg_uses", "avg_uses_reused",
-                              "avg_reuse_s", "avg_hold_s"]
-
 # Direction labels of address events.
 SPEND = "spend"
 RECEIVE = "receive"

@@ -16,7 +16,6 @@ of records or bytes), so a 128 MiB file never becomes a single Arrow batch.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,7 +26,6 @@ from chainlens.functions import codec
 from chainlens.functions.columns import month_start, sum_satoshis, to_btc
 from chainlens.session import ship_package
 
-BLOCK_FILE_NAME = re.compile(r"(^|/)blk[^/]*\.dat$")
 _SAT_SUM = "decimal(30,0)"
 BLOCK_FILE_NAME_SQL = r"(^|/)blk[^/]*\.dat$"
 # Output batches are flushed at whichever comes first.

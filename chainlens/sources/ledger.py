@@ -10,7 +10,6 @@ into it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chainlens.schemas import BLOCK_COLUMNS, TX_COLUMNS
 
@@ -51,9 +50,3 @@ def read_block_file_folder(spark: SparkSession, folder: str) -> DataFrame:
 def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A (file, line) table of exported text lines."""
     return read_table(spark, folder, name).select("file", "line")
-
-
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files under ``path`` as (file, line) rows, one per line."""
-    return (spark.read.text(path)
-            .select(F.input_file_name().alias("file"), F.col("value").alias("line")))

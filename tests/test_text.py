@@ -147,3 +147,12 @@ def test_folder_round_trip_of_both_exports(spark, sf0001, tmp_path):
         "t9,b9,Sat Jan 03 18:15:05 UTC 2009,1,2,true,null,A,1"])).drop("month")
     assert spark_rows(back) == spark_rows(tx.unionByName(extra))
     assert spark_rows(text.read_blocks_text(spark, out).drop("month")) == spark_rows(blocks)
+
+
+def test_known_address_events_drop_undecodable(spark, hand_tx):
+    from chainlens.schemas import EVENTS
+    slots = events.spend_events(hand_tx).unionByName(events.receive_events(hand_tx))
+    assert [(f.name, f.dataType) for f in slots.schema] == [(f.name, f.dataType) for f in EVENTS]
+    known = events.known_address_events(slots)
+    assert known.filter("address is null").count() == 0
+    assert spark_rows(known) == spark_rows(events.address_events(hand_tx))
