@@ -1,0 +1,90 @@
+"""Per-address state behind the streaming address-use statistics.
+
+For every address the processor keeps, in Spark's state store:
+
+* a profile: use count, first and last event second, first receipt and the
+  earliest spend at or after it;
+* the distinct spend seconds seen before the first receipt. A late receipt can
+  move the first receipt earlier, and one of these spends may then become the
+  first spend after it.
+
+For each batch of an address's new events it updates that state and emits the
+change the address makes to six running sums: uses, addresses, single-use
+addresses, reuse span seconds, holding seconds and addresses with a holding
+time. Summing the changes over all addresses and batches gives the sums over
+the current profiles, exactly, in whatever order the rows arrive.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+# The stateful processor may run in a Python process that does not see files
+# added with addPyFile, so this module travels with the processor by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+DELTA_COLUMNS = ["uses", "addresses", "single", "span", "hold_sum", "holds"]
+DELTA_SCHEMA = ", ".join(f"{c} long" for c in DELTA_COLUMNS)
+PROFILE_SCHEMA = "uses long, first_s long, last_s long, received long, spent long"
+
+
+def _contribution(profile) -> list[int]:
+    if profile is None:
+        return [0] * len(DELTA_COLUMNS)
+    uses, first_s, last_s, received, spent = profile
+    held = received is not None and spent is not None
+    return [uses, 1, 1 if uses == 1 else 0, last_s - first_s,
+            spent - received if held else 0, 1 if held else 0]
+
+
+def _min(*values):
+    present = [v for v in values if v is not None]
+    return min(present) if present else None
+
+
+class AddressUseState(StatefulProcessor):
+    """Keyed by address; input rows (t seconds, spend flag); output one row of changes."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.profile = handle.getValueState("profile", PROFILE_SCHEMA)
+        self.early_spends = handle.getListState("early_spends", "t long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        old = tuple(self.profile.get()) if self.profile.exists() else None
+        count, first_s, last_s, receipt, spends = 0, None, None, None, set()
+        for chunk in rows:
+            count += len(chunk)
+            first_s = _min(first_s, int(chunk["t"].min()))
+            last_s = max(v for v in (last_s, int(chunk["t"].max())) if v is not None)
+            received = chunk.loc[~chunk["spend"], "t"]
+            if len(received):
+                receipt = _min(receipt, int(received.min()))
+            spends.update(int(t) for t in chunk.loc[chunk["spend"], "t"].unique())
+        old_uses, old_first, old_last, old_received, old_spent = old or (0, None, None, None, None)
+        received = _min(old_received, receipt)
+        candidates = [old_spent] if old_spent is not None else []
+        early = [t for t in spends if received is None or t < received]
+        candidates += [t for t in spends if received is not None and t >= received]
+        if received is not None and (old_received is None or received < old_received):
+            kept = [row[0] for row in self.early_spends.get()] if self.early_spends.exists() else []
+            candidates += [t for t in kept if t >= received]
+            remaining = sorted({t for t in kept + early if t < received})
+            self.early_spends.clear()
+            if remaining:
+                self.early_spends.put([(t,) for t in remaining])
+        elif early:
+            self.early_spends.appendList([(t,) for t in sorted(early)])
+        new = (old_uses + count, _min(old_first, first_s),
+               max(v for v in (old_last, last_s) if v is not None), received,
+               _min(*candidates) if candidates else None)
+        self.profile.update(new)
+        change = [a - b for a, b in zip(_contribution(new), _contribution(old))]
+        yield pd.DataFrame([change], columns=DELTA_COLUMNS)
+
+    def close(self) -> None:
+        pass

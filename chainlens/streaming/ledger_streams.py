@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.functions.columns import month_start, sum_satoshis, to_btc
-from chainlens.operators.addresses import address_statistics_from_profile
+from chainlens.session import ship_package
+from chainlens.streaming.address_state import DELTA_COLUMNS, DELTA_SCHEMA, AddressUseState
 from chainlens.operators.events import address_events, output_address_events
-from chainlens.schemas import BLOCKS, RECEIVE, SPEND, TRANSACTIONS, TX_COLUMNS
+from chainlens.schemas import BLOCKS, SPEND, TRANSACTIONS, TX_COLUMNS
 from chainlens.sources import blockfiles, text
 
 BATCH = "batch_id"
@@ -158,52 +159,43 @@ def address_use_counts_result(spark: SparkSession, out: str) -> DataFrame:
 
 def run_address_use_statistics(spark: SparkSession, tx_dir: str, checkpoint: str, out: str,
                                files_per_batch: int = FILES_PER_BATCH) -> None:
-    """Keep the per-address state behind the six address-use statistics.
+    """Keep the six address-use statistics up to date, incrementally and exactly.
 
-    Two pieces of state are maintained: per address its use count, first and
-    last event time and first receipt (a streaming aggregation), and the set of
-    distinct (address, spend time) pairs, appended per batch. Spends must be
-    kept because a late receipt can move the first receipt earlier and make an
-    earlier spend the first one after it.
+    A stateful processor keyed by address (:class:`AddressUseState`) keeps each
+    address's profile and emits only the change the address makes to six
+    running sums. Each micro-batch adds one row of summed changes to
+    ``totals/``, so the statistics are ratios of column totals of a table with
+    one row per batch.
     """
+    ship_package(spark)
+    use_disk_state_store(spark)
     tx = _ledger_stream(spark, tx_dir, TRANSACTIONS, files_per_batch)
-    events = address_events(tx)
-    t = F.unix_seconds(F.col("block_time"))
-    profile = events.groupBy("address").agg(
-        F.count(F.lit(1)).alias("use_count"), F.min(t).alias("first_s"), F.max(t).alias("last_s"),
-        F.min(F.when(F.col("direction") == RECEIVE, F.col("block_time"))).alias("first_received"))
-    spends_path = _sub(out, "spends")
+    events = address_events(tx).select(
+        "address", F.unix_seconds("block_time").alias("t"),
+        (F.col("direction") == SPEND).alias("spend"))
+    deltas = events.groupBy("address").transformWithStateInPandas(
+        statefulProcessor=AddressUseState(), outputStructType=DELTA_SCHEMA,
+        outputMode="Append", timeMode="None")
 
     def handler(df: DataFrame, batch_id: int) -> None:
-        _write_batch(df, _sub(out, "profile"), batch_id)
-
-    spends = events.filter(F.col("direction") == SPEND).select("address", "block_time")
-
-    def spend_handler(df: DataFrame, batch_id: int) -> None:
-        _write_batch(df.dropDuplicates(["address", "block_time"]), spends_path, batch_id)
+        summed = df.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+                          for c in DELTA_COLUMNS])
+        _write_batch(summed, _sub(out, "totals"), batch_id)
 
-    use_disk_state_store(spark)
-    query = (profile.writeStream.outputMode("update").foreachBatch(handler)
-             .option("checkpointLocation", _sub(checkpoint, "profile"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    _run(spends, spend_handler, _sub(checkpoint, "spends"))
+    _run(deltas, handler, checkpoint)
 
 
 def address_use_statistics_result(spark: SparkSession, out: str) -> DataFrame:
-    """The six statistics from the maintained per-address state."""
-    profile = latest(spark, _sub(out, "profile"), ["address"])
-    spends = spark.read.parquet(_sub(out, "spends")).select("address", "block_time")
-    receipts = profile.filter(F.col("first_received").isNotNull()).select("address",
-                                                                         "first_received")
-    first_spend = (spends.join(receipts, "address")
-                   .filter(F.col("block_time") >= F.col("first_received"))
-                   .groupBy("address").agg(F.min("block_time").alias("first_spent")))
-    full = (profile.join(first_spend, "address", "left")
-            .select("address", "use_count", (F.col("last_s") - F.col("first_s")).alias("span_s"),
-                    (F.unix_seconds("first_spent") - F.unix_seconds("first_received"))
-                    .alias("hold_s")))
-    return address_statistics_from_profile(full)
+    """The six statistics from the per-batch sums written by :func:`run_address_use_statistics`."""
+    totals = spark.read.parquet(_sub(out, "totals")).agg(
+        *[F.sum(c).alias(c) for c in DELTA_COLUMNS])
+    t, u, s = F.col("uses"), F.col("addresses"), F.col("single")
+    return totals.select(
+        u.alias("unique_addresses"), s.alias("single_use"),
+        F.try_divide(t.cast("double"), u).alias("avg_uses"),
+        F.try_divide((t - s).cast("double"), u - s).alias("avg_uses_reused"),
+        F.try_divide(F.col("span").cast("double"), t - u).alias("avg_reuse_s"),
+        F.try_divide(F.col("hold_sum").cast("double"), F.col("holds")).alias("avg_hold_s"))
 
 
 # --------------------------------------------------------------------------- text and files
