@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from chainlens.functions.columns import month_start
+from chainlens.operators.activity import monthly_activity
 from chainlens.session import cut_lineage
 
 WORK_SUM = DecimalType(38, 0)
@@ -169,3 +170,16 @@ def monthly_block_intervals(blocks: DataFrame) -> DataFrame:
     return (linked.groupBy(month_start(F.col("block_time")).alias("month"))
             .agg(F.count(F.lit(1)).alias("intervals"), F.avg(gap).alias("avg_interval_s"),
                  F.max(gap).alias("max_interval_s")))
+
+
+def main_chain_monthly_activity(blocks: DataFrame, tx: DataFrame) -> DataFrame:
+    """Monthly activity of the best chain only: its blocks and their distinct transactions.
+
+    Stale-fork blocks, repeated rows and transactions of blocks off the best
+    chain are left out, so the counts describe the ledger as settled.
+    """
+    on_chain = main_chain(blocks).select("block_hash")
+    chain_blocks = distinct_blocks(blocks).join(on_chain, "block_hash", "left_semi")
+    chain_tx = (tx.dropDuplicates(["tx_hash", "block_hash"])
+                .join(on_chain, "block_hash", "left_semi"))
+    return monthly_activity(chain_blocks, chain_tx)
