@@ -10,8 +10,10 @@ after them is DataFrame code:
    nested list of transactions, or a rejection reason.
 
 Tables, addresses and monthly activity are then plain projections and
-explodes of the decoded rows. Output batches are kept small (a bounded number
-of records or bytes), so a 128 MiB file never becomes a single Arrow batch.
+explodes of the decoded rows. Input batches are cut by Spark at
+``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MiB by default), so a large
+file arrives alone in its batch; output batches are flushed at a bounded number
+of records or bytes.
 """
 
 from __future__ import annotations
