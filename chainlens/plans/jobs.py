@@ -18,7 +18,7 @@ Destination layout (per job):
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from chainlens.operators import activity, addresses, events
 from chainlens.schemas import BLOCK_COLUMNS, TX_COLUMNS
@@ -127,7 +127,7 @@ def run_export_blocks(blocks: DataFrame, dst: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- jobs on text
 
-def _imported(spark: SparkSession, lines: DataFrame, dst: str) -> DataFrame:
+def _imported(lines: DataFrame, dst: str) -> DataFrame:
     return run_import_transactions(lines, _sub(dst, "import")).select(*TX_COLUMNS)
 
 
@@ -163,13 +163,13 @@ def run_distinct_imported_transactions(tx_lines: DataFrame, dst: str) -> DataFra
 
 def run_new_addresses_from_text(tx_lines: DataFrame, dst: str) -> DataFrame:
     """New-address series from the transaction text export."""
-    tx = _imported(tx_lines.sparkSession, tx_lines, dst)
+    tx = _imported(tx_lines, dst)
     return run_new_addresses(tx, dst)
 
 
 def run_address_use_from_text(tx_lines: DataFrame, dst: str) -> DataFrame:
     """Address-use histogram and statistics from the transaction text export."""
-    tx = _imported(tx_lines.sparkSession, tx_lines, dst)
+    tx = _imported(tx_lines, dst)
     return run_address_use(tx, dst)
 
 
