@@ -46,9 +46,13 @@ def _estimate_with_exact_fallback(keyed: DataFrame, keys: list[str], out: str) -
 
 
 def approx_distinct_addresses(events: DataFrame) -> DataFrame:
-    """One row: approx_unique_addresses, exact when the estimate is small."""
+    """One row: approx_unique_addresses, exact when the estimate is small (0 when empty)."""
     keyed = events.select(F.lit(0).alias("_all"), "address")
-    return _estimate_with_exact_fallback(keyed, ["_all"], "approx_unique_addresses").drop("_all")
+    estimate = _estimate_with_exact_fallback(keyed, ["_all"], "approx_unique_addresses")
+    anchor = events.sparkSession.range(1).select(F.lit(0).alias("_all"))
+    return (anchor.join(estimate, "_all", "left")
+            .select(F.coalesce("approx_unique_addresses", F.lit(0)).cast("bigint")
+                    .alias("approx_unique_addresses")))
 
 
 def approx_monthly_active_addresses(events: DataFrame) -> DataFrame:
