@@ -21,10 +21,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from chainlens.operators import activity, addresses, events
-from chainlens.schemas import BLOCK_COLUMNS, TX_COLUMNS
+from chainlens.schemas import BLOCK_COLUMNS, BLOCKS, TRANSACTIONS, TX_COLUMNS
 from chainlens.session import ensure_utc
 from chainlens.sources import blockfiles, series, text
-from chainlens.sources.tables import write_by_month
+from chainlens.sources.tables import read_by_month, write_by_month
 
 
 def _sub(dst: str, name: str) -> str:
@@ -92,7 +92,7 @@ def run_import_transactions(lines: DataFrame, dst: str) -> DataFrame:
         write_by_month(text.valid_rows(parsed, TX_COLUMNS), _sub(dst, "transactions"))
     finally:
         parsed.unpersist()
-    return lines.sparkSession.read.parquet(_sub(dst, "transactions")).select(*TX_COLUMNS, "month")
+    return read_by_month(lines.sparkSession, _sub(dst, "transactions"), TRANSACTIONS)
 
 
 def run_import_blocks(lines: DataFrame, dst: str) -> DataFrame:
@@ -104,7 +104,7 @@ def run_import_blocks(lines: DataFrame, dst: str) -> DataFrame:
         write_by_month(text.valid_rows(parsed, BLOCK_COLUMNS), _sub(dst, "blocks"))
     finally:
         parsed.unpersist()
-    return lines.sparkSession.read.parquet(_sub(dst, "blocks")).select(*BLOCK_COLUMNS, "month")
+    return read_by_month(lines.sparkSession, _sub(dst, "blocks"), BLOCKS)
 
 
 def run_export_transactions(tx: DataFrame, dst: str) -> DataFrame:
@@ -112,8 +112,7 @@ def run_export_transactions(tx: DataFrame, dst: str) -> DataFrame:
     ensure_utc(tx.sparkSession)
     path = _sub(dst, "transactions")
     text.write_transactions_text(tx, path)
-    return tx.sparkSession.read.text(path).select("month", "value").withColumnRenamed(
-        "value", "line")
+    return _read_lines_by_month(tx.sparkSession, path)
 
 
 def run_export_blocks(blocks: DataFrame, dst: str) -> DataFrame:
@@ -121,8 +120,12 @@ def run_export_blocks(blocks: DataFrame, dst: str) -> DataFrame:
     ensure_utc(blocks.sparkSession)
     path = _sub(dst, "blocks")
     text.write_blocks_text(blocks, path)
-    return blocks.sparkSession.read.text(path).select("month", "value").withColumnRenamed(
-        "value", "line")
+    return _read_lines_by_month(blocks.sparkSession, path)
+
+
+def _read_lines_by_month(spark, path: str) -> DataFrame:
+    lines = spark.read.schema("value string, month date").text(path)
+    return lines.select("month", lines["value"].alias("line"))
 
 
 # --------------------------------------------------------------------------- jobs on text

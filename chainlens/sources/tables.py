@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from chainlens.functions.columns import month_start
 from chainlens.session import scratch_path
@@ -37,26 +38,38 @@ def write_by_month(df: DataFrame, path: str, time_column: str = "block_time") ->
      .partitionBy("month").parquet(path))
 
 
+def read_by_month(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a month-partitioned table with its known schema (plus ``month``).
+
+    The schema is given rather than inferred, so a table written from no rows
+    (a folder without data files) reads as empty instead of failing.
+    """
+    full = StructType(list(schema.fields) + [StructField("month", DateType())])
+    return spark.read.schema(full).parquet(path).select(*full.fieldNames())
+
+
 def _write_partitions(df: DataFrame, path: str, partition: str) -> None:
     (df.hint("rebalance", partition).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
 
 
-def upsert(batch: DataFrame, path: str, key: list[str], time_column: str = "block_time",
-           partition: str = "month") -> DataFrame:
+def upsert(batch: DataFrame, path: str, key: list[str], time_column: str = "block_time"
+           ) -> DataFrame:
     """Merge ``batch`` into the table at ``path`` keyed by ``key``; returns the merged table.
 
-    The table is partitioned by ``partition`` = month of ``time_column``. Copies
+    The table is partitioned by ``month`` = UTC month of ``time_column``. Copies
     of one key in the batch collapse to one row.
     """
+    partition = "month"
     spark = batch.sparkSession
     columns = batch.columns
     incoming = (batch.dropDuplicates(key)
                 .withColumn(partition, month_start(F.col(time_column))))
+    schema = StructType([batch.schema[c] for c in columns])
     if not _exists(spark, path):
         _write_partitions(incoming, path, partition)
-        return spark.read.parquet(path).select(*columns, partition)
-    existing = spark.read.parquet(path)
+        return read_by_month(spark, path, schema)
+    existing = read_by_month(spark, path, schema)
     keys = incoming.select(*key)
     touched = (incoming.select(partition)
                .unionByName(existing.join(keys, key, "left_semi").select(partition))
@@ -67,4 +80,4 @@ def upsert(batch: DataFrame, path: str, key: list[str], time_column: str = "bloc
     staged = scratch_path(spark, "upsert")
     kept.unionByName(incoming.select(*columns, partition)).write.parquet(staged)
     _write_partitions(spark.read.parquet(staged), path, partition)
-    return spark.read.parquet(path).select(*columns, partition)
+    return read_by_month(spark, path, schema)

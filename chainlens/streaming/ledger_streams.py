@@ -29,6 +29,7 @@ from chainlens.streaming.address_state import DELTA_COLUMNS, DELTA_SCHEMA, Addre
 from chainlens.operators.events import address_events, output_address_events
 from chainlens.schemas import BLOCKS, SPEND, TRANSACTIONS, TX_COLUMNS
 from chainlens.sources import blockfiles, text
+from chainlens.sources.tables import read_by_month
 
 BATCH = "batch_id"
 # Files taken into one micro-batch by default: enough to keep a large cluster busy,
@@ -220,7 +221,7 @@ def run_import_transactions_text(spark: SparkSession, lines_dir: str, checkpoint
 
 def imported_transactions_result(spark: SparkSession, out: str) -> DataFrame:
     """Typed transactions plus month appended by the text import stream."""
-    return spark.read.parquet(_sub(out, "transactions")).select(*TX_COLUMNS, "month")
+    return read_by_month(spark, _sub(out, "transactions"), TRANSACTIONS)
 
 
 def run_ingest_block_files(spark: SparkSession, files_dir: str, checkpoint: str, out: str,

@@ -11,6 +11,11 @@ def empty(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty-ledger")
     spark.createDataFrame([], BLOCKS).write.parquet(str(folder / "chain_blocks.parquet"))
     spark.createDataFrame([], TRANSACTIONS).write.parquet(str(folder / "chain_tx.parquet"))
+    spark.createDataFrame([], "path string, modification_time timestamp, length bigint, "
+                              "content binary").write.parquet(str(folder / "block_files.parquet"))
+    for name in ["block_lines", "tx_lines", "series_lines"]:
+        spark.createDataFrame([], "file string, line string").write.parquet(
+            str(folder / f"{name}.parquet"))
     return str(folder)
 
 
@@ -35,3 +40,11 @@ def test_fixed_rows_and_empty_series(spark, empty):
                  "approx_top_addresses", "block_heights", "main_chain", "wallet_clusters",
                  "address_timeline", "reuse_gaps", "monthly_active_addresses"]:
         assert getattr(queries, name)(spark, empty).count() == 0, name
+
+
+def test_empty_files_and_text(spark, empty):
+    for name in ["split_block_records", "decode_transactions", "rejected_records",
+                 "ingest_block_files", "import_transactions_text", "import_blocks_text",
+                 "rejected_text_lines", "read_result_series", "distinct_imported_transactions"]:
+        assert getattr(queries, name)(spark, empty).count() == 0, name
+    assert tuple(queries.overview_from_text(spark, empty).first()) == (0, 0)
