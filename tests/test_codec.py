@@ -83,3 +83,22 @@ def test_python_ripemd160_matches_openssl():
         data = bytes(rng.randrange(256) for _ in range(size))
         assert ripemd160_python(data) == hashlib.new("ripemd160", data).digest()
     assert ripemd160_python(b"abc").hex() == "8eb208f7e05d987a9b044a8e98c6b087f15a0bfc"
+
+
+def test_chunked_base58_matches_digit_by_digit():
+    import random
+
+    def plain(raw: bytes) -> str:
+        number, out = int.from_bytes(raw, "big"), ""
+        while number:
+            number, rem = divmod(number, 58)
+            out = codec.BASE58_ALPHABET[rem] + out
+        return "1" * (len(raw) - len(raw.lstrip(b"\x00"))) + out
+
+    rng = random.Random(11)
+    for zeros in range(4):
+        for _ in range(200):
+            payload = b"\x00" * zeros + bytes(rng.randrange(256) for _ in range(20 - zeros))
+            for version in (b"\x00", b"\x05"):
+                raw = version + payload
+                assert codec.base58check(version, payload) == plain(raw + codec.sha256d(raw)[:4])
