@@ -9,6 +9,9 @@ after them is DataFrame code:
 2. :func:`decode_records` decodes each record into its header fields and a
    nested list of transactions, or a rejection reason.
 
+:func:`decode_block_files` runs both steps in one pass over each file, so the
+block bytes cross from the JVM to Python once.
+
 Tables, addresses and monthly activity are then plain projections and
 explodes of the decoded rows. Input batches are cut by Spark at
 ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MiB by default), so a large
@@ -99,28 +102,34 @@ def split_block_records(files: DataFrame) -> DataFrame:
     return block_records(files).filter("complete").drop("complete")
 
 
+def _decoded_row(path: str, offset: int, length: int, payload, complete: bool,
+                 allow_witness: bool) -> dict:
+    """One decoded-record row: header fields and transactions, or a rejection reason."""
+    row = {"path": path, "offset": offset}
+    if not complete:
+        row["reason"] = "record runs past the end of the file"
+        return row
+    try:
+        block = codec.parse_block(payload, allow_witness)
+    except codec.DecodeError as err:
+        row["reason"] = str(err)
+        return row
+    row.update(block_hash=block["block_hash"], prev_hash=block["prev_hash"],
+               merkle_root=block["merkle_root"], block_seconds=block["block_time"],
+               bits=block["bits"], work=codec.work_decimal(block["bits"]),
+               version=block["version"], tx_count=block["tx_count"], txs=block["txs"])
+    return row
+
+
 def _decoder(allow_witness: bool):
+    """Decode batches of framed records."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
             for record in batch.to_pylist():
-                row = {"path": record["path"], "offset": record["offset"]}
-                if not record["complete"]:
-                    row["reason"] = "record runs past the end of the file"
-                else:
-                    try:
-                        block = codec.parse_block(record["payload"], allow_witness)
-                    except codec.DecodeError as err:
-                        row["reason"] = str(err)
-                    else:
-                        row.update(block_hash=block["block_hash"], prev_hash=block["prev_hash"],
-                                   merkle_root=block["merkle_root"],
-                                   block_seconds=block["block_time"], bits=block["bits"],
-                                   work=codec.work_decimal(block["bits"]),
-                                   version=block["version"], tx_count=block["tx_count"],
-                                   txs=block["txs"])
-                        size += record["length"]
-                rows.append(row)
+                rows.append(_decoded_row(record["path"], record["offset"], record["length"],
+                                         record["payload"], record["complete"], allow_witness))
+                size += record["length"] if record["complete"] else 0
                 if len(rows) >= BATCH_ROWS or size >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema=_DECODED_ARROW)
                     rows, size = [], 0
@@ -129,6 +138,29 @@ def _decoder(allow_witness: bool):
     return decode
 
 
+def _file_decoder(allow_witness: bool):
+    """Frame and decode whole files in one pass, so payload bytes cross to Python once."""
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for batch in batches:
+            paths = batch.column("path").to_pylist()
+            contents = batch.column("content")
+            for i, path in enumerate(paths):
+                content = contents[i].as_py() or b""
+                view = memoryview(content)
+                for offset, length, complete in codec.scan_records(content):
+                    payload = view[offset + 8:offset + 8 + length] if complete else None
+                    rows.append(_decoded_row(path, offset, length, payload, complete,
+                                             allow_witness))
+                    size += length if complete else 0
+                    if len(rows) >= BATCH_ROWS or size >= BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, schema=_DECODED_ARROW)
+                        rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema=_DECODED_ARROW)
+    return decode
+
+
 def decode_records(records: DataFrame, allow_witness: bool = False) -> DataFrame:
     """Decode framed records: block fields and nested transactions, or a rejection reason."""
     ship_package(records.sparkSession)
@@ -139,7 +171,10 @@ def decode_records(records: DataFrame, allow_witness: bool = False) -> DataFrame
 def decode_block_files(files: DataFrame, allow_witness: bool = False,
                        spread: bool = True) -> DataFrame:
     """Frame and decode all blk files; one row per record found (decoded or rejected)."""
-    return decode_records(block_records(files, spread), allow_witness)
+    ship_package(files.sparkSession)
+    decoded = block_file_rows(files, spread).mapInArrow(_file_decoder(allow_witness),
+                                                        DECODED_SCHEMA)
+    return decoded.withColumn("block_time", F.timestamp_seconds("block_seconds"))
 
 
 def decoded_blocks(decoded: DataFrame) -> DataFrame:
