@@ -146,3 +146,21 @@ def monthly_transaction_sizes(tx: DataFrame) -> DataFrame:
                  F.avg("size_bytes").alias("avg_size_bytes"),
                  F.avg(F.size("inputs")).alias("avg_inputs"),
                  F.avg(F.size("outputs")).alias("avg_outputs")))
+
+
+def monthly_address_types(tx: DataFrame) -> DataFrame:
+    """(month, p2pkh_outputs, p2sh_outputs, other_outputs, p2sh_share) of output slots.
+
+    Addresses starting with '1' are pay-to-pubkey-hash, with '3' pay-to-script-hash;
+    undecodable (NULL) outputs count as other. The share is of decodable outputs.
+    """
+    outputs = tx.select(month_start(F.col("block_time")).alias("month"),
+                        F.explode("outputs").alias("address"))
+    kind = F.substring("address", 1, 1)
+    counts = outputs.groupBy("month").agg(
+        F.count_if(kind == "1").alias("p2pkh_outputs"),
+        F.count_if(kind == "3").alias("p2sh_outputs"),
+        F.count_if(F.col("address").isNull() | ~kind.isin("1", "3")).alias("other_outputs"))
+    return counts.select("*", F.try_divide(
+        F.col("p2sh_outputs").cast("double"),
+        F.col("p2pkh_outputs") + F.col("p2sh_outputs")).alias("p2sh_share"))

@@ -211,6 +211,11 @@ def monthly_block_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return chain.monthly_block_intervals(_blocks(spark, folder))
 
 
+def monthly_address_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Output slots per month by address type, with the pay-to-script-hash share."""
+    return activity.monthly_address_types(_tx(spark, folder))
+
+
 def main_chain_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly activity of the best chain's blocks and their distinct transactions."""
     return chain.main_chain_monthly_activity(_blocks(spark, folder), _tx(spark, folder))
