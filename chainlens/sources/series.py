@@ -44,10 +44,13 @@ def write_new_addresses_series(per_month: DataFrame, path: str) -> None:
     _single_file(lines, path)
 
 
-def write_monthly_activity_series(monthly: DataFrame, path: str) -> None:
-    """Write '(yyyy-M,blocks,transactions,volume)' lines, in month order, as one file."""
+def write_monthly_activity_series(monthly: DataFrame, path: str, tuples: bool = True) -> None:
+    """Write '(yyyy-M,blocks,transactions,volume)' lines, in month order, as one file.
+
+    With ``tuples=False`` the lines are written bare, without the parentheses.
+    """
     lines = series_lines(monthly, month_key(F.col("month")),
-                         ["blocks", "transactions", "volume_btc"])
+                         ["blocks", "transactions", "volume_btc"], tuples=tuples)
     _single_file(lines, path)
 
 

@@ -43,3 +43,16 @@ def test_address_use_files(spark, sf0001, tmp_path):
                  for line in _lines(tmp_path / "address_use")]
     assert [h[0] for h in histogram] == sorted(h[0] for h in histogram)
     assert sum(h[1] for h in histogram) == stats.unique_addresses
+
+
+def test_monthly_activity_series_styles(spark, sf0001, tmp_path):
+    from chainlens.sources import series
+    monthly = queries.monthly_activity(spark, sf0001)
+    first = monthly.orderBy("month").first()
+    series.write_monthly_activity_series(monthly, str(tmp_path / "tuples"))
+    series.write_monthly_activity_series(monthly, str(tmp_path / "plain"), tuples=False)
+    key = f"{first.month.year}-{first.month.month}"
+    body = f"{key},{first.blocks},{first.transactions},{first.volume_btc}"
+    assert _lines(tmp_path / "tuples")[0] == f"({body})"
+    assert _lines(tmp_path / "plain")[0] == body
+    assert len(_lines(tmp_path / "plain")) == monthly.count()
