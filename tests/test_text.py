@@ -156,3 +156,18 @@ def test_known_address_events_drop_undecodable(spark, hand_tx):
     known = events.known_address_events(slots)
     assert known.filter("address is null").count() == 0
     assert spark_rows(known) == spark_rows(events.address_events(hand_tx))
+
+
+def test_daylight_time_and_very_long_lines(spark):
+    outputs = ":".join(f"1Made{i:030d}" for i in range(3000))  # made-up addresses
+    values = ":".join("1" for _ in range(3000))
+    lines = ["h1,b,Sat Jul 04 02:12:09 CDT 2015,3000,200,false,x," + outputs + "," + values,
+             "h2,b,Sat Jan 03 18:15:05 UTC 2009,1,2,true,null,y,1"]
+    assert len(lines[0]) > 64 * 1024
+    rows = {r.tx_hash: r for r in text.import_transactions(_lines(spark, lines)).collect()}
+    assert rows["h1"].block_time == dt.datetime(2015, 7, 4, 7, 12, 9)
+    assert len(rows["h1"].outputs) == 3000 and rows["h1"].outputs[-1] == f"1Made{2999:030d}"
+    back = text.transaction_lines(text.import_transactions(_lines(spark, lines)).drop("month"))
+    exported = {line.split(",")[0]: line for line in (r.line for r in back.collect())}
+    assert exported["h1"].split(",", 3)[2] == "Sat Jul 04 07:12:09 UTC 2015"
+    assert exported["h1"].split(",")[7] == outputs
