@@ -14,13 +14,16 @@ The current result is the latest row per key across the changelog, which
 :func:`latest` reads. No watermark is set: late rows are never dropped, and
 the state is bounded by the number of keys (months or addresses).
 
-Each ``run_*`` function processes everything that has arrived and returns
-(``availableNow`` trigger); calling it again later resumes from the checkpoint.
+Each ``run_*`` function by default processes everything that has arrived and
+returns (``availableNow`` trigger); calling it again later resumes from the
+checkpoint. With ``every`` (such as ``"1 minute"``) it starts a query that keeps
+running at that interval and returns it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from chainlens.functions.columns import month_start, sum_satoshis, to_btc
@@ -68,10 +71,18 @@ def use_disk_state_store(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+def _start(writer, checkpoint: str, every: str | None) -> StreamingQuery | None:
+    """Run what has arrived and stop, or with ``every`` keep running at that interval."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every is None:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return None
+    return writer.trigger(processingTime=every).start()
+
+
+def _run(stream: DataFrame, handler, checkpoint: str, every: str | None = None
+         ) -> StreamingQuery | None:
+    return _start(stream.writeStream.foreachBatch(handler), checkpoint, every)
 
 
 def _changelog(path: str):
@@ -96,7 +107,8 @@ def _ledger_stream(spark: SparkSession, folder: str, schema, files_per_batch: in
 # --------------------------------------------------------------------------- monthly activity
 
 def run_monthly_activity(spark: SparkSession, blocks_dir: str, tx_dir: str, checkpoint: str,
-                         out: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+                         out: str, files_per_batch: int = FILES_PER_BATCH,
+                         every: str | None = None) -> StreamingQuery | None:
     """Keep (month, blocks, transactions, satoshis) up to date from arriving ledger rows."""
     blocks = _ledger_stream(spark, blocks_dir, BLOCKS, files_per_batch)
     tx = _ledger_stream(spark, tx_dir, TRANSACTIONS, files_per_batch)
@@ -110,14 +122,14 @@ def run_monthly_activity(spark: SparkSession, blocks_dir: str, tx_dir: str, chec
         F.sum("_b").cast("bigint").alias("blocks"),
         F.sum("_t").cast("bigint").alias("transactions"),
         F.coalesce(sum_satoshis(F.col("_v")), F.lit(0)).alias("satoshis"))
-    _run_update(totals, _sub(out, "monthly"), checkpoint)
+    return _run_update(totals, _sub(out, "monthly"), checkpoint, every)
 
 
-def _run_update(aggregated: DataFrame, path: str, checkpoint: str) -> None:
+def _run_update(aggregated: DataFrame, path: str, checkpoint: str, every: str | None = None
+                ) -> StreamingQuery | None:
     use_disk_state_store(aggregated.sparkSession)
-    query = (aggregated.writeStream.outputMode("update").foreachBatch(_changelog(path))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = aggregated.writeStream.outputMode("update").foreachBatch(_changelog(path))
+    return _start(writer, checkpoint, every)
 
 
 def monthly_activity_result(spark: SparkSession, out: str) -> DataFrame:
@@ -130,12 +142,13 @@ def monthly_activity_result(spark: SparkSession, out: str) -> DataFrame:
 # --------------------------------------------------------------------------- addresses
 
 def run_new_addresses(spark: SparkSession, tx_dir: str, checkpoint: str, out: str,
-                      files_per_batch: int = FILES_PER_BATCH) -> None:
+                      files_per_batch: int = FILES_PER_BATCH,
+                      every: str | None = None) -> StreamingQuery | None:
     """Keep each output address's first-seen time; a late row can move it earlier."""
     tx = _ledger_stream(spark, tx_dir, TRANSACTIONS, files_per_batch)
     first = output_address_events(tx).groupBy("address").agg(
         F.min("block_time").alias("first_seen"))
-    _run_update(first, _sub(out, "first_seen"), checkpoint)
+    return _run_update(first, _sub(out, "first_seen"), checkpoint, every)
 
 
 def new_addresses_result(spark: SparkSession, out: str) -> DataFrame:
@@ -146,11 +159,12 @@ def new_addresses_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_address_use_counts(spark: SparkSession, tx_dir: str, checkpoint: str, out: str,
-                           files_per_batch: int = FILES_PER_BATCH) -> None:
+                           files_per_batch: int = FILES_PER_BATCH,
+                           every: str | None = None) -> StreamingQuery | None:
     """Keep each address's use count up to date."""
     tx = _ledger_stream(spark, tx_dir, TRANSACTIONS, files_per_batch)
     counts = address_events(tx).groupBy("address").agg(F.count(F.lit(1)).alias("use_count"))
-    _run_update(counts, _sub(out, "use_counts"), checkpoint)
+    return _run_update(counts, _sub(out, "use_counts"), checkpoint, every)
 
 
 def address_use_counts_result(spark: SparkSession, out: str) -> DataFrame:
@@ -159,7 +173,8 @@ def address_use_counts_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_address_use_statistics(spark: SparkSession, tx_dir: str, checkpoint: str, out: str,
-                               files_per_batch: int = FILES_PER_BATCH) -> None:
+                               files_per_batch: int = FILES_PER_BATCH,
+                               every: str | None = None) -> StreamingQuery | None:
     """Keep the six address-use statistics up to date, incrementally and exactly.
 
     A stateful processor keyed by address (:class:`AddressUseState`) keeps each
@@ -183,7 +198,7 @@ def run_address_use_statistics(spark: SparkSession, tx_dir: str, checkpoint: str
                           for c in DELTA_COLUMNS])
         _write_batch(summed, _sub(out, "totals"), batch_id)
 
-    _run(deltas, handler, checkpoint)
+    return _run(deltas, handler, checkpoint, every)
 
 
 def address_use_statistics_result(spark: SparkSession, out: str) -> DataFrame:
@@ -202,7 +217,8 @@ def address_use_statistics_result(spark: SparkSession, out: str) -> DataFrame:
 # --------------------------------------------------------------------------- text and files
 
 def run_import_transactions_text(spark: SparkSession, lines_dir: str, checkpoint: str, out: str,
-                                 files_per_batch: int = FILES_PER_BATCH) -> None:
+                                 files_per_batch: int = FILES_PER_BATCH,
+                                 every: str | None = None) -> StreamingQuery | None:
     """Parse arriving transaction text files; append typed rows by month, quarantine the rest."""
     lines = (spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(lines_dir)
              .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")))
@@ -216,7 +232,7 @@ def run_import_transactions_text(spark: SparkSession, lines_dir: str, checkpoint
         finally:
             parsed.unpersist()
 
-    _run(lines, handler, checkpoint)
+    return _run(lines, handler, checkpoint, every)
 
 
 def imported_transactions_result(spark: SparkSession, out: str) -> DataFrame:
@@ -225,7 +241,8 @@ def imported_transactions_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_ingest_block_files(spark: SparkSession, files_dir: str, checkpoint: str, out: str,
-                           files_per_batch: int = FILES_PER_BATCH) -> None:
+                           files_per_batch: int = FILES_PER_BATCH,
+                           every: str | None = None) -> StreamingQuery | None:
     """Decode block files as they arrive; append blocks and transactions by month."""
     files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
              .option("pathGlobFilter", "blk*.dat")
@@ -246,7 +263,7 @@ def run_ingest_block_files(spark: SparkSession, files_dir: str, checkpoint: str,
         finally:
             decoded.unpersist()
 
-    _run(files, handler, checkpoint)
+    return _run(files, handler, checkpoint, every)
 
 
 def ingested_monthly_activity(spark: SparkSession, out: str) -> DataFrame:

@@ -32,3 +32,22 @@ def test_late_receipts_update_statistics(spark, tmp_path):
     batch = addresses.address_use_statistics(events.address_events(everything))
     assert spark_rows(streamed) == spark_rows(batch)
     assert streamed.first().avg_hold_s == batch.first().avg_hold_s
+
+
+def test_continuous_mode_keeps_up_with_arriving_files(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    first = _tx([(10, [], ["A"]), (20, ["A"], ["B"])])
+    spark.createDataFrame(first, TRANSACTIONS).coalesce(1).write.parquet(landing)
+    query = streams.run_address_use_counts(spark, landing, ckpt, out, files_per_batch=1,
+                                           every="1 second")
+    try:
+        query.processAllAvailable()
+        second = _tx([(30, ["B"], ["A", "C"])])
+        spark.createDataFrame(second, TRANSACTIONS).coalesce(1).write.mode("append").parquet(
+            landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    counts = {r.address: r.use_count for r in streams.address_use_counts_result(spark, out)
+              .collect()}
+    assert counts == {"A": 3, "B": 2, "C": 1}
