@@ -63,7 +63,9 @@ def upsert(batch: DataFrame, path: str, key: list[str], time_column: str = "bloc
     """Merge ``batch`` into the table at ``path`` keyed by ``key``; returns the merged table.
 
     The table is partitioned by ``month`` = UTC month of ``time_column``. Copies
-    of one key in the batch collapse to one row.
+    of one key in the batch collapse to one row. The returned DataFrame reads the
+    files as written; a later upsert replaces files of the months it touches, so
+    read the table again after it.
     """
     partition = "month"
     spark = batch.sparkSession
