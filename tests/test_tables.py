@@ -19,12 +19,13 @@ def test_upsert_prefers_batch_rows_and_is_idempotent(spark, tmp_path):
     path = str(tmp_path / "blocks")
     tables.upsert(_blocks(spark, [("a", 1, 5, 1), ("b", 2, 5, 1), ("b", 2, 5, 1), ("c", 3, 5, 1)]),
                   path, ["block_hash"])
-    batch = _blocks(spark, [("b", 2, 5, 9), ("d", 2, 6, 1), ("e", 4, 1, 1)])
+    batch = _blocks(spark, [("b", 2, 5, 9), ("d", 2, 6, 1), ("e", 4, 1, 1), ("a", 5, 1, 7)])
     merged = spark_rows(tables.upsert(batch, path, ["block_hash"]))
     got = {r.block_hash: (r.tx_count, r.month.isoformat())
            for r in tables.read_by_month(spark, path, BLOCKS).collect()}
-    assert got == {"a": (1, "2015-01-01"), "b": (9, "2015-02-01"), "c": (1, "2015-03-01"),
+    assert got == {"a": (7, "2015-05-01"), "b": (9, "2015-02-01"), "c": (1, "2015-03-01"),
                    "d": (1, "2015-02-01"), "e": (1, "2015-04-01")}
+    assert tables.read_by_month(spark, path, BLOCKS).count() == 5
     again = tables.upsert(batch, path, ["block_hash"])
     assert spark_rows(again) == merged
 
