@@ -86,5 +86,16 @@ def upsert(batch: DataFrame, path: str, key: list[str], time_column: str = "bloc
             .join(keys, key, "left_anti").select(*columns, partition))
     staged = scratch_path(spark, "upsert")
     kept.unionByName(incoming.select(*columns, partition)).write.parquet(staged)
-    _write_partitions(spark.read.parquet(staged), path, partition)
+    staged_rows = spark.read.parquet(staged)
+    emptied = touched.join(staged_rows.select(partition).distinct(), partition, "left_anti")
+    if emptied.isEmpty():
+        _write_partitions(staged_rows, path, partition)
+    else:
+        # A key moved out of a month that is now empty; dynamic overwrite cannot
+        # empty a partition, so the whole table is rewritten from a staged copy.
+        whole = scratch_path(spark, "upsert-all")
+        (existing.join(keys, key, "left_anti").select(*columns, partition)
+         .unionByName(incoming.select(*columns, partition)).write.parquet(whole))
+        (spark.read.parquet(whole).hint("rebalance", partition).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy(partition).parquet(path))
     return read_by_month(spark, path, schema)
