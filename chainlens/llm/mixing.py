@@ -117,8 +117,12 @@ def mixture(sizes: DataFrame, weights: list[float], share: float, max_repeats: i
     merged = running_total(copies, [], "range", ["finish", "source", "repeat", *order], "size", "total")
     last = (merged.filter(F.col("total") <= F.col("budget"))
             .groupBy("source").agg(F.max(F.struct("repeat", *order)).alias("last")))
-    return (by_source.join(last, F.col("source").eqNullSafe(F.col("_source")), "left")
-            .select(F.col("_source").alias("source"), "source_size", "target", "last"))
+    chosen = scratch_path(spark, "mix-chosen")
+    (by_source.join(last, F.col("source").eqNullSafe(F.col("_source")), "left")
+     .select(F.col("_source").alias("source"), "source_size", "target", "last").write.parquet(chosen))
+    # Read from a table, its size is known, and a small one is sent to the
+    # documents instead of the documents being dealt out by source.
+    return spark.read.parquet(chosen)
 
 
 def with_copies(docs: DataFrame, mix: DataFrame, max_repeats: int = 2) -> DataFrame:
