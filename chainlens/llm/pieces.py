@@ -14,7 +14,9 @@ network.
 from __future__ import annotations
 
 import re
+from array import array
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -26,10 +28,10 @@ from chainlens.session import ship_package
 MARKER = "▁"
 # A run of markers with all that follows up to the next ones.
 _CHUNK = re.compile(f"{MARKER}+[^{MARKER}]*")
-# Chunks that a table holds before it starts anew.
+# Chunks that a table holds, about 60 MB, before it starts anew.
 TABLE_SIZE = 200_000
-# Documents whose ids are Python lists at one time; then they go to Arrow.
-LISTED = 256
+# Documents that are cut into chunks together.
+AT_ONCE = 256
 
 
 class Pieces:
@@ -38,7 +40,7 @@ class Pieces:
     def __init__(self, model: bytes):
         self.model = model
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.table: dict[str, list[int]] = {}
+        self.table: dict[str, bytes] = {}
         pieces = map(self.processor.id_to_piece, range(self.processor.get_piece_size()))
         crossing = any(re.search(f"[^{MARKER}]{MARKER}", piece) for piece in pieces)
         # A chunk is encoded without its first marker, which the processor writes
@@ -50,18 +52,24 @@ class Pieces:
     def __reduce__(self):
         return Pieces, (self.model,)
 
-    def encode(self, text: str) -> list[int]:
-        if not self.by_chunk:
-            return self.processor.encode(text)
-        ids: list[int] = []
-        for chunk in _CHUNK.findall(self.processor.normalize(text)):
-            found = self.table.get(chunk)
-            if found is None:
-                if len(self.table) >= TABLE_SIZE:
-                    self.table.clear()
-                found = self.table[chunk] = self.processor.encode(chunk[1:])
-            ids += found
-        return ids
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The ids of each text. All chunks that the table lacks are encoded in one call."""
+        if self.by_chunk:
+            chunked = [_CHUNK.findall(self.processor.normalize(text)) for text in texts]
+            wanted = set().union(*chunked)
+            missing = list(wanted - self.table.keys())
+            if len(self.table) + len(missing) > TABLE_SIZE:
+                self.table, missing = {}, list(wanted)
+            self.table.update(zip(missing, self._packed([chunk[1:] for chunk in missing])))
+            found = [b"".join(map(self.table.__getitem__, chunks)) for chunks in chunked]
+        else:
+            found = self._packed(texts)
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
+    def _packed(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit integers, which join faster than lists."""
+        return [array("i", ids).tobytes() for ids in self.processor.encode(texts, num_threads=1)]
 
     def decode(self, ids: list[int]) -> str:
         return self.processor.decode(ids)
@@ -83,12 +91,12 @@ def with_ids(docs: DataFrame, pieces: Pieces, text_col: str = "text", ids_col: s
 
     @arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        kind, parts = pa.list_(pa.int32()), []
-        for at in range(0, len(texts), LISTED):
-            parts.append(pa.array([shared.value.encode(t.as_py() or "") for t in texts[at:at + LISTED]], kind))
-        return pa.concat_arrays(parts) if parts else pa.array([], kind)
+        parts = [shared.value.encode([t.as_py() or "" for t in texts[at:at + AT_ONCE]])
+                 for at in range(0, len(texts), AT_ONCE)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
-    return docs.withColumn(ids_col, encode(F.col(text_col)))
+    # Spark evaluates a deterministic function again for each use of its result.
+    return docs.withColumn(ids_col, encode.asNondeterministic()(F.col(text_col)))
 
 
 def with_decoded(docs: DataFrame, pieces: Pieces, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -102,3 +110,25 @@ def with_decoded(docs: DataFrame, pieces: Pieces, ids_col: str = "ids", text_col
                          for i in ids], pa.string())
 
     return docs.withColumn(text_col, decode(F.col(ids_col)))
+
+
+def with_round_trip(docs: DataFrame, pieces: Pieces, text_col: str = "text", name: str = "round_trip") -> DataFrame:
+    """``docs`` with (ids, decoded) for each whole text, to see what a vocabulary keeps of it.
+
+    The ids are those of ``with_ids``, and ``decoded`` is the text they stand
+    for. Both are made in one pass, so the ids are not sent to Python again.
+    """
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(pieces)
+    kind = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+
+    @arrow_udf("struct<ids:array<int>,decoded:string>")
+    def convert(texts: pa.Array) -> pa.Array:
+        parts = []
+        for at in range(0, len(texts), AT_ONCE):
+            ids = shared.value.encode([t.as_py() or "" for t in texts[at:at + AT_ONCE]])
+            decoded = [shared.value.decode(i.values.to_numpy().tolist()) for i in ids]
+            parts.append(pa.StructArray.from_arrays([ids, pa.array(decoded, pa.string())], fields=list(kind)))
+        return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+    return docs.withColumn(name, convert(F.col(text_col)))

@@ -76,11 +76,10 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text they decode to."""
     vocabulary = pieces.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    encoded = pieces.with_ids(docs, vocabulary).select("doc_id", "ids")
-    return (pieces.with_decoded(encoded, vocabulary)
-            .select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-                    F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
-                    F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")))
+    return (pieces.with_round_trip(docs, vocabulary)
+            .select("doc_id", F.size("round_trip.ids").cast("bigint").alias("n_tokens"),
+                    F.sha2(F.array_join("round_trip.ids", ",").cast("binary"), 256).alias("ids_sha256"),
+                    F.sha2(F.col("round_trip.decoded").cast("binary"), 256).alias("decoded_sha256")))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
