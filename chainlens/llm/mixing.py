@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from chainlens.session import scratch_path
 
-SLOT_ROWS = 50_000
+SLOT_ROWS = 10_000
 LATEST = 2.0
 
 
@@ -129,8 +129,10 @@ def with_copies(docs: DataFrame, mix: DataFrame, max_repeats: int = 2) -> DataFr
     """``docs`` (id, source, size and any more) with its source's row of ``mix`` and the number of ``copies`` taken.
 
     A source sends its documents in one order, so the last one taken tells for
-    every other whether it is in: no document is moved or looked up.
+    every other whether it is in: no document is moved or looked up. Columns of
+    ``docs`` named like those of the result are replaced.
     """
+    docs = docs.drop("source_size", "target", "last", "copies")
     mix = mix.withColumnRenamed("source", "_source")
     taken = [F.when(F.struct(F.lit(r).alias("repeat"), shuffle_key(F.col("id")).alias("place"), "id", "size")
                     <= F.col("last"), 1).otherwise(0) for r in range(1, max_repeats + 1)]

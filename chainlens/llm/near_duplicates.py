@@ -154,7 +154,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     id that can be reached over links of at most ``radius`` differing bits.
 
     Texts without words, null ones included, have fingerprint 0 and are linked
-    like any other. Rows that repeat an id give a row each; rows without an id
+    like any other. Rows that repeat an id give a row each and may share a class
+    by their id alone; rows without an id
     belong to the class of their fingerprint but never name it. An empty table
     gives an empty result. Other columns play no part.
     """
@@ -179,7 +180,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .groupBy("key").agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))
                .filter(F.size("members") > 1).select("members"))
     links = buckets.mapInArrow(_links(radius), "a bigint, b bigint").distinct()
-    linked = nodes.select(F.col("node").alias("address"))
+    linked = nodes.select(F.col("node").alias("address")).distinct()
     classes = connected_components(linked, links)
     named = scratch_path(spark, "simhash-classes")
     (nodes.join(classes.withColumnRenamed("address", "node"), "node", "left")

@@ -40,13 +40,16 @@ class Pieces:
     def __init__(self, model: bytes):
         self.model = model
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.table: dict[str, bytes] = {}
+        # What is left of a chunk that is only a marker is empty, so its id is looked up.
+        marker = self.processor.piece_to_id(MARKER)
+        self.start = {MARKER: array("i", [marker]).tobytes()}
+        self.table = dict(self.start)
         pieces = map(self.processor.id_to_piece, range(self.processor.get_piece_size()))
         crossing = any(re.search(f"[^{MARKER}]{MARKER}", piece) for piece in pieces)
         # A chunk is encoded without its first marker, which the processor writes
         # again. Models that don't, or that change a text twice, take whole texts.
         marked = [self.processor.normalize(text) for text in ("a  b ", "ﬁ\u3000\n c")]
-        self.by_chunk = not crossing and all(
+        self.by_chunk = not crossing and marker != self.processor.unk_id() and all(
             text[:1] == MARKER and self.processor.normalize(text[1:]) == text for text in marked)
 
     def __reduce__(self):
@@ -59,7 +62,7 @@ class Pieces:
             wanted = set().union(*chunked)
             missing = list(wanted - self.table.keys())
             if len(self.table) + len(missing) > TABLE_SIZE:
-                self.table, missing = {}, list(wanted)
+                self.table, missing = dict(self.start), list(wanted - self.start.keys())
             self.table.update(zip(missing, self._packed([chunk[1:] for chunk in missing])))
             found = [b"".join(map(self.table.__getitem__, chunks)) for chunks in chunked]
         else:

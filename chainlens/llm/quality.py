@@ -224,7 +224,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
         yield pa.RecordBatch.from_arrays([pa.array([model.to_bytes()], pa.binary())], ["model"])
 
     fitted = sample.repartition(1).mapInArrow(train, "model binary")
-    return QualityModel.from_bytes(read_bounded(fitted, 1)["model"][0].as_py())
+    models = read_bounded(fitted, 1)["model"]
+    return QualityModel.from_bytes(models[0].as_py()) if len(models) else fit(pa.array([], pa.string()), np.empty(0))
 
 
 def with_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",

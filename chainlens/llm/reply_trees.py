@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens.llm.bounded import read_bounded
 from chainlens.session import cut_lineage
 
 START, END = "<|im_start|>", "<|im_end|>\n"
@@ -56,7 +57,8 @@ def root_paths(messages: DataFrame) -> DataFrame:
     """(tree, leaf, id, above): every message on the path of each leaf, ``above`` counted from the leaf.
 
     A message whose parent is null or absent starts a tree. Messages that only
-    answer each other in a circle have no leaf and no path.
+    answer each other in a circle have no leaf and no path; a reply to such a
+    circle has no first message and is an error.
     """
     nodes = messages.select("tree", "id", "parent")
     known = nodes.select("tree", F.col("id").alias("parent")).distinct()
@@ -65,15 +67,19 @@ def root_paths(messages: DataFrame) -> DataFrame:
     answered = hops.select("tree", F.col("up").alias("id")).distinct()
     paths = cut_lineage(nodes.join(answered, ["tree", "id"], "left_anti")
                         .select("tree", F.col("id").alias("leaf"), "id", F.lit(0).cast("bigint").alias("above")))
+    longest = read_bounded(nodes.agg(F.count(F.lit(1))), 1)[0][0].as_py()
     reach = 1
-    while not hops.isEmpty():
-        further = (paths.join(hops, ["tree", "id"])
-                   .select("tree", "leaf", F.col("up").alias("id"), (F.col("above") + reach).alias("above")))
-        paths = cut_lineage(paths.unionByName(further))
+    while True:
+        further = cut_lineage(paths.join(hops, ["tree", "id"])
+                              .select("tree", "leaf", F.col("up").alias("id"), (F.col("above") + reach).alias("above")))
+        if further.isEmpty():
+            return paths
+        reach *= 2
+        if reach > 2 * longest:
+            raise ValueError("a message answers a circle of messages")
+        paths = paths.unionByName(further)
         after = hops.select("tree", F.col("id").alias("up"), F.col("up").alias("top"))
         hops = cut_lineage(hops.join(after, ["tree", "up"]).select("tree", "id", F.col("top").alias("up")))
-        reach *= 2
-    return paths
 
 
 def conversations(messages: DataFrame, branches: int = 1, learn: str = "assistant") -> DataFrame:

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -44,21 +45,21 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def listing_keys(host: Column, path: Column, labels: int, depth: int) -> Column:
+def listing_keys(host: str, path: str, labels: int, depth: int) -> list[str]:
     """Every key under which a url could be listed, the longest first.
 
     A key is the host or a domain above it, of at most ``labels`` labels,
     followed by the path up to one of its first ``depth`` slashes.
     """
-    parts, steps = F.split(host, r"\."), F.split(path, "/")
-    hosts = F.transform(F.sequence(F.lit(1), F.least(F.size(parts), F.lit(labels))),
-                        lambda n: F.array_join(F.slice(parts, -n, n), "."))
-    paths = F.when(F.size(steps) > 1, F.transform(
-        F.sequence(F.lit(1), F.least(F.size(steps) - 1, F.lit(depth))),
-        lambda n: F.concat(F.array_join(F.slice(steps, 1, n), "/"), F.lit("/")))).otherwise(F.array().cast("array<string>"))
-    keys = F.flatten(F.transform(hosts, lambda h: F.transform(paths, lambda p: F.concat(h, p))))
-    return F.transform(F.array_sort(F.transform(F.array_distinct(keys), lambda k: F.struct(
-        (-F.length(k)).alias("length"), k.alias("key")))), lambda s: s["key"])
+    parts, steps = host.split("."), path.split("/", depth)
+    hosts = [".".join(parts[-n:]) for n in range(1, min(len(parts), labels) + 1)]
+    paths = ["/".join(steps[:n]) + "/" for n in range(1, len(steps))]
+    return sorted({h + p for h in hosts for p in paths}, key=lambda key: (-len(key), key))
+
+
+def key_hashes(keys: list[str]) -> np.ndarray:
+    """What Spark's ``xxhash64`` gives for each key."""
+    return np.array([xxhash.xxh64_intdigest(key.encode(), 42) for key in keys], np.uint64).view(np.int64)
 
 
 @dataclass
@@ -141,7 +142,8 @@ def with_verdicts(pages: DataFrame, rules: DataFrame, url_col: str = "url", othe
     the path from its first slash to its last. A rule fits its host and all
     hosts below it, where the url's path starts with the rule's. The longest
     fitting rule decides; of rules equal in host and path, a block. A url that
-    no rule fits, null and malformed ones included, gets ``otherwise``.
+    no rule fits, null and malformed ones included, gets ``otherwise``. Columns
+    of ``pages`` with these names are replaced.
     """
     spark = pages.sparkSession
     ship_package(spark)
@@ -152,9 +154,16 @@ def with_verdicts(pages: DataFrame, rules: DataFrame, url_col: str = "url", othe
     labels, depth, sound = (reach[i][0].as_py() for i in range(3))
     if sound is False:
         raise ValueError("a rule's path must start and end with a slash")
-    keys = listing_keys(url_host(F.col(url_col)), url_path(F.col(url_col)), labels or 1, depth or 1)
+    reach = labels or 1, depth or 1
+
+    @arrow_udf("array<string>")
+    def keys(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        found = [listing_keys(h, p, *reach) for h, p in zip(hosts.to_pylist(), paths.to_pylist())]
+        return pa.array(found, pa.list_(pa.string()))
+
+    judged = pages.withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))})
     kept = scratch_path(spark, "url-keys")
-    (pages.select(F.explode(keys).alias("key")).distinct().select(F.xxhash64("key").alias("hash")).write.parquet(kept))
+    (judged.select(F.explode(keys("host", "path")).alias("key")).distinct().select(F.xxhash64("key").alias("hash")).write.parquet(kept))
     universe = spark.read.parquet(kept)
     cascades = {}
     for verdict in ("block", "allow"):
@@ -162,24 +171,19 @@ def with_verdicts(pages: DataFrame, rules: DataFrame, url_col: str = "url", othe
         cascades[verdict] = build_cascade(universe, listed)
     shared = spark.sparkContext.broadcast(cascades)
 
-    @arrow_udf("struct<place:int,verdict:string>")
-    def decide(hashes: pa.Array) -> pa.Array:
-        flat = hashes.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-        ends = np.cumsum(hashes.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        blocked = shared.value["block"].holds(flat)
-        hits = np.flatnonzero(blocked | shared.value["allow"].holds(flat))
-        starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-        first = np.searchsorted(hits, starts)
-        rows = []
-        for start, end, at in zip(starts.tolist(), ends.tolist(), first.tolist()):
-            hit = int(hits[at]) if at < len(hits) and hits[at] < end else None
-            rows.append(None if hit is None else
-                        {"place": hit - start + 1, "verdict": "block" if blocked[hit] else "allow"})
-        return pa.array(rows, pa.struct([("place", pa.int32()), ("verdict", pa.string())]))
-
-    named = listing_keys(F.col("host"), F.col("path"), labels or 1, depth or 1)
-    return (pages.withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))})
-            .withColumn("_keys", named)
-            .withColumn("_hit", decide(F.transform("_keys", lambda k: F.xxhash64(k))))
-            .withColumn("rule", F.when(F.col("_hit").isNotNull(), F.get("_keys", F.col("_hit.place") - 1)))
-            .withColumn("verdict", F.coalesce(F.col("_hit.verdict"), F.lit(otherwise))).drop("_keys", "_hit"))
+    @arrow_udf("struct<rule:string,verdict:string>")
+    def decide(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        found = [listing_keys(h, p, *reach) for h, p in zip(hosts.to_pylist(), paths.to_pylist())]
+        flat = [key for keys in found for key in keys]
+        hashes = key_hashes(flat)
+        blocked, allowed = (shared.value[v].holds(hashes).tolist() for v in ("block", "allow"))
+        rows, at = [], 0
+        for keys in found:
+            hit = next((i for i in range(at, at + len(keys)) if blocked[i] or allowed[i]), None)
+            rows.append({"rule": None, "verdict": otherwise} if hit is None else
+                        {"rule": flat[hit], "verdict": "block" if blocked[hit] else "allow"})
+            at += len(keys)
+        return pa.array(rows, pa.struct([("rule", pa.string()), ("verdict", pa.string())]))
+
+    return (judged.withColumn("_judged", decide("host", "path"))
+            .withColumns({"rule": F.col("_judged.rule"), "verdict": F.col("_judged.verdict")}).drop("_judged"))
