@@ -24,10 +24,6 @@ from pyspark.sql import functions as F
 
 from chainlens.session import cut_lineage
 
-# Large-Star / Small-Star converges in O(log^2 n) rounds; this bound is never
-# reached for any graph that fits a cluster and only guards against a bug.
-MAX_ROUNDS = 400
-
 
 def input_links(tx: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges) of the co-spend graph: nodes (address), edges (a, b) with a > b."""
@@ -86,11 +82,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): component = the smallest node of the node's component."""
     edges = cut_lineage(edges)
-    rounds = 0
     while not _is_star_forest(edges):
-        rounds += 1
-        if rounds > MAX_ROUNDS:
-            raise RuntimeError("connected components did not converge")
         edges = cut_lineage(_small_star(cut_lineage(_large_star(edges))))
     labels = edges.select(F.col("a").alias("address"), F.col("b").alias("cluster"))
     return (nodes.join(labels, "address", "left")
