@@ -8,12 +8,12 @@ addresses). Nothing here gathers one address's events in one task:
 * Counts, spans and first-receipt times are plain ``groupBy`` aggregates with
   map-side partial aggregation, so a hot address reaches the shuffle as one
   row per map task.
-* Work that needs an address's events together (numbering, gaps, the first
-  spend after the first receipt) runs on the *compressed history*
-  ``(address, block_time, direction, n)``. It is built with partial
-  aggregation and hash-partitioned on all three keys, so a hot address is
-  spread over many tasks, and it holds at most two rows per block time for any
-  address, however many events that address has.
+* Work that needs an address's events in order (numbering, gaps, the first
+  spend after the first receipt) runs month by month on the *compressed history*
+  ``(address, month, block_time, direction, n)``, which has at most two rows per
+  block time. Windows over it are partitioned by address and month, so they hold
+  at most the block times of one month. What an address's months need from each
+  other is carried by one summary row per address and month.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlens.functions.columns import elapsed_seconds
+from chainlens.functions.columns import elapsed_seconds, month_start
 from chainlens.schemas import RECEIVE, SPEND
 
 
@@ -113,12 +113,14 @@ def avg_time_between_reuse(events: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- histories
 
 def compressed_history(events: DataFrame) -> DataFrame:
-    """(address, block_time, direction, n): events collapsed to distinct times.
+    """(address, month, block_time, direction, n): events collapsed to distinct times.
 
-    Grouping on all three keys keeps the shuffle balanced even for a hot
-    address, and the result has at most two rows per block time per address.
+    Grouping on all keys keeps the shuffle balanced even for a hot address, and
+    the result has at most two rows per block time per address.
     """
-    return events.groupBy("address", "block_time", "direction").agg(F.count(F.lit(1)).alias("n"))
+    month = month_start(F.col("block_time")).alias("month")
+    return (events.groupBy("address", month, "block_time", "direction")
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
 def _direction_rank(direction):
@@ -126,6 +128,26 @@ def _direction_rank(direction):
     return F.when(direction == RECEIVE, F.lit(0)).otherwise(F.lit(1))
 
 
+def _numbered(runs: DataFrame, *order) -> DataFrame:
+    """Runs of events with the number of their last event, ``_end``, and the time before, ``_prev``.
+
+    Runs are numbered within their address and month; the events of earlier
+    months and the last time among them come from one row per address and month.
+    """
+    within = Window.partitionBy("address", "month").orderBy("block_time", *order)
+    months = Window.partitionBy("address").orderBy("month")
+    earlier = (runs.groupBy("address", "month")
+               .agg(F.sum("n").alias("_n"), F.max("block_time").alias("_last"))
+               .select("address", "month", (F.sum("_n").over(months) - F.col("_n")).alias("_before"),
+                       F.lag("_last").over(months).alias("_last_before")))
+    numbered = (runs.withColumn("_end", F.sum("n").over(
+        within.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("_prev", F.lag("block_time").over(within)))
+    return (numbered.join(earlier, ["address", "month"])
+            .withColumn("_end", F.col("_end") + F.col("_before"))
+            .withColumn("_prev", F.coalesce("_prev", "_last_before")))
+
+
 def address_timeline(events: DataFrame) -> DataFrame:
     """Each address's events numbered 1, 2, ... in time order, receipts first at equal times.
 
@@ -133,10 +155,7 @@ def address_timeline(events: DataFrame) -> DataFrame:
     compressed history, then expanded back to one row per event after the runs
     are spread over tasks.
     """
-    hist = compressed_history(events)
-    order = Window.partitionBy("address").orderBy("block_time", _direction_rank(F.col("direction")))
-    running = hist.withColumn("_end", F.sum("n").over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    running = _numbered(compressed_history(events), _direction_rank(F.col("direction")))
     # Each compressed row carries its own range of numbers, so the rows are spread
     # over tasks before expanding: a hot address's events are not emitted by one task.
     return running.hint("rebalance").select(
@@ -150,25 +169,37 @@ def reuse_gaps(events: DataFrame) -> DataFrame:
     Events at one time form a run: its first event is ``gap`` seconds after the
     previous run, the others are 0 seconds apart.
     """
-    runs = (events.groupBy("address", "block_time").agg(F.count(F.lit(1)).alias("n")))
-    order = Window.partitionBy("address").orderBy("block_time")
-    runs = (runs.withColumn("_end", F.sum("n").over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("_prev", F.lag("block_time").over(order)))
+    month = month_start(F.col("block_time")).alias("month")
+    runs = _numbered(events.groupBy("address", month, "block_time")
+                     .agg(F.count(F.lit(1)).alias("n")))
     start = F.col("_end") - F.col("n") + 1
-    first_gap = F.when(F.col("_prev").isNull(), F.lit(None).cast("bigint")).otherwise(
-        elapsed_seconds(F.col("_prev"), F.col("block_time")))
     rows = runs.hint("rebalance").select(
         "address", F.explode(F.sequence(start, F.col("_end"))).alias("seq"),
-        start.alias("_start"), first_gap.alias("_first_gap"))
+        start.alias("_start"), elapsed_seconds(F.col("_prev"), F.col("block_time")).alias("_gap"))
     return (rows.filter(F.col("seq") > 1)
-            .select("address", "seq",
-                    F.when(F.col("seq") == F.col("_start"), F.col("_first_gap"))
+            .select("address", "seq", F.when(F.col("seq") == F.col("_start"), F.col("_gap"))
                     .otherwise(F.lit(0)).cast("bigint").alias("gap_s")))
 
 
 # --------------------------------------------------------------------------- first spend
 
+def _monthly_profile(events: DataFrame, same_time: bool) -> DataFrame:
+    """One row per address and month: uses, first and last time, first receipt and spends.
+
+    ``_spent`` is the month's first spend, ``_spent_after`` its first spend at or
+    after (or strictly after) the month's own first receipt.
+    """
+    month = Window.partitionBy("address", "month")
+    receipt = F.when(F.col("direction") == RECEIVE, F.col("block_time"))
+    spend = F.when(F.col("direction") == SPEND, F.col("block_time"))
+    marked = compressed_history(events).withColumn("_month_receipt", F.min(receipt).over(month))
+    after = (spend >= F.col("_month_receipt")) if same_time else (spend > F.col("_month_receipt"))
+    return marked.groupBy("address", "month").agg(
+        F.sum("n").alias("_n"), F.min("block_time").alias("_first"),
+        F.max("block_time").alias("_last"), F.min("_month_receipt").alias("_received"),
+        F.min(spend).alias("_spent"), F.min(F.when(after, spend)).alias("_spent_after"))
+
+
 def address_profile(events: DataFrame, same_time: bool = True) -> DataFrame:
     """One row per address: use_count, span_s, first_received, first_spent, hold_s.
 
@@ -176,25 +207,20 @@ def address_profile(events: DataFrame, same_time: bool = True) -> DataFrame:
     after it (``same_time=True``) or strictly after it (``False``); spends
     before the first receipt are ignored. NULL when there is no such spend.
 
-    Plan: one scan and two shuffles of compressed rows. The compressed history
-    is shuffled by address; a window over each address's history (at most two
-    rows per block time) finds the first receipt, and the aggregate that
-    follows reuses the same partitioning to pick the first qualifying spend.
+    The history is summed up per address and month first. In the month of the
+    first receipt only spends after that receipt count, in later months all do.
     """
-    hist = compressed_history(events)
-    first_receipt = F.min(F.when(F.col("direction") == RECEIVE, F.col("block_time"))).over(
-        Window.partitionBy("address"))
-    marked = hist.withColumn("_fr", first_receipt)
-    t = F.unix_seconds(F.col("block_time"))
-    after = (F.col("block_time") >= F.col("_fr")) if same_time else (
-        F.col("block_time") > F.col("_fr"))
-    qualifying = F.when((F.col("direction") == SPEND) & after, F.col("block_time"))
-    profile = marked.groupBy("address").agg(
-        F.sum("n").cast("bigint").alias("use_count"), F.min(t).alias("_first"),
-        F.max(t).alias("_last"), F.min("_fr").alias("first_received"),
-        F.min(qualifying).alias("first_spent"))
+    address = Window.partitionBy("address")
+    months = _monthly_profile(events, same_time).withColumn(
+        "_first_received", F.min("_received").over(address))
+    counted = (F.when(F.col("_received") == F.col("_first_received"), F.col("_spent_after"))
+               .when(F.col("_first") > F.col("_first_received"), F.col("_spent")))
+    profile = months.groupBy("address").agg(
+        F.sum("_n").cast("bigint").alias("use_count"), F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"), F.min("_received").alias("first_received"),
+        F.min(counted).alias("first_spent"))
     return profile.select(
-        "address", "use_count", (F.col("_last") - F.col("_first")).alias("span_s"),
+        "address", "use_count", elapsed_seconds(F.col("_first"), F.col("_last")).alias("span_s"),
         "first_received", "first_spent",
         elapsed_seconds(F.col("first_received"), F.col("first_spent")).alias("hold_s"))
 

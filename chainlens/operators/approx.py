@@ -1,14 +1,12 @@
 """Estimates with stated error bounds.
 
-* Distinct counts use mergeable HyperLogLog sketches (``hll_sketch_agg``)
-  with 2^16 buckets, a relative standard error near 0.4%, so the 2-3% bounds
-  hold at more than five standard errors. Groups whose estimate is small are
-  recounted exactly; the recount only touches those groups, found through a
-  broadcast of at most one row per group.
+* Distinct counts use mergeable theta sketches (``theta_sketch_agg``) that keep up
+  to 2^16 hashes (2^15 for each group): exact up to that many addresses, with a
+  relative standard error of 0.4% (0.6%) beyond, a fifth of the 2% (3%) allowed.
 * Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``) with
   a rank error of 1/accuracy.
-* Heavy hitters come from per-partition Misra-Gries summaries summed per
-  address, with a proven error of at most 1/2001 of all uses.
+* Heavy hitters come from mergeable frequent-item sketches (``approx_top_k``),
+  whose error is at most 3.5/16384 of all uses.
 """
 
 from __future__ import annotations
@@ -18,99 +16,44 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.columns import month_start
 from chainlens.operators.addresses import address_profile, address_use_counts
-from chainlens.session import ship_package
 
-# log2 of the HLL sketch size: 65,536 buckets, a relative standard error near 0.4%.
-HLL_LG_K = 16
-# Estimates below this are replaced by an exact count (a margin above 1,000).
-EXACT_BELOW = 2000
+# log2 of the hashes that a distinct-count sketch keeps: over everything, and per group.
+SKETCH_LG_K = 16
+GROUP_SKETCH_LG_K = 15
+# Addresses that a heavy-hitter sketch tracks; its error is then at most 3.5/16384 of all uses.
+TRACKED_ITEMS = 12000
 QUANTILE_ACCURACY = 10000
 
 
-def _hll_estimate(column: str):
-    return F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_LG_K))
-
-
-def _estimate_with_exact_fallback(keyed: DataFrame, keys: list[str], out: str) -> DataFrame:
-    """Per group of ``keys``: HLL estimate of distinct addresses, exact for small groups.
-
-    Small groups are found from the estimates and broadcast (at most one row
-    per group), so only their events take part in the exact distinct count.
-    """
-    estimate = keyed.groupBy(*keys).agg(_hll_estimate("address").alias("_est"))
-    small = estimate.filter(F.col("_est") < EXACT_BELOW).select(*keys)
-    exact = (keyed.join(F.broadcast(small), keys).select(*keys, "address").distinct()
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")))
-    return (estimate.join(exact, keys, "left")
-            .select(*keys, F.coalesce("_exact", "_est").cast("bigint").alias(out)))
+def _distinct_estimate(column: str, lg_k: int):
+    return F.theta_sketch_estimate(F.theta_sketch_agg(column, lg_k)).cast("bigint")
 
 
 def approx_distinct_addresses(events: DataFrame) -> DataFrame:
-    """One row: approx_unique_addresses, exact when the estimate is small (0 when empty)."""
-    keyed = events.select(F.lit(0).alias("_all"), "address")
-    estimate = _estimate_with_exact_fallback(keyed, ["_all"], "approx_unique_addresses")
-    anchor = events.sparkSession.range(1).select(F.lit(0).alias("_all"))
-    return (anchor.join(estimate, "_all", "left")
-            .select(F.coalesce("approx_unique_addresses", F.lit(0)).cast("bigint")
-                    .alias("approx_unique_addresses")))
+    """One row: approx_unique_addresses, exact while it is small (0 when empty)."""
+    estimate = F.coalesce(_distinct_estimate("address", SKETCH_LG_K), F.lit(0))
+    return events.agg(estimate.alias("approx_unique_addresses"))
 
 
 def approx_monthly_active_addresses(events: DataFrame) -> DataFrame:
     """(month, approx_active): distinct addresses per month, exact for small months."""
-    keyed = events.select(month_start(F.col("block_time")).alias("month"), "address")
-    return _estimate_with_exact_fallback(keyed, ["month"], "approx_active")
-
-
-# Counters kept per partition by the Misra-Gries summaries of heavy hitters.
-SUMMARY_COUNTERS = 2000
-_SUMMARY_SCHEMA = "address string, count bigint, events bigint"
-
-
-def _misra_gries(batches):
-    """Misra-Gries summary of one partition's addresses, plus its event count.
-
-    Counts are merged batch by batch with vectorized pandas operations; when
-    more than ``SUMMARY_COUNTERS`` remain, the (k+1)-th largest count is
-    subtracted from all and non-positive ones are dropped, so each count is
-    at most (events / (k + 1)) below the truth.
-    """
-    import pandas as pd
-    import pyarrow as pa
-    counts = pd.Series(dtype="int64")
-    events = 0
-    for batch in batches:
-        addresses = batch.column(0).to_pandas()
-        events += len(addresses)
-        counts = counts.add(addresses.value_counts(), fill_value=0).astype("int64")
-        if len(counts) > SUMMARY_COUNTERS:
-            cut = counts.nlargest(SUMMARY_COUNTERS + 1).iloc[-1]
-            counts = counts - cut
-            counts = counts[counts > 0]
-    rows = {"address": list(counts.index) + [None], "count": list(counts.values) + [0],
-            "events": [0] * len(counts) + [events]}
-    yield pa.RecordBatch.from_pydict(rows, schema=pa.schema(
-        [("address", pa.string()), ("count", pa.int64()), ("events", pa.int64())]))
+    return (events.groupBy(month_start(F.col("block_time")).alias("month"))
+            .agg(_distinct_estimate("address", GROUP_SKETCH_LG_K).alias("approx_active")))
 
 
 def heavy_hitters(events: DataFrame, share: float = 0.01) -> DataFrame:
     """(address, est_uses) for addresses holding at least ``share`` of all events.
 
-    Each partition is reduced to a Misra-Gries summary (mergeable summaries,
-    Agarwal et al., PODS 2012), and the summaries are summed per address: a
-    shuffle of at most ``SUMMARY_COUNTERS`` rows per partition instead of all
-    addresses. Summed counts fall short of the truth by at most T / (k + 1),
-    so every address with ``share`` of T is kept and estimates stay within
-    that error. Addresses far below ``share`` never appear.
+    One aggregate: sketches of frequent addresses are merged, never the
+    addresses themselves. Estimates are at or above the true count by at most
+    3.5/16384 of all events, so no address with ``share`` of them is missed.
     """
-    ship_package(events.sparkSession)
-    slack = 1.0 / (SUMMARY_COUNTERS + 1)
-    summaries = (events.select("address").mapInArrow(_misra_gries, _SUMMARY_SCHEMA)
-                 .groupBy("address").agg(F.sum("count").alias("est_uses"),
-                                         F.sum("events").alias("_events")))
-    total = summaries.select(F.sum("_events")).scalar()
-    return (summaries.filter(F.col("address").isNotNull()
-                             & (F.col("est_uses") >= F.lit(share - slack) * total))
-            .select("address", F.col("est_uses").cast("bigint").alias("est_uses")))
+    most = int(2 / share)
+    top = F.call_function("approx_top_k", "address", F.lit(most), F.lit(TRACKED_ITEMS))
+    sketch = events.agg(top.alias("_top"), F.count(F.lit(1)).alias("_total"))
+    return (sketch.select("_total", F.inline("_top"))
+            .filter(F.col("count") >= F.lit(share) * F.col("_total"))
+            .select(F.col("item").alias("address"), F.col("count").alias("est_uses")))
 
 
 def _quantile_rows(values: DataFrame, column: str, probabilities: list[float],

@@ -8,8 +8,10 @@ Following links one block at a time would take as many rounds as the chain
 is long. Instead the jobs use *pointer doubling*: each round joins every
 unfinished block with the block its pointer names and jumps the pointer to
 that block's pointer, so a chain of height h is resolved in about log2(h)
-rounds of ordinary equi-joins. Each round is checkpointed to the shared
-checkpoint folder so plans stay small and a lost executor costs one round.
+rounds of ordinary equi-joins. Each round writes only the blocks it moved to the
+shared checkpoint folder, so plans stay small and a lost executor costs one round.
+The pointers of round i name the ancestors 2**i blocks back, and are used again
+to collect the ancestors of a tip.
 """
 
 from __future__ import annotations
@@ -40,33 +42,41 @@ def _nodes(blocks: DataFrame) -> DataFrame:
             .select("block_hash", "prev_hash", "work", F.col("_known").alias("parent")))
 
 
-def block_depths(blocks: DataFrame) -> DataFrame:
-    """(block_hash, prev_hash, root_hash, height, chain_work) for every distinct block.
+def _resolved(blocks: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Depths of every distinct block, and the jump tables that led to them.
 
-    chain_work is the exact sum of work over the block and all its ancestors.
+    Jump table i holds (block_hash, ptr) with ``ptr`` the ancestor 2**i blocks
+    back, for every block that has one.
     """
-    nodes = cut_lineage(_nodes(blocks))
-    state = nodes.select(
-        "block_hash",
-        F.coalesce("parent", "block_hash").alias("ptr"),
+    no_work = F.raise_error(F.concat(F.lit("no work known for block "), F.col("block_hash")))
+    start = cut_lineage(_nodes(blocks).select(
+        "block_hash", "prev_hash", F.coalesce("parent", "block_hash").alias("ptr"),
         F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("d"),
-        F.coalesce(F.col("work"), F.lit(0)).cast(WORK_SUM).alias("w"),
-        F.col("parent").isNull().alias("done"))
-    state = cut_lineage(state)
-    rounds = 0
-    while not state.filter(~F.col("done")).isEmpty():
-        rounds += 1
-        if rounds > MAX_ROUNDS:
+        F.coalesce(F.col("work"), no_work.cast(WORK_SUM)).alias("w"),
+        F.col("parent").isNull().alias("done")))
+    finished, active, jumps = start.filter("done"), start.filter(~F.col("done")), []
+    while not active.isEmpty():
+        if len(jumps) == MAX_ROUNDS:
             raise ValueError("parent links form a cycle")
-        active = state.filter(~F.col("done")).alias("a")
-        target = state.alias("b")
-        jumped = active.join(target, F.col("a.ptr") == F.col("b.block_hash")).select(
-            F.col("a.block_hash"), F.col("b.ptr"), (F.col("a.d") + F.col("b.d")).alias("d"),
-            (F.col("a.w") + F.col("b.w")).cast(WORK_SUM).alias("w"), F.col("b.done"))
-        state = cut_lineage(state.filter("done").unionByName(jumped))
-    return (state.join(nodes.select("block_hash", "prev_hash"), "block_hash")
-            .select("block_hash", "prev_hash", F.col("ptr").alias("root_hash"),
-                    F.col("d").alias("height"), F.col("w").alias("chain_work")))
+        jumps.append(active.select("block_hash", "ptr"))
+        target = finished.unionByName(active).alias("b")
+        moved = cut_lineage(active.alias("a").join(target, F.col("a.ptr") == F.col("b.block_hash"))
+                            .select("a.block_hash", "a.prev_hash", "b.ptr",
+                                    (F.col("a.d") + F.col("b.d")).alias("d"),
+                                    (F.col("a.w") + F.col("b.w")).cast(WORK_SUM).alias("w"),
+                                    "b.done"))
+        finished, active = finished.unionByName(moved.filter("done")), moved.filter(~F.col("done"))
+    return finished.select("block_hash", "prev_hash", F.col("ptr").alias("root_hash"),
+                           F.col("d").alias("height"), F.col("w").alias("chain_work")), jumps
+
+
+def block_depths(blocks: DataFrame) -> DataFrame:
+    """(block_hash, prev_hash, root_hash, height, chain_work) for every distinct block.
+
+    chain_work is the exact sum of work over the block and all its ancestors. A
+    block whose work is unknown fails the job, as no best chain can be told then.
+    """
+    return _resolved(blocks)[0]
 
 
 def block_heights(blocks: DataFrame) -> DataFrame:
@@ -82,7 +92,7 @@ def tips(depths: DataFrame) -> DataFrame:
 
 def chain_segments(blocks: DataFrame) -> DataFrame:
     """(root_hash, root_prev_hash, blocks, max_height, tips) per linked segment."""
-    depths = cut_lineage(block_depths(blocks))
+    depths = block_depths(blocks)
     tip_flags = tips(depths).select("block_hash", F.lit(True).alias("_tip"))
     marked = depths.join(tip_flags, "block_hash", "left")
     summary = marked.groupBy("root_hash").agg(
@@ -103,28 +113,15 @@ def fork_points(blocks: DataFrame) -> DataFrame:
                     F.col("_known").isNotNull().alias("parent_present")))
 
 
-def _jump_levels(depths: DataFrame) -> list[DataFrame]:
-    """Jump tables: level i holds (block_hash, up) with ``up`` the ancestor 2**i blocks back."""
-    level = cut_lineage(depths.filter(F.col("height") > 0)
-                        .select("block_hash", F.col("prev_hash").alias("up")))
-    levels = []
-    while not level.isEmpty():
-        levels.append(level)
-        a, b = level.alias("a"), level.alias("b")
-        level = cut_lineage(a.join(b, F.col("a.up") == F.col("b.block_hash"))
-                            .select(F.col("a.block_hash"), F.col("b.up")))
-    return levels
-
-
-def ancestors(seeds: DataFrame, levels: list[DataFrame]) -> DataFrame:
+def ancestors(seeds: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     """(block_hash, seed): every seed with all its ancestors.
 
-    After applying jump levels 0..i the set holds all ancestors less than
-    2**(i+1) blocks back, so the levels together reach every root.
+    After applying jump tables 0..i the set holds all ancestors less than
+    2**(i+1) blocks back, so the tables together reach every root.
     """
     reached = cut_lineage(seeds.select("block_hash", "seed"))
-    for level in levels:
-        step = reached.join(level, "block_hash").select(F.col("up").alias("block_hash"), "seed")
+    for jump in jumps:
+        step = reached.join(jump, "block_hash").select(F.col("ptr").alias("block_hash"), "seed")
         reached = cut_lineage(reached.unionByName(step))
     return reached
 
@@ -141,20 +138,30 @@ def _best_tips(depths: DataFrame, by_segment: bool) -> DataFrame:
 
 def main_chain(blocks: DataFrame) -> DataFrame:
     """(block_hash, height, chain_work) of the best tip and all its ancestors."""
-    depths = cut_lineage(block_depths(blocks))
-    branch = ancestors(_best_tips(depths, by_segment=False), _jump_levels(depths))
+    depths, jumps = _resolved(blocks)
+    branch = ancestors(_best_tips(depths, by_segment=False), jumps)
     return (depths.join(branch.select("block_hash"), "block_hash", "left_semi")
             .select("block_hash", "height", "chain_work"))
 
 
 def stale_blocks(blocks: DataFrame) -> DataFrame:
     """(block_hash, root_hash, height, chain_work) of blocks off their segment's best branch."""
-    depths = cut_lineage(block_depths(blocks))
-    branch = ancestors(_best_tips(depths, by_segment=True), _jump_levels(depths))
+    depths, jumps = _resolved(blocks)
+    branch = ancestors(_best_tips(depths, by_segment=True), jumps)
     return (depths.join(branch.select("block_hash"), "block_hash", "left_anti")
             .select("block_hash", "root_hash", "height", "chain_work"))
 
 
+def stale_block_rate(blocks: DataFrame) -> DataFrame:
+    """(month, blocks, stale_blocks, stale_rate): distinct blocks per month, and those gone stale."""
+    stale = stale_blocks(blocks).select("block_hash", F.lit(1).alias("_stale"))
+    counts = (distinct_blocks(blocks).select("block_hash", "block_time")
+              .join(stale, "block_hash", "left")
+              .groupBy(month_start(F.col("block_time")).alias("month"))
+              .agg(F.count(F.lit(1)).alias("blocks"), F.count("_stale").alias("stale_blocks")))
+    return counts.withColumn("stale_rate", F.col("stale_blocks") / F.col("blocks"))
+
+
 def monthly_block_intervals(blocks: DataFrame) -> DataFrame:
     """(month, intervals, avg_interval_s, max_interval_s) between linked blocks.
 

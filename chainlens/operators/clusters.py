@@ -12,9 +12,13 @@ Components: the alternating Large-Star / Small-Star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014). Each round is a
 grouped minimum and a join on the node, and the edge set shrinks towards one
 star per component centred on its smallest address. The rounds stop when
-every component is a star, which is checked exactly in one job. A hub
-address with many neighbours is handled by partial aggregation of the minima
-and by adaptive skew-join splitting. Every round is checkpointed.
+every component is a star, which is checked exactly in one job.
+
+The rounds work on long ids that follow the order of the addresses, so edges
+are small and minima are hash-aggregated. A hub address with many neighbours is
+reduced by partial aggregation; the minima are written out before they are joined
+back, which lets adaptive execution split the hub's side of the join. Every
+round is checkpointed.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainlens.functions.columns import month_start, sum_satoshis, to_btc
 from chainlens.session import cut_lineage
 
 
@@ -51,7 +56,7 @@ def _normalise(pairs: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest of u and its neighbours."""
     sym = _both_ways(edges)
-    smallest = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    smallest = cut_lineage(sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     return _normalise(sym.filter(F.col("v") > F.col("u")).join(smallest, "u")
                       .select(F.col("v").alias("x"), F.col("m").alias("y")))
 
@@ -59,7 +64,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     smaller = edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
-    smallest = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = cut_lineage(smaller.groupBy("u").agg(F.min("v").alias("m")))
     leaves = smaller.join(smallest, "u").select(F.col("v").alias("x"), F.col("m").alias("y"))
     centres = smallest.select(F.col("u").alias("x"), F.col("m").alias("y"))
     return _normalise(leaves.unionByName(centres))
@@ -80,13 +85,21 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, component): component = the smallest node of the node's component."""
-    edges = cut_lineage(edges)
-    while not _is_star_forest(edges):
-        edges = cut_lineage(_small_star(cut_lineage(_large_star(edges))))
-    labels = edges.select(F.col("a").alias("address"), F.col("b").alias("cluster"))
-    return (nodes.join(labels, "address", "left")
-            .select("address", F.coalesce("cluster", "address").alias("cluster")))
+    """(address, cluster): cluster is the smallest address of the address's component.
+
+    ``nodes`` holds each address once; ``edges`` (a, b) link two of them.
+    """
+    ids = cut_lineage(nodes.orderBy("address")
+                      .select(F.monotonically_increasing_id().alias("id"), "address"))
+    links = (edges.join(ids.select(F.col("address").alias("a"), F.col("id").alias("x")), "a")
+             .join(ids.select(F.col("address").alias("b"), F.col("id").alias("y")), "b"))
+    links = cut_lineage(_normalise(links))
+    while not _is_star_forest(links):
+        links = cut_lineage(_small_star(cut_lineage(_large_star(links))))
+    labels = links.select(F.col("a").alias("id"), F.col("b").alias("_centre"))
+    centres = ids.select(F.col("id").alias("_centre"), F.col("address").alias("cluster"))
+    return (ids.join(labels, "id", "left").withColumn("_centre", F.coalesce("_centre", "id"))
+            .join(centres, "_centre").select("address", "cluster"))
 
 
 def wallet_clusters(tx: DataFrame) -> DataFrame:
@@ -95,6 +108,30 @@ def wallet_clusters(tx: DataFrame) -> DataFrame:
     return connected_components(nodes, edges)
 
 
+def wallet_cluster_activity(tx: DataFrame) -> DataFrame:
+    """(month, cluster, active_wallets, transactions, volume_btc, volume_share) of sending wallets.
+
+    All known inputs of a transaction lie in one cluster, so its smallest input
+    address names the sender. Sends are summed per month and address before they
+    are joined with the clusters.
+    """
+    month = month_start(F.col("block_time")).alias("month")
+    sender = F.when(~F.col("is_coinbase"), F.array_min(F.filter("inputs", lambda a: a.isNotNull())))
+    sent = tx.groupBy(month, sender.alias("address")).agg(
+        F.count(F.lit(1)).alias("_n"), sum_satoshis(F.col("value_sat")).alias("_sat"))
+    totals = sent.groupBy("month").agg(F.sum("_sat").alias("_month_sat"))
+    active = (sent.filter(F.col("address").isNotNull()).join(wallet_clusters(tx), "address")
+              .groupBy("month", "cluster")
+              .agg(F.sum("_n").alias("transactions"), F.sum("_sat").alias("_sat")))
+    wallets = active.groupBy("month").agg(F.count(F.lit(1)).alias("active_wallets"))
+    # One row per month on the broadcast side.
+    return (active.join(F.broadcast(totals.join(wallets, "month")), "month")
+            .select("month", "cluster", "active_wallets", "transactions",
+                    to_btc(F.col("_sat")).alias("volume_btc"),
+                    F.try_divide(F.col("_sat").cast("double"), F.col("_month_sat").cast("double"))
+                    .alias("volume_share")))
+
+
 def wallet_cluster_sizes(tx: DataFrame) -> DataFrame:
     """(cluster_size, clusters): how many clusters have each size."""
     sizes = wallet_clusters(tx).groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))

@@ -16,6 +16,7 @@ from pyspark.sql.types import DecimalType
 
 from chainlens.operators.chain import distinct_blocks
 from chainlens.schemas import TX_COLUMNS
+from chainlens.session import cut_lineage
 
 ZERO_HASH = "0" * 64
 
@@ -88,43 +89,56 @@ def _output_sum(values):
                        lambda acc, x: acc + F.coalesce(x, F.lit(0)).cast(DecimalType(38, 0)))
 
 
-def repeated_rows(df: DataFrame, key: list[str]) -> DataFrame:
+def _repeated_rows(df: DataFrame, counts: DataFrame, key: list[str]) -> DataFrame:
     """One row (violations): rows minus distinct rows, comparing all columns.
 
-    Rows equal in all columns are equal in ``key``, so only the narrow key
-    columns are shuffled for the whole table; full rows are compared only
-    for keys that occur more than once.
+    ``counts`` holds the rows ``_n`` of each ``key``. Rows equal in all columns
+    are equal in ``key``, so full rows are compared only for keys that repeat.
     """
-    key_counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-    repeated_keys = key_counts.filter(F.col("_n") > 1)
-    rows_in_repeats = repeated_keys.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"))
-    distinct_in_repeats = (df.join(repeated_keys.select(*key), key, "left_semi").distinct()
-                           .agg(F.count(F.lit(1)).alias("_distinct")))
-    return rows_in_repeats.select(
-        (F.col("_rows") - distinct_in_repeats.select("_distinct").scalar()).cast("bigint")
-        .alias("violations"))
+    repeated = counts.filter(F.col("_n") > 1)
+    distinct = df.join(repeated.select(*key), key, "left_semi").distinct().agg(
+        (-F.count(F.lit(1))).alias("_n"))
+    return (repeated.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_n")).unionByName(distinct)
+            .agg(F.sum("_n").alias("violations")))
+
+
+def _value_mismatch():
+    paid = F.col("value_sat").cast(DecimalType(38, 0))
+    return ((F.size("outputs") != F.size("output_values"))
+            | (paid != _output_sum(F.col("output_values"))))
 
 
 def ledger_integrity_report(blocks: DataFrame, tx: DataFrame) -> DataFrame:
-    """(check, violations) for the seven integrity rules, every check always present."""
-    known = distinct_blocks(blocks).select("block_hash", "prev_hash")
+    """(check, violations) for the seven integrity rules, every check always present.
+
+    The transactions are grouped once by (tx_hash, block_hash) and that narrow table
+    is written out; all checks but the comparison of repeated rows read it.
+    """
+    key = ["tx_hash", "block_hash"]
+    pairs = cut_lineage(tx.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"),
+                                             F.count_if(_value_mismatch()).alias("_bad")))
+    known = distinct_blocks(blocks).select("block_hash", "prev_hash", "tx_count")
+    per_block = pairs.groupBy("block_hash").agg(F.count(F.lit(1)).alias("_found"),
+                                                F.sum("_n").alias("_rows"))
+    matched = per_block.join(known.withColumn("_known", F.lit(True)), "block_hash", "full_outer")
+    missing = F.col("_known").isNull()
+    found = F.coalesce("_found", F.lit(0))
+    several = (pairs.groupBy("tx_hash").agg(F.count(F.lit(1)).alias("_blocks"))
+               .filter(F.col("_blocks") >= 2))
+    parents = known.select(F.col("block_hash").alias("prev_hash"))
+    orphans = known.filter(F.col("prev_hash") != ZERO_HASH).join(parents, "prev_hash", "left_anti")
     checks = {
-        "repeated_block_rows": repeated_rows(blocks, ["block_hash"]),
-        "repeated_tx_rows": repeated_rows(tx, ["tx_hash", "block_hash"]),
-        "tx_in_several_blocks": transactions_in_several_blocks(tx).agg(
-            F.count(F.lit(1)).alias("violations")),
-        "tx_without_block": tx.join(known.select("block_hash"), "block_hash", "left_anti").agg(
-            F.count(F.lit(1)).alias("violations")),
-        "tx_count_mismatch": block_tx_count_mismatch(blocks, tx).agg(
-            F.count(F.lit(1)).alias("violations")),
-        "value_mismatch": tx.filter(
-            (F.size("outputs") != F.size("output_values"))
-            | (F.col("value_sat").cast(DecimalType(38, 0)) != _output_sum(F.col("output_values")))
-        ).agg(F.count(F.lit(1)).alias("violations")),
-        "parent_missing": known.filter(F.col("prev_hash") != ZERO_HASH)
-        .join(known.select(F.col("block_hash").alias("prev_hash")), "prev_hash", "left_anti")
-        .agg(F.count(F.lit(1)).alias("violations")),
+        "repeated_block_rows": _repeated_rows(
+            blocks, blocks.groupBy("block_hash").agg(F.count(F.lit(1)).alias("_n")), ["block_hash"]),
+        "repeated_tx_rows": _repeated_rows(tx, pairs, key),
+        "tx_in_several_blocks": several.agg(F.count(F.lit(1)).alias("violations")),
+        "tx_without_block": matched.agg(F.sum(F.when(missing, F.col("_rows"))).alias("violations")),
+        "tx_count_mismatch": matched.agg(
+            F.count_if(~missing & (F.col("tx_count") != found)).alias("violations")),
+        "value_mismatch": pairs.agg(F.sum("_bad").alias("violations")),
+        "parent_missing": orphans.agg(F.count(F.lit(1)).alias("violations")),
     }
-    rows = [df.select(F.lit(name).alias("check"), F.col("violations").cast("bigint"))
+    rows = [df.select(F.lit(name).alias("check"),
+                      F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
             for name, df in checks.items()]
     return reduce(DataFrame.unionByName, rows)

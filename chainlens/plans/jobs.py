@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chainlens.operators import activity, addresses, events
 from chainlens.schemas import BLOCK_COLUMNS, BLOCKS, TRANSACTIONS, TX_COLUMNS
@@ -86,24 +87,18 @@ def _quarantine(parsed: DataFrame, dst: str, source: str | None = None) -> None:
 def run_import_transactions(lines: DataFrame, dst: str) -> DataFrame:
     """Parse transaction lines; write the typed table by month and the quarantine."""
     ensure_utc(lines.sparkSession)
-    parsed = text.parse_transaction_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _quarantine(parsed, dst)
-        write_by_month(text.valid_rows(parsed, TX_COLUMNS), _sub(dst, "transactions"))
-    finally:
-        parsed.unpersist()
+    parsed = text.parse_transaction_lines(lines)
+    _quarantine(parsed, dst)
+    write_by_month(text.valid_rows(parsed, TX_COLUMNS), _sub(dst, "transactions"))
     return read_by_month(lines.sparkSession, _sub(dst, "transactions"), TRANSACTIONS)
 
 
 def run_import_blocks(lines: DataFrame, dst: str) -> DataFrame:
     """Parse block lines; write the typed table by month and the quarantine."""
     ensure_utc(lines.sparkSession)
-    parsed = text.parse_block_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _quarantine(parsed, dst)
-        write_by_month(text.valid_rows(parsed, BLOCK_COLUMNS), _sub(dst, "blocks"))
-    finally:
-        parsed.unpersist()
+    parsed = text.parse_block_lines(lines)
+    _quarantine(parsed, dst)
+    write_by_month(text.valid_rows(parsed, BLOCK_COLUMNS), _sub(dst, "blocks"))
     return read_by_month(lines.sparkSession, _sub(dst, "blocks"), BLOCKS)
 
 
@@ -147,6 +142,22 @@ def run_overview_from_text(block_lines: DataFrame, tx_lines: DataFrame, dst: str
     return result
 
 
+def run_text_export_check(block_lines: DataFrame, tx_lines: DataFrame, dst: str,
+                          strict: bool = False) -> DataFrame:
+    """Count valid and invalid lines per export file, and quarantine the invalid ones.
+
+    With ``strict`` an invalid line fails the job once the quarantine is written.
+    """
+    text.rejected_text_lines(block_lines, tx_lines).write.mode("overwrite").parquet(
+        _sub(dst, "rejected"))
+    result = keep_result(
+        text.checked_lines("block_lines", text.parse_block_lines(block_lines)).unionByName(
+            text.checked_lines("tx_lines", text.parse_transaction_lines(tx_lines))), dst)
+    if strict and not result.filter(F.col("invalid_lines") > 0).isEmpty():
+        raise ValueError(f"invalid lines in the text exports, listed in {_sub(dst, 'rejected')}")
+    return result
+
+
 def run_distinct_imported_transactions(tx_lines: DataFrame, dst: str) -> DataFrame:
     """Import transaction lines, quarantine invalid ones, keep one row per tx_hash.
 
@@ -154,13 +165,10 @@ def run_distinct_imported_transactions(tx_lines: DataFrame, dst: str) -> DataFra
     returns the table read back.
     """
     ensure_utc(tx_lines.sparkSession)
-    parsed = text.parse_transaction_lines(tx_lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _quarantine(parsed, dst)
-        path = _sub(dst, "transactions")
-        text.distinct_parsed_transactions(parsed).write.mode("overwrite").parquet(path)
-    finally:
-        parsed.unpersist()
+    parsed = text.parse_transaction_lines(tx_lines)
+    _quarantine(parsed, dst)
+    path = _sub(dst, "transactions")
+    text.distinct_parsed_transactions(parsed).write.mode("overwrite").parquet(path)
     return tx_lines.sparkSession.read.parquet(path)
 
 
@@ -178,8 +186,7 @@ def run_address_use_from_text(tx_lines: DataFrame, dst: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- ingest
 
-def run_ingest(files: DataFrame, dst: str, allow_witness: bool = False,
-               spread: bool = True) -> DataFrame:
+def run_ingest(files: DataFrame, dst: str, allow_witness: bool = False) -> DataFrame:
     """Decode block files into month-partitioned tables and the monthly activity series.
 
     Writes ``decoded/`` (one row per framed record, nested transactions),
@@ -188,13 +195,11 @@ def run_ingest(files: DataFrame, dst: str, allow_witness: bool = False,
     returns the monthly activity. The decoded records are written once and the
     tables derived from that copy, so the Python decoding runs once per record.
     Files not named blk*.dat are ignored; outputs are overwritten on rerun.
-    Pass ``spread=False`` for files read with the ``binaryFile`` source, which
-    already decodes one file per task.
     """
     spark = files.sparkSession
     ensure_utc(spark)
     decoded_path = _sub(dst, "decoded")
-    blockfiles.decode_block_files(files, allow_witness, spread).write.mode("overwrite").parquet(
+    blockfiles.decode_block_files(files, allow_witness).write.mode("overwrite").parquet(
         decoded_path)
     decoded = spark.read.parquet(decoded_path)
     write_by_month(blockfiles.decoded_blocks(decoded).drop("path", "offset"), _sub(dst, "blocks"))

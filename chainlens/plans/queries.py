@@ -1,7 +1,8 @@
 """Named queries over a ledger folder.
 
 Each function takes ``(spark, folder)``, where ``folder`` holds the ledger
-tables as ``<table>.parquet``, and returns a DataFrame without running it.
+tables as ``<table>.parquet``, and returns a DataFrame. Reports, imports, exports,
+ingest, streams and the chain and wallet graphs run jobs when called.
 The functions only wire readers to operators; the operators hold the logic.
 """
 
@@ -14,9 +15,11 @@ from chainlens.functions.columns import month_start
 from chainlens.operators import (activity, addresses, approx, chain, clusters, events, integrity,
                                  trends)
 from chainlens.plans import jobs
+from chainlens.schemas import BLOCKS, LINES, TRANSACTIONS
 from chainlens.session import ensure_utc, scratch_path
 from chainlens.sources import blockfiles, series, text
 from chainlens.sources.ledger import read_block_files, read_blocks, read_lines, read_transactions
+from chainlens.streaming import ledger_streams as streams
 
 
 def _tx(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,7 +244,7 @@ def address_growth_forecast(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- estimates
 
 def approx_distinct_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct addresses (HLL sketch, exact when small)."""
+    """Estimated distinct addresses (theta sketch, exact when small)."""
     return approx.approx_distinct_addresses(_events(spark, folder))
 
 
@@ -292,6 +295,11 @@ def stale_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return chain.stale_blocks(_blocks(spark, folder))
 
 
+def stale_block_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's blocks that lie off the best branch of their segment."""
+    return chain.stale_block_rate(_blocks(spark, folder))
+
+
 def distinct_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """One row per block hash."""
     return chain.distinct_blocks(_blocks(spark, folder))
@@ -341,6 +349,11 @@ def wallet_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.wallet_cluster_sizes(_tx(spark, folder))
 
 
+def wallet_cluster_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Wallets sending in each month, with their transactions and share of the volume."""
+    return clusters.wallet_cluster_activity(_tx(spark, folder))
+
+
 # ----------------------------------------------------------------- reports and text
 # Jobs that write files put them in a new folder under the session's shared
 # checkpoint folder and return the typed result they wrote.
@@ -394,6 +407,13 @@ def rejected_text_lines(spark: SparkSession, folder: str) -> DataFrame:
                                     _lines(spark, folder, "tx_lines"))
 
 
+def text_export_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid and invalid lines of each text export file; invalid lines quarantined."""
+    return jobs.run_text_export_check(_lines(spark, folder, "block_lines"),
+                                      _lines(spark, folder, "tx_lines"),
+                                      scratch_path(spark, "text-check"))
+
+
 def read_result_series(spark: SparkSession, folder: str) -> DataFrame:
     """Published monthly series lines as typed rows keyed by file and month."""
     return series.read_result_series(_lines(spark, folder, "series_lines"))
@@ -426,9 +446,9 @@ def distinct_imported_transactions(spark: SparkSession, folder: str) -> DataFram
 
 # ----------------------------------------------------------------- block files
 
-def _decoded(spark: SparkSession, folder: str) -> DataFrame:
+def _decoded(spark: SparkSession, folder: str, with_txs: bool = True) -> DataFrame:
     ensure_utc(spark)
-    return blockfiles.decode_block_files(read_block_files(spark, folder))
+    return blockfiles.decode_block_files(read_block_files(spark, folder), with_txs=with_txs)
 
 
 def split_block_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,12 +459,12 @@ def split_block_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_block_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Header fields of every record whose block decodes completely."""
-    return blockfiles.decoded_blocks(_decoded(spark, folder))
+    return blockfiles.decoded_blocks(_decoded(spark, folder, with_txs=False))
 
 
 def block_work(spark: SparkSession, folder: str) -> DataFrame:
     """Exact proof-of-work of each decodable block."""
-    return blockfiles.decoded_block_work(_decoded(spark, folder))
+    return blockfiles.decoded_block_work(_decoded(spark, folder, with_txs=False))
 
 
 def decode_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -464,10 +484,59 @@ def output_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
     """Block records that do not decode, with path, offset and reason."""
-    return blockfiles.rejected_records(_decoded(spark, folder))
+    return blockfiles.rejected_records(_decoded(spark, folder, with_txs=False))
 
 
 def ingest_block_files(spark: SparkSession, folder: str) -> DataFrame:
     """Decode block files into month-partitioned tables; returns the monthly activity."""
     ensure_utc(spark)
     return jobs.run_ingest(read_block_files(spark, folder), scratch_path(spark, "ingest"))
+
+
+# ----------------------------------------------------------------- streams
+# Each job reads the stored table as a stream of the files that have arrived, into a
+# new folder under the session's shared checkpoint folder, and returns the current result.
+
+def _arriving_tx(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_utc(spark)
+    return streams.arriving_table(spark, folder, "chain_tx", TRANSACTIONS)
+
+
+def stream_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly activity kept up to date as blocks and transactions arrive."""
+    base = scratch_path(spark, "stream-monthly")
+    tx = _arriving_tx(spark, folder)
+    blocks = streams.arriving_table(spark, folder, "chain_blocks", BLOCKS)
+    streams.run_monthly_activity(blocks, tx, base + "/progress", base + "/out")
+    return streams.monthly_activity_result(spark, base + "/out")
+
+
+def stream_new_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """New addresses per month kept up to date as transactions arrive."""
+    base = scratch_path(spark, "stream-new-addresses")
+    streams.run_new_addresses(_arriving_tx(spark, folder), base + "/progress", base + "/out")
+    return streams.new_addresses_result(spark, base + "/out")
+
+
+def stream_address_use_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Use count of each address kept up to date as transactions arrive."""
+    base = scratch_path(spark, "stream-use-counts")
+    streams.run_address_use_counts(_arriving_tx(spark, folder), base + "/progress", base + "/out")
+    return streams.address_use_counts_result(spark, base + "/out")
+
+
+def stream_address_use_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """The six address-use figures kept up to date as transactions arrive."""
+    base = scratch_path(spark, "stream-use-statistics")
+    streams.run_address_use_statistics(_arriving_tx(spark, folder), base + "/progress",
+                                       base + "/out")
+    return streams.address_use_statistics_result(spark, base + "/out")
+
+
+def stream_import_transactions_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed transactions from arriving text lines; invalid lines quarantined with their file."""
+    ensure_utc(spark)
+    base = scratch_path(spark, "stream-import")
+    lines = streams.arriving_table(spark, folder, "tx_lines", LINES)
+    streams.run_import_transactions_text(lines, base + "/progress", base + "/out")
+    return streams.imported_transactions_result(spark, base + "/out")

@@ -30,6 +30,9 @@ TRANSACTIONS = StructType([
     StructField("output_values", ArrayType(LongType())),
 ])
 
+# Lines of text exports with the file they stand in.
+LINES = StructType([StructField("file", StringType()), StructField("line", StringType())])
+
 BLOCK_COLUMNS = [f.name for f in BLOCKS.fields]
 TX_COLUMNS = [f.name for f in TRANSACTIONS.fields]
 

@@ -57,16 +57,14 @@ _DECODED_ARROW = pa.schema([
     ("tx_count", pa.int32()), ("txs", pa.list_(_TX_ARROW)), ("reason", pa.string())])
 
 
-def block_file_rows(files: DataFrame, spread: bool = True) -> DataFrame:
+def block_file_rows(files: DataFrame) -> DataFrame:
     """Keep files named ``blk*.dat``.
 
-    With ``spread`` the files are repartitioned by path so each task decodes few
-    files; this is for stored tables that pack many files into one partition.
-    The ``binaryFile`` source already gives one task per file, so readers of a
-    folder pass ``spread=False`` and avoid shuffling file contents.
+    Files are decoded by the task that reads them, so their contents are never
+    shuffled. The ``binaryFile`` source and tables written with one file per
+    row group give one task per file.
     """
-    chosen = files.filter(F.col("path").rlike(BLOCK_FILE_NAME_SQL)).select("path", "content")
-    return chosen.repartition("path") if spread else chosen
+    return files.filter(F.col("path").rlike(BLOCK_FILE_NAME_SQL)).select("path", "content")
 
 
 def _frame_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,13 +86,13 @@ def _frame_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, schema=_RECORD_ARROW)
 
 
-def block_records(files: DataFrame, spread: bool = True) -> DataFrame:
+def block_records(files: DataFrame) -> DataFrame:
     """(path, offset, length, payload, complete) for every framed record of every blk file.
 
     Incomplete records (declared length past the end of the file) have a NULL payload.
     """
     ship_package(files.sparkSession)
-    return block_file_rows(files, spread).mapInArrow(_frame_files, RECORD_SCHEMA)
+    return block_file_rows(files).mapInArrow(_frame_files, RECORD_SCHEMA)
 
 
 def split_block_records(files: DataFrame) -> DataFrame:
@@ -103,14 +101,14 @@ def split_block_records(files: DataFrame) -> DataFrame:
 
 
 def _decoded_row(path: str, offset: int, length: int, payload, complete: bool,
-                 allow_witness: bool) -> dict:
+                 allow_witness: bool, with_txs: bool = True) -> dict:
     """One decoded-record row: header fields and transactions, or a rejection reason."""
     row = {"path": path, "offset": offset}
     if not complete:
         row["reason"] = "record runs past the end of the file"
         return row
     try:
-        block = codec.parse_block(payload, allow_witness)
+        block = codec.parse_block(payload, allow_witness, with_txs)
     except codec.DecodeError as err:
         row["reason"] = str(err)
         return row
@@ -138,7 +136,7 @@ def _decoder(allow_witness: bool):
     return decode
 
 
-def _file_decoder(allow_witness: bool):
+def _file_decoder(allow_witness: bool, with_txs: bool):
     """Frame and decode whole files in one pass, so payload bytes cross to Python once."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
@@ -151,7 +149,7 @@ def _file_decoder(allow_witness: bool):
                 for offset, length, complete in codec.scan_records(content):
                     payload = view[offset + 8:offset + 8 + length] if complete else None
                     rows.append(_decoded_row(path, offset, length, payload, complete,
-                                             allow_witness))
+                                             allow_witness, with_txs))
                     size += length if complete else 0
                     if len(rows) >= BATCH_ROWS or size >= BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema=_DECODED_ARROW)
@@ -169,11 +167,15 @@ def decode_records(records: DataFrame, allow_witness: bool = False) -> DataFrame
 
 
 def decode_block_files(files: DataFrame, allow_witness: bool = False,
-                       spread: bool = True) -> DataFrame:
-    """Frame and decode all blk files; one row per record found (decoded or rejected)."""
+                       with_txs: bool = True) -> DataFrame:
+    """Frame and decode all blk files; one row per record found (decoded or rejected).
+
+    Without ``with_txs`` the transactions are only checked for their structure:
+    ``txs`` is NULL, and no transaction ids or addresses are computed.
+    """
     ship_package(files.sparkSession)
-    decoded = block_file_rows(files, spread).mapInArrow(_file_decoder(allow_witness),
-                                                        DECODED_SCHEMA)
+    decoded = block_file_rows(files).mapInArrow(_file_decoder(allow_witness, with_txs),
+                                                DECODED_SCHEMA)
     return decoded.withColumn("block_time", F.timestamp_seconds("block_seconds"))
 
 

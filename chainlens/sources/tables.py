@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from chainlens.functions.columns import month_start
-from chainlens.session import scratch_path
+from chainlens.session import scratch_folder
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -62,40 +62,48 @@ def upsert(batch: DataFrame, path: str, key: list[str], time_column: str = "bloc
            ) -> DataFrame:
     """Merge ``batch`` into the table at ``path`` keyed by ``key``; returns the merged table.
 
-    The table is partitioned by ``month`` = UTC month of ``time_column``. Copies
-    of one key in the batch collapse to one row. The returned DataFrame reads the
-    files as written; a later upsert replaces files of the months it touches, so
-    read the table again after it.
+    The table is partitioned by ``month`` = UTC month of ``time_column``. Of batch
+    rows with one key, the earliest stays, then the smallest by the other columns.
+    A merge reads the keys of the whole table, and rewrites the months that the
+    batch touches. The returned DataFrame reads the files as written; a later upsert
+    replaces files of the months it touches, so read the table again after it.
     """
-    partition = "month"
     spark = batch.sparkSession
-    columns = batch.columns
-    incoming = (batch.dropDuplicates(key)
-                .withColumn(partition, month_start(F.col(time_column))))
-    schema = StructType([batch.schema[c] for c in columns])
+    rest = [c for c in batch.columns if c != time_column]
+    survivor = F.min(F.struct(time_column, *rest)).alias("_row")
+    incoming = (batch.groupBy(*[F.col(c).alias(f"_key_{c}") for c in key]).agg(survivor)
+                .select("_row.*").select(*batch.columns)
+                .withColumn("month", month_start(F.col(time_column))))
+    with scratch_folder(spark, "upsert-batch") as staged:
+        incoming.write.parquet(staged)
+        _merge(spark, spark.read.schema(incoming.schema).parquet(staged), path, key, batch.schema)
+    return read_by_month(spark, path, batch.schema)
+
+
+def _merge(spark: SparkSession, incoming: DataFrame, path: str, key: list[str],
+           schema: StructType) -> None:
+    """Put ``incoming``, one row per key with its month, in place of the table's rows of its keys."""
     if not _exists(spark, path):
-        _write_partitions(incoming, path, partition)
-        return read_by_month(spark, path, schema)
+        _write_partitions(incoming, path, "month")
+        return
     existing = read_by_month(spark, path, schema)
     keys = incoming.select(*key)
-    touched = (incoming.select(partition)
-               .unionByName(existing.join(keys, key, "left_semi").select(partition))
-               .distinct())
+    touched = (incoming.select("month")
+               .unionByName(existing.join(keys, key, "left_semi").select("month")).distinct())
+    others = existing.join(keys, key, "left_anti").select(*existing.columns)
     # ``touched`` has at most one row per month, so broadcasting it is bounded.
-    kept = (existing.join(F.broadcast(touched), partition, "left_semi")
-            .join(keys, key, "left_anti").select(*columns, partition))
-    staged = scratch_path(spark, "upsert")
-    kept.unionByName(incoming.select(*columns, partition)).write.parquet(staged)
-    staged_rows = spark.read.parquet(staged)
-    emptied = touched.join(staged_rows.select(partition).distinct(), partition, "left_anti")
-    if emptied.isEmpty():
-        _write_partitions(staged_rows, path, partition)
-    else:
-        # A key moved out of a month that is now empty; dynamic overwrite cannot
-        # empty a partition, so the whole table is rewritten from a staged copy.
-        whole = scratch_path(spark, "upsert-all")
-        (existing.join(keys, key, "left_anti").select(*columns, partition)
-         .unionByName(incoming.select(*columns, partition)).write.parquet(whole))
-        (spark.read.parquet(whole).hint("rebalance", partition).write.mode("overwrite")
-         .option("partitionOverwriteMode", "static").partitionBy(partition).parquet(path))
-    return read_by_month(spark, path, schema)
+    kept = others.join(F.broadcast(touched), "month", "left_semi").select(*existing.columns)
+    with scratch_folder(spark, "upsert-months") as staged:
+        kept.unionByName(incoming).write.parquet(staged)
+        months = spark.read.schema(incoming.schema).parquet(staged)
+        emptied = touched.join(months.select("month").distinct(), "month", "left_anti")
+        if emptied.isEmpty():
+            _write_partitions(months, path, "month")
+            return
+    # A key moved out of a month that is now empty; dynamic overwrite cannot
+    # empty a partition, so the whole table is rewritten from a staged copy.
+    with scratch_folder(spark, "upsert-table") as staged:
+        others.unionByName(incoming).write.parquet(staged)
+        (spark.read.schema(incoming.schema).parquet(staged).hint("rebalance", "month")
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("month").parquet(path))

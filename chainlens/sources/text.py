@@ -124,14 +124,29 @@ def rejected_rows(parsed: DataFrame, source: str | None = None) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select(*cols)
 
 
-def import_transactions(lines: DataFrame) -> DataFrame:
-    """Typed transactions plus month from (file, line) rows; invalid lines are dropped."""
-    return valid_rows(parse_transaction_lines(lines), TX_COLUMNS)
+def _imported(parsed: DataFrame, columns: list[str], quarantine: str | None) -> DataFrame:
+    """The typed rows; an invalid line fails the job, or goes to ``quarantine`` if that is given."""
+    if quarantine is not None:
+        rejected_rows(parsed).write.mode("overwrite").parquet(quarantine)
+        return valid_rows(parsed, columns)
+    message = F.concat(F.lit("invalid line in "), F.col("file"), F.lit(" ("), F.col("reason"),
+                       F.lit("): "), F.substring("line", 1, 200))
+    valid = F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(message))
+    return parsed.filter(valid).select(*columns, "month")
+
+
+def import_transactions(lines: DataFrame, quarantine: str | None = None) -> DataFrame:
+    """Typed transactions plus month from (file, line) rows.
+
+    An invalid line fails the job that reads the result. With ``quarantine``, a
+    path, invalid lines are written there as (file, line, reason) instead.
+    """
+    return _imported(parse_transaction_lines(lines), TX_COLUMNS, quarantine)
 
 
-def import_blocks(lines: DataFrame) -> DataFrame:
-    """Typed blocks plus month from (file, line) rows; invalid lines are dropped."""
-    return valid_rows(parse_block_lines(lines), BLOCK_COLUMNS)
+def import_blocks(lines: DataFrame, quarantine: str | None = None) -> DataFrame:
+    """Typed blocks plus month from (file, line) rows; invalid lines as in import_transactions."""
+    return _imported(parse_block_lines(lines), BLOCK_COLUMNS, quarantine)
 
 
 def rejected_text_lines(block_lines: DataFrame, tx_lines: DataFrame) -> DataFrame:
@@ -147,14 +162,17 @@ def _export_lines(spark, folder: str, stem: str) -> DataFrame:
     return lines.filter(F.col("file").rlike(f"/{stem}(-[^/]*|/.*)$"))
 
 
-def read_blocks_text(spark, folder: str) -> DataFrame:
-    """Typed blocks plus month from a folder of block text exports; invalid lines dropped."""
-    return import_blocks(_export_lines(spark, folder, "blocks"))
+def read_blocks_text(spark, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Typed blocks plus month from a folder of block text exports.
+
+    An invalid line fails the job, or is written to ``quarantine`` if that is given.
+    """
+    return import_blocks(_export_lines(spark, folder, "blocks"), quarantine)
 
 
-def read_transactions_text(spark, folder: str) -> DataFrame:
-    """Typed transactions plus month from a folder of transaction text exports."""
-    return import_transactions(_export_lines(spark, folder, "transactions"))
+def read_transactions_text(spark, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Typed transactions plus month from a folder of text exports; invalid lines as for blocks."""
+    return import_transactions(_export_lines(spark, folder, "transactions"), quarantine)
 
 
 # --------------------------------------------------------------------------- export
@@ -186,6 +204,14 @@ def write_lines_by_month(lines: DataFrame, path: str) -> None:
      .partitionBy("month").text(path))
 
 
+def checked_lines(source: str, parsed: DataFrame) -> DataFrame:
+    """(source, file, lines, valid_lines, invalid_lines) for every file of parsed lines."""
+    return (parsed.groupBy(F.lit(source).alias("source"), "file")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count_if(F.col("reason").isNull()).alias("valid_lines"),
+                 F.count_if(F.col("reason").isNotNull()).alias("invalid_lines")))
+
+
 def distinct_parsed_transactions(parsed: DataFrame) -> DataFrame:
     """One valid parsed transaction per tx_hash.
 

@@ -1,8 +1,9 @@
 """Structured Streaming versions of the ingest and the ledger statistics.
 
-Every job reads files as they arrive in a folder (Parquet ledger rows, text
-exports, or raw block files), keeps its progress and state in a checkpoint
-folder, and writes through ``foreachBatch`` into tables whose partitions are
+Every job takes streaming DataFrames: ledger tables that grow by whole Parquet
+files (:func:`arriving_rows`), text exports (:func:`arriving_lines`) or raw block
+files (:func:`arriving_block_files`). It keeps its progress and state in a
+checkpoint folder, and writes through ``foreachBatch`` into tables whose partitions are
 named by the micro-batch id. A batch that is retried after a failure
 overwrites its own partitions, so a restart neither loses nor repeats rows;
 the file source's checkpoint makes sure each arriving file belongs to exactly
@@ -28,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainlens.functions.columns import month_start, sum_satoshis, to_btc
 from chainlens.operators.events import address_events, output_address_events
-from chainlens.schemas import BLOCKS, SPEND, TRANSACTIONS, TX_COLUMNS
+from chainlens.schemas import SPEND, TRANSACTIONS, TX_COLUMNS
 from chainlens.session import ship_package
 from chainlens.sources import blockfiles, text
 from chainlens.sources.tables import read_by_month
@@ -46,9 +47,15 @@ def _sub(folder: str, name: str) -> str:
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition: str | None = None) -> None:
-    """Write one micro-batch into ``path`` so that a retried batch replaces itself."""
+    """Write one micro-batch into ``path`` so that a retried batch replaces itself.
+
+    With a partition column, rows are rebalanced on it first, so a batch writes a
+    few files per partition instead of one per task.
+    """
     out = df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
     parts = [partition, BATCH] if partition else [BATCH]
+    if partition:
+        out = out.hint("rebalance", partition)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))
 
@@ -99,19 +106,43 @@ def latest(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
     return newest.select(*key, "_row.*")
 
 
-def _ledger_stream(spark: SparkSession, folder: str, schema, files_per_batch: int) -> DataFrame:
+def arriving_rows(spark: SparkSession, path: str, schema,
+                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Rows of the Parquet files at ``path``: a folder that files arrive in, or a glob of files."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+            .parquet(path))
+
+
+def arriving_table(spark: SparkSession, folder: str, name: str, schema,
+                   files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Rows of table ``name`` of a ledger folder, stored as one file or as a folder of files.
+
+    The braces make the path a glob, which the file source accepts in both cases.
+    """
+    return arriving_rows(spark, _sub(folder, "{" + name + ".parquet}"), schema, files_per_batch)
+
+
+def arriving_lines(spark: SparkSession, folder: str,
+                   files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """(file, line) rows of the text files in a folder."""
+    return (spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
+            .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")))
+
+
+def arriving_block_files(spark: SparkSession, folder: str,
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """(path, content) rows of the ``blk*.dat`` files in a folder."""
+    return (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+            .option("pathGlobFilter", "blk*.dat")
+            .option("maxFilesPerTrigger", files_per_batch).load(folder)
+            .select("path", "content"))
 
 
 # --------------------------------------------------------------------------- monthly activity
 
-def run_monthly_activity(spark: SparkSession, blocks_dir: str, tx_dir: str, checkpoint: str,
-                         out: str, files_per_batch: int = FILES_PER_BATCH,
+def run_monthly_activity(blocks: DataFrame, tx: DataFrame, checkpoint: str, out: str,
                          every: str | None = None) -> StreamingQuery | None:
     """Keep (month, blocks, transactions, satoshis) up to date from arriving ledger rows."""
-    blocks = _ledger_stream(spark, blocks_dir, BLOCKS, files_per_batch)
-    tx = _ledger_stream(spark, tx_dir, TRANSACTIONS, files_per_batch)
     tagged = (blocks.select(month_start(F.col("block_time")).alias("month"),
                             F.lit(1).alias("_b"), F.lit(0).alias("_t"),
                             F.lit(None).cast("bigint").alias("_v"))
@@ -141,11 +172,9 @@ def monthly_activity_result(spark: SparkSession, out: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- addresses
 
-def run_new_addresses(spark: SparkSession, tx_dir: str, checkpoint: str, out: str,
-                      files_per_batch: int = FILES_PER_BATCH,
+def run_new_addresses(tx: DataFrame, checkpoint: str, out: str,
                       every: str | None = None) -> StreamingQuery | None:
     """Keep each output address's first-seen time; a late row can move it earlier."""
-    tx = _ledger_stream(spark, tx_dir, TRANSACTIONS, files_per_batch)
     first = output_address_events(tx).groupBy("address").agg(
         F.min("block_time").alias("first_seen"))
     return _run_update(first, _sub(out, "first_seen"), checkpoint, every)
@@ -158,11 +187,9 @@ def new_addresses_result(spark: SparkSession, out: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("new_addresses")))
 
 
-def run_address_use_counts(spark: SparkSession, tx_dir: str, checkpoint: str, out: str,
-                           files_per_batch: int = FILES_PER_BATCH,
+def run_address_use_counts(tx: DataFrame, checkpoint: str, out: str,
                            every: str | None = None) -> StreamingQuery | None:
     """Keep each address's use count up to date."""
-    tx = _ledger_stream(spark, tx_dir, TRANSACTIONS, files_per_batch)
     counts = address_events(tx).groupBy("address").agg(F.count(F.lit(1)).alias("use_count"))
     return _run_update(counts, _sub(out, "use_counts"), checkpoint, every)
 
@@ -172,8 +199,7 @@ def address_use_counts_result(spark: SparkSession, out: str) -> DataFrame:
     return latest(spark, _sub(out, "use_counts"), ["address"])
 
 
-def run_address_use_statistics(spark: SparkSession, tx_dir: str, checkpoint: str, out: str,
-                               files_per_batch: int = FILES_PER_BATCH,
+def run_address_use_statistics(tx: DataFrame, checkpoint: str, out: str,
                                every: str | None = None) -> StreamingQuery | None:
     """Keep the six address-use statistics up to date, incrementally and exactly.
 
@@ -183,9 +209,8 @@ def run_address_use_statistics(spark: SparkSession, tx_dir: str, checkpoint: str
     ``totals/``, so the statistics are ratios of column totals of a table with
     one row per batch.
     """
-    ship_package(spark)
-    use_disk_state_store(spark)
-    tx = _ledger_stream(spark, tx_dir, TRANSACTIONS, files_per_batch)
+    ship_package(tx.sparkSession)
+    use_disk_state_store(tx.sparkSession)
     events = address_events(tx).select(
         "address", F.unix_seconds("block_time").alias("t"),
         (F.col("direction") == SPEND).alias("spend"))
@@ -216,21 +241,14 @@ def address_use_statistics_result(spark: SparkSession, out: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- text and files
 
-def run_import_transactions_text(spark: SparkSession, lines_dir: str, checkpoint: str, out: str,
-                                 files_per_batch: int = FILES_PER_BATCH,
+def run_import_transactions_text(lines: DataFrame, checkpoint: str, out: str,
                                  every: str | None = None) -> StreamingQuery | None:
-    """Parse arriving transaction text files; append typed rows by month, quarantine the rest."""
-    lines = (spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(lines_dir)
-             .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")))
-
+    """Parse arriving (file, line) rows; append typed rows by month, quarantine the rest."""
     def handler(df: DataFrame, batch_id: int) -> None:
-        parsed = text.parse_transaction_lines(df).persist()
-        try:
-            _write_batch(text.rejected_rows(parsed), _sub(out, "rejected"), batch_id)
-            _write_batch(text.valid_rows(parsed, TX_COLUMNS), _sub(out, "transactions"),
-                         batch_id, "month")
-        finally:
-            parsed.unpersist()
+        parsed = text.parse_transaction_lines(df)
+        _write_batch(text.rejected_rows(parsed), _sub(out, "rejected"), batch_id)
+        _write_batch(text.valid_rows(parsed, TX_COLUMNS), _sub(out, "transactions"), batch_id,
+                     "month")
 
     return _run(lines, handler, checkpoint, every)
 
@@ -240,28 +258,23 @@ def imported_transactions_result(spark: SparkSession, out: str) -> DataFrame:
     return read_by_month(spark, _sub(out, "transactions"), TRANSACTIONS)
 
 
-def run_ingest_block_files(spark: SparkSession, files_dir: str, checkpoint: str, out: str,
-                           files_per_batch: int = FILES_PER_BATCH,
+def run_ingest_block_files(files: DataFrame, checkpoint: str, out: str,
                            every: str | None = None) -> StreamingQuery | None:
-    """Decode block files as they arrive; append blocks and transactions by month."""
-    files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-             .option("pathGlobFilter", "blk*.dat")
-             .option("maxFilesPerTrigger", files_per_batch).load(files_dir)
-             .select("path", "content"))
+    """Decode (path, content) rows of block files; append blocks and transactions by month.
 
+    Each batch is decoded once into ``decoded/``; its tables are read from there.
+    """
     def handler(df: DataFrame, batch_id: int) -> None:
-        decoded = blockfiles.decode_block_files(df, spread=False).persist()
-        try:
-            _write_batch(decoded, _sub(out, "decoded"), batch_id)
-            blocks = blockfiles.decoded_blocks(decoded)
-            _write_batch(blocks.withColumn("month", month_start(blocks["block_time"])),
-                         _sub(out, "blocks"), batch_id, "month")
-            tx = blockfiles.decoded_transactions(decoded)
-            _write_batch(tx.withColumn("month", month_start(tx["block_time"])),
-                         _sub(out, "transactions"), batch_id, "month")
-            _write_batch(blockfiles.rejected_records(decoded), _sub(out, "rejected"), batch_id)
-        finally:
-            decoded.unpersist()
+        _write_batch(blockfiles.decode_block_files(df), _sub(out, "decoded"), batch_id)
+        decoded = df.sparkSession.read.parquet(_sub(out, "decoded")).filter(
+            F.col(BATCH) == batch_id).drop(BATCH)
+        blocks = blockfiles.decoded_blocks(decoded)
+        _write_batch(blocks.withColumn("month", month_start(blocks["block_time"])),
+                     _sub(out, "blocks"), batch_id, "month")
+        tx = blockfiles.decoded_transactions(decoded)
+        _write_batch(tx.withColumn("month", month_start(tx["block_time"])),
+                     _sub(out, "transactions"), batch_id, "month")
+        _write_batch(blockfiles.rejected_records(decoded), _sub(out, "rejected"), batch_id)
 
     return _run(files, handler, checkpoint, every)
 

@@ -14,6 +14,10 @@ def _tx(rows):
              [1] * len(outputs)) for i, (sec, inputs, outputs) in enumerate(rows)]
 
 
+def _arriving(spark, folder):
+    return streams.arriving_rows(spark, folder, TRANSACTIONS, files_per_batch=1)
+
+
 def test_late_receipts_update_statistics(spark, tmp_path):
     # Made-up arrivals: X spends before any receipt is seen, then an earlier receipt
     # arrives; Y's first receipt moves earlier, so its earlier spend starts to count.
@@ -26,7 +30,7 @@ def test_late_receipts_update_statistics(spark, tmp_path):
     for rows in files:
         spark.createDataFrame(rows, TRANSACTIONS).coalesce(1).write.mode("append").parquet(landing)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    streams.run_address_use_statistics(spark, landing, ckpt, out, files_per_batch=1)
+    streams.run_address_use_statistics(_arriving(spark, landing), ckpt, out)
     streamed = streams.address_use_statistics_result(spark, out)
     everything = spark.createDataFrame([r for rows in files for r in rows], TRANSACTIONS)
     batch = addresses.address_use_statistics(events.address_events(everything))
@@ -38,7 +42,7 @@ def test_continuous_mode_keeps_up_with_arriving_files(spark, tmp_path):
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     first = _tx([(10, [], ["A"]), (20, ["A"], ["B"])])
     spark.createDataFrame(first, TRANSACTIONS).coalesce(1).write.parquet(landing)
-    query = streams.run_address_use_counts(spark, landing, ckpt, out, files_per_batch=1,
+    query = streams.run_address_use_counts(_arriving(spark, landing), ckpt, out,
                                            every="1 second")
     try:
         query.processAllAvailable()
