@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.functions.columns import month_start
-from chainlens.operators import (activity, addresses, approx, chain, clusters, events, integrity,
-                                 trends)
+from chainlens.operators import (activity, addresses, approx, chain, clusters, coins, events,
+                                 integrity, trends)
 from chainlens.plans import jobs
 from chainlens.schemas import BLOCKS, LINES, TRANSACTIONS
 from chainlens.session import ensure_utc, scratch_path
 from chainlens.sources import blockfiles, series, text
-from chainlens.sources.ledger import read_block_files, read_blocks, read_lines, read_transactions
+from chainlens.sources.ledger import (read_block_files, read_blocks, read_lines, read_table,
+                                      read_transactions)
 from chainlens.streaming import ledger_streams as streams
 
 
@@ -354,6 +355,48 @@ def wallet_cluster_activity(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.wallet_cluster_activity(_tx(spark, folder))
 
 
+# ----------------------------------------------------------------- coins
+
+def _coin_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    ensure_utc(spark)
+    return read_table(spark, folder, "coin_outputs"), read_table(spark, folder, "coin_inputs")
+
+
+def unspent_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Outputs that no input spends: the coins that exist now."""
+    return coins.unspent_outputs(*_coin_tables(spark, folder))
+
+
+def address_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Coins received and held by every known address."""
+    return coins.address_balances(*_coin_tables(spark, folder))
+
+
+def transaction_fees(spark: SparkSession, folder: str) -> DataFrame:
+    """Amounts taken in and paid out by each transaction, and the fee between them."""
+    return coins.transaction_fees(*_coin_tables(spark, folder))
+
+
+def invalid_spends(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions that spend unknown outputs, spend one twice, or pay out too much."""
+    return coins.invalid_spends(*_coin_tables(spark, folder))
+
+
+def monthly_coin_holding_time(spark: SparkSession, folder: str) -> DataFrame:
+    """How long the coins spent in each month had been held, weighted by amount."""
+    return coins.monthly_coin_holding_time(*_coin_tables(spark, folder))
+
+
+def address_balance_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Coins received, spent and held per month and kind of address."""
+    return coins.address_balance_flows(*_coin_tables(spark, folder))
+
+
+def wallet_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    """Coins held by each likely wallet, and its share of all."""
+    return coins.wallet_holdings(*_coin_tables(spark, folder))
+
+
 # ----------------------------------------------------------------- reports and text
 # Jobs that write files put them in a new folder under the session's shared
 # checkpoint folder and return the typed result they wrote.

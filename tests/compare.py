@@ -39,7 +39,11 @@ def spark_rows(df) -> list:
     return normalise([tuple(r) for r in df.collect()])
 
 
-def duckdb_rows(sql: str, folder: str, tables=("chain_tx", "chain_blocks", "tx_lines", "block_lines", "series_lines")) -> list:
+TABLES = ("chain_tx", "chain_blocks", "tx_lines", "block_lines", "series_lines", "coin_outputs",
+          "coin_inputs")
+
+
+def duckdb_rows(sql: str, folder: str, tables=TABLES) -> list:
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
