@@ -87,3 +87,26 @@ def test_heavy_hitters_and_quantiles(spark, data_root, folder):
         target = math.ceil(r.p * len(holds))
         positions = [i + 1 for i, v in enumerate(holds) if v == r.hold_s]
         assert any(abs(pos - target) <= 0.01 * len(holds) + 1 for pos in positions)
+
+
+def test_joins_of_a_hub_address_are_split(spark):
+    # Made-up links: one address is spent together with every other one.
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+                "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        links = spark.range(1, 60000, numPartitions=8).selectExpr("id AS a", "0L AS b")
+        star = clusters._large_star(links)
+        assert star.count() == 59999
+        joined = clusters._both_ways(links).join(
+            clusters.cut_lineage(links.selectExpr("b AS u", "0L AS m").distinct()), "u")
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

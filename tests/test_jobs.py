@@ -56,3 +56,30 @@ def test_monthly_activity_series_styles(spark, sf0001, tmp_path):
     assert _lines(tmp_path / "tuples")[0] == f"({body})"
     assert _lines(tmp_path / "plain")[0] == body
     assert len(_lines(tmp_path / "plain")) == monthly.count()
+
+
+def test_ingest_writes_rejected_records_and_the_monthly_series(spark, sf0001, tmp_path):
+    monthly = jobs.run_ingest(queries.read_block_files(spark, sf0001), str(tmp_path)).collect()
+    want = queries.rejected_records(spark, sf0001).count()
+    assert want == spark.read.parquet(str(tmp_path / "rejected")).count()
+    assert len(_lines(tmp_path / "activity-by-month")) == len(monthly)
+
+
+def test_addresses_of_decoded_inputs_and_outputs_follow_their_transactions(spark, sf0001):
+    txs = queries.decode_transactions(spark, sf0001).collect()
+    inputs = queries.input_addresses(spark, sf0001).collect()
+    outputs = queries.output_addresses(spark, sf0001).collect()
+    assert sorted((r.tx_hash, r.block_hash, r.input_index, str(r.address)) for r in inputs) == sorted(
+        (t.tx_hash, t.block_hash, i, str(a)) for t in txs for i, a in enumerate(t.inputs))
+    assert sorted((r.tx_hash, r.block_hash, r.output_index, str(r.address), r.value_sat)
+                  for r in outputs) == sorted(
+        (t.tx_hash, t.block_hash, i, str(a), v) for t in txs
+        for i, (a, v) in enumerate(zip(t.outputs, t.output_values)))
+
+
+def test_export_check_counts_every_line(spark, sf0001, tmp_path):
+    checked = queries.text_export_check(spark, sf0001).collect()
+    assert sum(r.lines for r in checked) == sum(
+        queries.read_lines(spark, sf0001, name).count() for name in ("block_lines", "tx_lines"))
+    assert sum(r.invalid_lines for r in checked) == queries.rejected_text_lines(spark, sf0001).count()
+    assert all(r.valid_lines + r.invalid_lines == r.lines for r in checked)

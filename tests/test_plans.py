@@ -26,3 +26,7 @@ def test_monthly_activity_is_one_shuffle_per_month_key(spark, sf001):
     plan = _plan(queries.monthly_activity(spark, sf001))
     assert plan.count("Exchange hashpartitioning(month") >= 1
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+
+
+def test_file_contents_are_decoded_where_they_are_read(spark, sf001):
+    assert "Exchange" not in _plan(queries.decode_transactions(spark, sf001))

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from chainlens.operators import addresses, events
-from chainlens.schemas import TRANSACTIONS
+from chainlens.schemas import LINES, TRANSACTIONS
 from chainlens.streaming import ledger_streams as streams
 from compare import spark_rows
 
@@ -55,3 +55,19 @@ def test_continuous_mode_keeps_up_with_arriving_files(spark, tmp_path):
     counts = {r.address: r.use_count for r in streams.address_use_counts_result(spark, out)
               .collect()}
     assert counts == {"A": 3, "B": 2, "C": 1}
+
+
+def test_text_import_resumes_and_names_the_file_of_bad_lines(spark, tmp_path):
+    # Made-up export lines, one of them broken, in files that arrive between two runs.
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    good = "t{},b,Sat Mar 04 07:12:09 UTC 2017,5,100,false,A,B,5"
+    for batch, line in enumerate([good.format(1), "broken\r", good.format(2)]):
+        (spark.createDataFrame([(f"export-{batch}", line)], LINES).coalesce(1)
+         .write.mode("append").parquet(landing))
+        lines = streams.arriving_rows(spark, landing, LINES, files_per_batch=1)
+        streams.run_import_transactions_text(lines, ckpt, out)
+    assert sorted(r.tx_hash for r in streams.imported_transactions_result(spark, out).collect()) == [
+        "t1", "t2"]
+    rejected = spark.read.parquet(f"{out}/rejected").collect()
+    assert [(r.file, r.line, r.reason) for r in rejected] == [
+        ("export-1", "broken\r", "expected 9 fields")]

@@ -37,3 +37,12 @@ def test_month_tables_read_back_even_when_empty(spark, tmp_path):
     tables.write_by_month(_blocks(spark, [("a", 1, 5, 1)]), path)
     assert [r.month.isoformat() for r in tables.read_by_month(spark, path, BLOCKS).collect()] == [
         "2015-01-01"]
+
+
+def test_upsert_of_one_key_in_two_months_keeps_the_earliest(spark, tmp_path):
+    path = str(tmp_path / "blocks")
+    tables.upsert(_blocks(spark, [("a", 1, 5, 1), ("z", 3, 5, 1), ("y", 4, 5, 1)]), path, ["block_hash"])
+    tables.upsert(_blocks(spark, [("a", 3, 7, 5), ("a", 2, 7, 6)]), path, ["block_hash"])
+    got = {r.block_hash: (r.tx_count, r.month.month)
+           for r in tables.read_by_month(spark, path, BLOCKS).collect()}
+    assert got == {"a": (6, 2), "z": (1, 3), "y": (1, 4)}

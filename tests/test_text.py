@@ -171,3 +171,16 @@ def test_daylight_time_and_very_long_lines(spark):
     exported = {line.split(",")[0]: line for line in (r.line for r in back.collect())}
     assert exported["h1"].split(",", 3)[2] == "Sat Jul 04 07:12:09 UTC 2015"
     assert exported["h1"].split(",")[7] == outputs
+
+
+def test_invalid_lines_fail_or_go_to_the_quarantine(spark, tmp_path):
+    # Made-up export folder with one broken line.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "transactions-2017-2-r-00000").write_text(
+        "t1,b,Sat Mar 04 07:12:09 UTC 2017,5,100,false,A,B,5\nbroken line\n")
+    folder, quarantine = str(tmp_path / "in"), str(tmp_path / "bad")
+    with pytest.raises(Exception, match="invalid line in .*transactions-2017-2-r-00000"):
+        text.read_transactions_text(spark, folder).collect()
+    rows = text.read_transactions_text(spark, folder, quarantine).collect()
+    assert [r.tx_hash for r in rows] == ["t1"]
+    assert [r.line for r in spark.read.parquet(quarantine).collect()] == ["broken line"]
