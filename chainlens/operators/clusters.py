@@ -73,12 +73,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every component is a star centred on its smallest node.
 
-    That holds when no edge (a, b) has a centre b with a smaller neighbour and
-    no node a has two edges down. Both conditions are checked in one job: offending nodes are unioned and
-    the result must be empty.
+    That holds when no centre b of an edge (a, b) has a smaller neighbour and no
+    node a has two edges down. Both are checked in one job: offending nodes are
+    unioned and the result must be empty. Centres are reduced to one row each
+    before the join, so a hub is one row there.
     """
-    chained = (edges.join(edges.select(F.col("a").alias("b")).distinct(), "b", "left_semi")
-               .select(F.col("b").alias("node")))
+    centres = edges.select(F.col("b").alias("node")).distinct()
+    chained = centres.join(edges.select(F.col("a").alias("node")), "node", "left_semi")
     split = (edges.groupBy("a").agg(F.count(F.lit(1)).alias("_down"))
              .filter(F.col("_down") > 1).select(F.col("a").alias("node")))
     return chained.unionByName(split).isEmpty()
