@@ -18,8 +18,9 @@ How links are found without comparing everything:
 4. A bucket reports a tree over each linked group, not its pairs. A bucket of n
    fingerprints gives fewer than n links however close they are.
 
-A bucket holds distinct fingerprints that agree on about 22 bits: eight bytes
-each, and only as many as the other bits can make different.
+A bucket holds distinct fingerprints that agree on about 22 bits. One with more
+than ``MOST_MEMBERS`` is cut into parts, and each two parts are compared in a
+bucket of their own, so none outgrows a task and no link is missed.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ from chainlens.operators.clusters import connected_components
 from chainlens.session import scratch_path, ship_package
 
 BITS = 64
+# Fingerprints that are compared in one bucket: under a megabyte, and a few seconds at worst.
+MOST_MEMBERS = 50_000
 
 
 def simhash(text: str | None, words: int = 4, seed: int = 42) -> int:
@@ -146,6 +149,30 @@ def block_masks(radius: int) -> list[int]:
     return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
 
 
+def buckets(nodes: DataFrame, radius: int, most_members: int = MOST_MEMBERS) -> DataFrame:
+    """``members``, lists of (fingerprint, node), such that any two linked fingerprints share one.
+
+    ``nodes`` has distinct fingerprints. A list holds about ``most_members`` at most.
+    """
+    spark = nodes.sparkSession
+    keys = F.array(*[F.struct(F.lit(i).cast("tinyint").alias("pair"),
+                              F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bits"))
+                     for i, mask in enumerate(block_masks(radius))])
+    keyed = nodes.select(F.explode(keys).alias("key"), "fingerprint", "node").select("key.*", "fingerprint", "node")
+    path = scratch_path(spark, "large-buckets")
+    (keyed.groupBy("pair", "bits").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > most_members)
+     .select("pair", "bits", F.ceil(F.col("size") * 2 / most_members).alias("parts")).write.parquet(path))
+    part = F.pmod(F.xxhash64("fingerprint"), F.col("parts"))
+    others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1), lambda other: other != part)
+    shared = F.transform(others, lambda other: F.struct(
+        F.least(part, other).alias("low"), F.greatest(part, other).alias("high")))
+    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("low"), F.lit(0).cast("bigint").alias("high")))
+    return (keyed.join(spark.read.parquet(path), ["pair", "bits"], "left")
+            .withColumn("parts", F.explode(F.coalesce(shared, whole)))
+            .groupBy("pair", "bits", "parts").agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))
+            .filter(F.size("members") > 1).select("members"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     words: int = 4, radius: int = 4) -> DataFrame:
     """(id, fingerprint, component_id) for every row of ``docs``.
@@ -171,15 +198,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs.select(F.col(id_col).cast("bigint").alias("id"),
                 fingerprint(F.col(text_col)).alias("fingerprint")).write.parquet(path)
     marked = spark.read.parquet(path)
-    nodes = marked.groupBy("fingerprint").agg(F.min("id").alias("node"))
-    keys = F.array(*[F.struct(F.lit(i).cast("tinyint").alias("pair"),
-                              F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bits"))
-                     for i, mask in enumerate(block_masks(radius))])
-    buckets = (nodes.filter(F.col("node").isNotNull())
-               .select(F.explode(keys).alias("key"), "fingerprint", "node")
-               .groupBy("key").agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))
-               .filter(F.size("members") > 1).select("members"))
-    links = buckets.mapInArrow(_links(radius), "a bigint, b bigint").distinct()
+    distinct = scratch_path(spark, "simhash-distinct")
+    marked.groupBy("fingerprint").agg(F.min("id").alias("node")).write.parquet(distinct)
+    nodes = spark.read.parquet(distinct)
+    links = (buckets(nodes.filter(F.col("node").isNotNull()), radius)
+             .mapInArrow(_links(radius), "a bigint, b bigint").distinct())
     linked = nodes.select(F.col("node").alias("address")).distinct()
     classes = connected_components(linked, links)
     named = scratch_path(spark, "simhash-classes")

@@ -30,6 +30,21 @@ def test_any_two_close_fingerprints_share_a_bucket():
         assert any(not flips & m for m in masks)
 
 
+def test_large_buckets_are_cut_without_losing_a_link(spark):
+    rng = random.Random(3)
+    centre = rng.getrandbits(64)
+    values = {centre ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 5))) for _ in range(400)}
+    signed = [v - (1 << 64) if v >> 63 else v for v in values]
+    nodes = spark.createDataFrame(list(enumerate(signed)), "node bigint, fingerprint bigint")
+    members = [[m.node for m in r.members] for r in near_duplicates.buckets(nodes, 4, most_members=100).collect()]
+    assert max(map(len, members)) < 150
+    together = {(a, b) for bucket in members for a in bucket for b in bucket}
+    plain = list(values)
+    close = {(a, b) for a in range(len(plain)) for b in range(len(plain))
+             if a != b and (plain[a] ^ plain[b]).bit_count() <= 4}
+    assert close and close <= together
+
+
 def test_near_duplicate_classes(docs):
     rng = random.Random(4)
     words = [f"w{i}" for i in range(500)]
