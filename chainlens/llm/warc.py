@@ -26,7 +26,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.session import ship_package
+from chainlens.session import scratch_path, ship_package
 
 END = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -53,15 +53,20 @@ def with_first_copies(pages: DataFrame, id_col: str, payload: Column, revisit_fr
 
     ``refers_to`` is the smallest id among pages with the same payload, or null
     for that page itself and for payloads under ``revisit_from`` bytes. Only
-    payloads that occur more than once take part in the join.
+    payloads that occur more than once take part in the join. They are read
+    from a table: a small one is sent to the pages, and with a large one Spark
+    can split a payload that very many pages share.
     """
+    spark = pages.sparkSession
     marked = pages.withColumns({"payload_digest": base32_sha1(payload.cast("binary")),
                                 "payload_bytes": F.octet_length(payload).cast("bigint")})
     copied = (marked.filter(F.col("payload_bytes") >= revisit_from)
               .groupBy(F.col("payload_digest").alias("_digest"))
               .agg(F.min(id_col).alias("_first"), F.count(F.lit(1)).alias("_copies"))
               .filter(F.col("_copies") > 1).select("_digest", "_first"))
-    return (marked.join(copied, F.col("payload_digest") == F.col("_digest"), "left")
+    path = scratch_path(spark, "copied-payloads")
+    copied.write.parquet(path)
+    return (marked.join(spark.read.parquet(path), F.col("payload_digest") == F.col("_digest"), "left")
             .withColumn("refers_to", F.when(F.col(id_col).isNull() | (F.col("_first") < F.col(id_col)), F.col("_first")))
             .drop("_digest", "_first"))
 
