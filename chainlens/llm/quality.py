@@ -8,14 +8,15 @@ probability, which a temperature fitted on rows kept apart makes honest.
 
 Tokens are runs of letters and digits, or runs of punctuation, and share
 ``BUCKETS`` rows of the vector table by hash, so the model has one size for
-any corpus: about 4 MB. It is fitted in one task on a bounded sample of
-labelled documents; scoring is one pass over the texts without a shuffle.
+any corpus: about 4 MB. The sums are made over the whole corpus, in one pass that
+shuffles at most a row per bucket and task. The network is fitted in one task on
+a bounded sample of labelled documents; scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +34,8 @@ DIMENSIONS = 32
 HIDDEN = 24
 # How many labelled documents the classifier is fitted on at most.
 SAMPLE_ROWS = 12_000
+# Tokens whose contexts are added up together: temporary arrays of about 50 MB.
+TOKENS_AT_ONCE = 1 << 20
 
 # What each byte belongs to: 0 white space and control characters, 1 letters,
 # digits and all of UTF-8 beyond ASCII, 2 punctuation.
@@ -67,26 +70,73 @@ def index_vectors() -> np.ndarray:
     return vectors
 
 
-def word_vectors(buckets: np.ndarray, bounds: np.ndarray, reach: int = 2) -> np.ndarray:
-    """One unit vector per bucket: what stands within ``reach`` tokens of it, and itself.
+def joined(runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Several results of ``tokens`` as one."""
+    bases = np.cumsum([0, *(len(buckets) for buckets, _ in runs)])
+    return (np.concatenate([np.empty(0, np.int64), *(buckets for buckets, _ in runs)]),
+            np.concatenate([np.zeros(1, np.int64), *(bounds[1:] + base for (_, bounds), base in zip(runs, bases))]))
 
-    A bucket that never occurs keeps its own index vector.
-    """
+
+def _contexts(buckets: np.ndarray, bounds: np.ndarray, reach: int) -> np.ndarray:
     own = index_vectors()
     document = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    context = np.zeros_like(own)
+    context = np.zeros((BUCKETS, DIMENSIONS), np.int64)
+    same = [document[step:] == document[:-step] for step in range(1, reach + 1)]
     for d in range(DIMENSIONS):
         here, around = own[:, d][buckets], np.zeros(len(buckets), np.float32)
         for step in range(1, reach + 1):
-            same = document[step:] == document[:-step]
-            around[step:] += here[:-step] * same
-            around[:-step] += here[step:] * same
+            around[step:] += here[:-step] * same[step - 1]
+            around[:-step] += here[step:] * same[step - 1]
         context[:, d] = np.bincount(buckets, around, BUCKETS)
-    context /= np.maximum(np.linalg.norm(context, axis=1, keepdims=True), 1e-6)
+    return context
+
+
+def contexts(columns: Iterable[pa.Array], reach: int = 2) -> np.ndarray:
+    """For each bucket, the sum of the index vectors of all tokens within ``reach`` of its tokens.
+
+    These are whole numbers, so sums over parts of a corpus add up to the same
+    result however it is cut.
+    """
+    total, held, size = np.zeros((BUCKETS, DIMENSIONS), np.int64), [], 0
+    for texts in columns:
+        for run in passes(texts):
+            held.append(tokens(*run))
+            size += len(held[-1][0])
+            if size > TOKENS_AT_ONCE:
+                total += _contexts(*joined(held), reach)
+                held, size = [], 0
+    return total + _contexts(*joined(held), reach) if size else total
+
+
+def word_vectors(context: np.ndarray) -> np.ndarray:
+    """One vector per bucket: half the direction of its context, half that of its own index vector."""
+    own = index_vectors()
+    context = context / np.maximum(np.linalg.norm(context, axis=1, keepdims=True), 1e-6)
     own /= np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-6)
     return ((context + own) / 2).astype(np.float32)
 
 
+def corpus_word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
+    """Word vectors from all whole texts of ``docs``.
+
+    Each task adds up its own texts and sends at most a row per bucket, so what
+    is shuffled and read back does not depend on the length of the texts.
+    """
+    ship_package(docs.sparkSession)
+    names = [f"d{d}" for d in range(DIMENSIONS)]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = contexts(batch.column(0) for batch in batches)
+        used = np.flatnonzero(total.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (used, *total[used].T)], ["bucket", *names])
+
+    parts = docs.select(text_col).mapInArrow(add_up, ", ".join(f"{name} bigint" for name in ["bucket", *names]))
+    sums = read_bounded(parts.groupBy("bucket").agg(*[F.sum(name).alias(name) for name in names]), BUCKETS)
+    context = np.zeros((BUCKETS, DIMENSIONS), np.int64)
+    context[sums["bucket"].to_numpy()] = np.stack([sums[name].to_numpy() for name in names], axis=1)
+    return word_vectors(context)
+
+
 def pooled(buckets: np.ndarray, bounds: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """The mean vector of each document and that mean's length; zeros for a document without tokens."""
     counts = np.diff(bounds)
@@ -139,21 +189,14 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
-def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 60, seed: int = 11) -> QualityModel:
-    """Fit a model; every fifth row sets the temperature instead of the weights.
+def fit(texts: pa.Array, labels: np.ndarray, vectors: np.ndarray, epochs: int = 60, seed: int = 11) -> QualityModel:
+    """Fit a model on ``vectors``, one per bucket; every fifth row sets the temperature instead of the weights.
 
     Without rows of both labels, all scores equal the share of label 1, or 0.5.
     """
-    buckets, bounds, base = [], [np.zeros(1, np.int64)], 0
-    for run in passes(texts):
-        found, cuts = tokens(*run)
-        buckets.append(found.astype(np.int32))
-        bounds.append(cuts[1:] + base)
-        base += len(found)
-    all_buckets = np.concatenate(buckets) if buckets else np.empty(0, np.int32)
-    all_bounds = np.concatenate(bounds)
-    vectors = word_vectors(all_buckets, all_bounds)
-    x, y = pooled(all_buckets, all_bounds, vectors), labels.astype(np.float32)
+    found = [pooled(*tokens(*run), vectors) for run in passes(texts)]
+    x = np.concatenate([np.empty((0, DIMENSIONS + 1), np.float32), *found])
+    y = labels.astype(np.float32)
     rng = np.random.default_rng(seed)
     share = float(np.clip(y.mean(), 0.001, 0.999)) if len(y) else 0.5
     model = QualityModel(
@@ -203,10 +246,12 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
                       label_col: str = "quality", sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Fit the classifier on at most ``sample_rows`` labelled documents, chosen by a hash of their id.
 
+    The word vectors come from the texts of all ``docs``, labelled or not.
     Rows without a label or an id are left out. An id with several labels
     counts once for each.
     """
-    ship_package(docs.sparkSession)
+    vectors = corpus_word_vectors(docs, text_col)
+    shared = docs.sparkSession.sparkContext.broadcast(vectors)
     chosen = (labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
               .select(id_col, F.col(label_col).cast("int").alias("_label"))
               .orderBy(F.xxhash64(id_col), "_label").limit(sample_rows))
@@ -220,12 +265,14 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
         rows = rows.sort_by([("_order", "ascending"), ("_label", "ascending")])
         texts = rows["_text"].cast(pa.large_string()).combine_chunks()
         texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
-        model = fit(texts, rows["_label"].to_numpy())
+        model = fit(texts, rows["_label"].to_numpy(), shared.value)
         yield pa.RecordBatch.from_arrays([pa.array([model.to_bytes()], pa.binary())], ["model"])
 
     fitted = sample.repartition(1).mapInArrow(train, "model binary")
     models = read_bounded(fitted, 1)["model"]
-    return QualityModel.from_bytes(models[0].as_py()) if len(models) else fit(pa.array([], pa.string()), np.empty(0))
+    if not len(models):
+        return fit(pa.array([], pa.string()), np.empty(0), vectors)
+    return QualityModel.from_bytes(models[0].as_py())
 
 
 def with_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",

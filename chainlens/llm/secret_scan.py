@@ -42,7 +42,8 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 _ANY_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(e[yw][A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-Z]|AAAA|b3Blb)[A-Za-z0-9+/]{28,}={0,2}")
-_PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*KEY)-----\s+([A-Za-z0-9+/=\s]+?)\s*-----END \1-----")
+# The run between the lines is taken whole and never tried again in parts, so a long one costs one pass.
+_PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*KEY)-----([A-Za-z0-9+/=\s]++)-----END \1-----")
 _OPENSSH = b"openssh-key-v1\0"
 
 
