@@ -15,6 +15,10 @@ decoded and its structure followed before it is reported:
   between the BEGIN and END lines of a PEM block;
 * ``ssh``: a key in SSH's wire format, whose length-prefixed fields must fill
   it exactly.
+
+PEM blocks are also found where their line breaks are escaped, as in JSON and
+source code, and where the text around them is base64 itself, as in cluster
+secrets.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_right
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,9 +47,20 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 _ANY_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(e[yw][A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-Z]|AAAA|b3Blb)[A-Za-z0-9+/]{28,}={0,2}")
+_BASE64 = re.compile(
+    r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?:M[A-Z]|AAAA|b3Blb)[A-Za-z0-9+/]{28,}={0,2}")
+# An escape in a string literal, with the quotes that may follow where one literal ends and the next begins.
+_ESCAPE = r"""\\++(?:u(00[0-9A-Fa-f]{2})|([nrt/\s]))(?:["']\s*+(?:[+.,&]\s*+)?["'])?+"""
+_ESCAPED = re.compile(_ESCAPE)
 # The run between the lines is taken whole and never tried again in parts, so a long one costs one pass.
-_PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*KEY)-----([A-Za-z0-9+/=\s]++)-----END \1-----")
+_PEM = re.compile(rf"-----BEGIN ([A-Z0-9 ]*KEY)-----((?:[A-Za-z0-9+/=\s]++|{_ESCAPE})++)-----END \1-----")
+# "-----BEGIN" in base64 at each place in a group of three bytes, as far as it is the same whatever precedes it,
+# and the start of its first group if zero bytes do. Lines may be broken anywhere.
+_BREAK = r"(?:\s|\\++[nrt])"
+_BEGIN_LEADS = {"LS0tLS1CRUdJTi": "", "0tLS0tQkVHSU4": "AC", "tLS0tLUJFR0lO": "AAA"}
+_ENCODED_BEGIN = re.compile("|".join(f"({f'{_BREAK}*+'.join(begin)})" for begin in _BEGIN_LEADS))
+_ENCODED_RUN = re.compile(rf"(?:[A-Za-z0-9+/]++|{_BREAK}++)++")
+_ENCODED_PART = re.compile(rf"{_BREAK}++|([A-Za-z0-9+/]++)")
 _OPENSSH = b"openssh-key-v1\0"
 
 
@@ -112,6 +129,41 @@ def is_ssh_key(data: bytes) -> bool:
     return at == len(data) and len(fields) > 1 and fields[0].startswith((b"ssh-", b"ecdsa-", b"sk-"))
 
 
+def _key_blocks(text: str) -> list[tuple[int, int, bytes]]:
+    """(start, end, decoded content) of the PEM blocks of keys, with escaped characters put back."""
+    def plain(escape: re.Match) -> str:
+        return chr(int(escape[1], 16)) if escape[1] else "/" if escape[2] == "/" else ""
+
+    return [(m.start(), m.end(), _decoded(_ESCAPED.sub(plain, m[2]))) for m in _PEM.finditer(text)]
+
+
+def _encoded_key_blocks(text: str) -> list[tuple[int, int, bytes]]:
+    """Like ``_key_blocks``, for blocks in text that is base64 itself. White space after a block belongs to it."""
+    leads, found, at = list(_BEGIN_LEADS.values()), [], 0
+    while begin := _ENCODED_BEGIN.search(text, at):
+        run = _ENCODED_RUN.match(text, begin.start())
+        at = run.end()
+        parts = [m for m in _ENCODED_PART.finditer(text, run.start(), at) if m[1]]
+        lead = leads[begin.lastindex - 1]
+        joined = lead + "".join(m[1] for m in parts)
+        cuts = list(accumulate((len(m[1]) for m in parts[:-1]), initial=len(lead)))
+
+        def place(index: int) -> int:
+            part = max(0, bisect_right(cuts, index) - 1)
+            return parts[part].start() + max(0, index - cuts[part])
+
+        # Texts encoded one by one may follow each other, and their groups need not line up.
+        for shift in {0} | {(m.start() - len(leads[m.lastindex - 1])) % 4 for m in _ENCODED_BEGIN.finditer(joined)}:
+            whole = joined[shift:]
+            inner = _decoded(whole[:-1] if len(whole) % 4 == 1 else whole).decode("latin-1")
+            for start, end, data in _key_blocks(inner):
+                end += len(inner[end:end + 4]) - len(inner[end:end + 4].lstrip())
+                stop = place(shift - (-end * 4 // 3) - 1) + 1
+                stop += len(text[stop:stop + 2]) - len(text[stop:stop + 2].lstrip("="))
+                found.append((place(shift + start * 4 // 3), stop, data))
+    return found
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     """(start, index in ``KINDS``, end) of every secret, in order; a null text has none.
 
@@ -132,8 +184,10 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
                   if _is_json_object(m[1], "alg") and _is_json_object(m[2])}
     candidates = [(m.start(), m.end(), _decoded(m[0])) for m in _BASE64.finditer(text)]
     candidates += [(m.start(), m.end(), bytes.fromhex(m[0])) for m in _ANY_HEX.finditer(text)]
+    blocks = _encoded_key_blocks(text)
     if "-----BEGIN " in text:
-        blocks = [(m.start(), m.end(), _decoded(m[2])) for m in _PEM.finditer(text)]
+        blocks += _key_blocks(text)
+    if blocks:
         candidates = [c for c in candidates if not any(a <= c[0] < b for a, b, _ in blocks)] + blocks
     spans |= {(a, 4, b) for a, b, data in candidates if is_der_key(data)}
     spans |= {(a, 5, b) for a, b, data in candidates if is_ssh_key(data)}
