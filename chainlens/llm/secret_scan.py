@@ -117,16 +117,40 @@ def is_der_key(data: bytes) -> bool:
     return len(tags) > 1 and tags[0] in (0x02, 0x30) and bool({0x02, 0x06} & set(tags))
 
 
+def _fields(data: bytes, at: int, count: int | None = None) -> tuple[list[bytes], int] | None:
+    """``count`` length-prefixed fields from ``at`` on, or all up to the end, and where they end; None if cut off."""
+    fields = []
+    while at < len(data) if count is None else len(fields) < count:
+        start = at + 4
+        at = start + int.from_bytes(data[at:start], "big")
+        if max(start, at) > len(data):
+            return None
+        fields.append(data[start:at])
+    return fields, at
+
+
+def is_openssh_file(data: bytes) -> bool:
+    """True for OpenSSH's own file: cipher, key derivation and its options, public keys and a private section.
+
+    They must fill ``data`` exactly. Ciphers that sign what they encrypt put a
+    tag of 16 bytes after the private section, outside its length.
+    """
+    head = _fields(data, len(_OPENSSH), 3) if data.startswith(_OPENSSH) else None
+    if head is None:
+        return False
+    (cipher, _, _), at = head
+    keys = int.from_bytes(data[at:at + 4], "big")
+    rest = _fields(data, at + 4, keys + 1) if keys else None
+    tag = 16 if cipher.endswith((b"-gcm@openssh.com", b"-poly1305@openssh.com")) else 0
+    return rest is not None and all(rest[0]) and rest[1] + tag == len(data)
+
+
 def is_ssh_key(data: bytes) -> bool:
     """True for length-prefixed fields that fill ``data``, the first an SSH key type, or for OpenSSH's own file."""
     if data.startswith(_OPENSSH):
-        return True
-    fields, at = [], 0
-    while at + 4 <= len(data):
-        size = int.from_bytes(data[at:at + 4], "big")
-        fields.append(data[at + 4:at + 4 + size])
-        at += 4 + size
-    return at == len(data) and len(fields) > 1 and fields[0].startswith((b"ssh-", b"ecdsa-", b"sk-"))
+        return is_openssh_file(data)
+    found = _fields(data, 0)
+    return found is not None and len(found[0]) > 1 and found[0][0].startswith((b"ssh-", b"ecdsa-", b"sk-"))
 
 
 def _key_blocks(text: str) -> list[tuple[int, int, bytes]]:
