@@ -104,7 +104,11 @@ def mixture(sizes: DataFrame, weights: list[float], share: float, max_repeats: i
     slots = queued.join(by_source, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     slots = slots.withColumn("slot", F.floor(F.col("place") * F.ceil(F.col("source_rows") / SLOT_ROWS)))
     order = ["place", "id", "size"]
-    sent = running_total(slots, ["source"], "slot", order, "size", "sent")
+    # Documents without words finish together with the one before them and are taken with it. Only the last of
+    # each such run goes on, so a source of empty texts does not fill one range of finish time.
+    following = F.lead("size", 1, 1).over(Window.partitionBy("source", "slot").orderBy(*order))
+    sent = (running_total(slots.withColumn("ends_run", following > 0), ["source"], "slot", order, "size", "sent")
+            .filter((F.col("size") > 0) | F.col("ends_run")).drop("ends_run"))
 
     # The whole order is cut into ranges of finish time, which hold about equally
     # many words each. Every source is due to reach its target at time 1, so what

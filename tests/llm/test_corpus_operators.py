@@ -78,6 +78,22 @@ def test_mixture_reaches_targets_in_every_slot(docs, monkeypatch):
     assert mixing.with_copies(nothing, mixing.mixture(nothing, [1], 1.0)).count() == 0
 
 
+def test_empty_texts_do_not_fill_one_range_of_the_mixture(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "SLOT_ROWS", 100)
+    merged, running_total = [], mixing.running_total
+
+    def noted(rows, keys, *more):
+        merged.extend([] if keys else [rows])
+        return running_total(rows, keys, *more)
+    monkeypatch.setattr(mixing, "running_total", noted)
+    rows = [(i, ["w " * 5, None, "w " * 9 if i % 100 == 2 else ""][i % 3], ["a", "empty", "mostly empty"][i % 3])
+            for i in range(6000)]
+    sized = docs(rows).withColumns({"id": F.col("doc_id"), "size": mixing.word_count(F.col("text"))})
+    got = mixing.with_copies(sized, mixing.mixture(sized, [3, 1, 2], 1.5)).collect()
+    assert {r.copies for r in got if r.source == "empty"} == {2}
+    assert max(r["count"] for r in merged[0].groupBy("range").count().collect()) < 300
+
+
 def test_archives_round_trip(spark):
     # The second payload is made up to look like the end of a record.
     html = ["<p>é</p>", "x\r\n\r\nWARC/1.1\r\n\r\n", "<p>é</p>", None, "", "tiny", "tiny", "z" * 300_000]
