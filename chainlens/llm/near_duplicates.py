@@ -216,10 +216,12 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          words: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` with one document of each class of near-duplicates: that with the smallest id.
 
-    Of rows that repeat that id, one stays; so does every row without an id.
+    Of rows that repeat that id, one stays. Rows without an id are compared like
+    any other, under a number made from their text. It is above 2**62, so a
+    document with an id is kept before one without.
     """
-    classes = near_duplicates(docs, id_col, text_col, words, radius)
-    extra = classes.filter(F.col(id_col) != F.col("component_id")).select(id_col)
-    once = F.when(F.col(id_col).isNull(), F.monotonically_increasing_id())
-    return (docs.join(extra, id_col, "left_anti").withColumn("_without_id", once)
-            .dropDuplicates([id_col, "_without_id"]).drop("_without_id").select(docs.columns))
+    from_text = F.shiftrightunsigned(F.xxhash64(text_col), 2).bitwiseOR(F.lit(1 << 62))
+    named = docs.withColumn("_named", F.coalesce(F.col(id_col).cast("bigint"), from_text))
+    classes = near_duplicates(named, "_named", text_col, words, radius)
+    extra = classes.filter(F.col("_named") != F.col("component_id")).select("_named")
+    return named.join(extra, "_named", "left_anti").dropDuplicates(["_named"]).select(docs.columns)

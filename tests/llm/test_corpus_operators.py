@@ -62,6 +62,18 @@ def test_near_duplicate_classes(docs):
     assert near_duplicates.near_duplicates(docs([])).count() == 0
 
 
+def test_copies_without_an_id_are_dropped_too(docs):
+    rng = random.Random(5)
+    base = [[f"w{rng.randrange(500)}" for _ in range(800)] for _ in range(3)]
+    texts = [" ".join(words) for words in base]
+    close = " ".join([*base[0][:400], "other", *base[0][401:]])
+    rows = [(None, texts[0], "a"), (None, texts[0], "b"), (None, close, "a"), (None, texts[1], "a"), (7, texts[1], "a"),
+            (None, texts[2], "a"), (None, None, "a"), (None, "", "a")]
+    kept = near_duplicates.drop_near_duplicates(docs(rows)).collect()
+    assert len(kept) == 4 and [r.text for r in kept if r.doc_id == 7] == [texts[1]]
+    assert {r.text or "" for r in kept} in ({"", *texts}, {"", close, *texts[1:]})
+
+
 def test_mixture_reaches_targets_in_every_slot(docs, monkeypatch):
     monkeypatch.setattr(mixing, "SLOT_ROWS", 20)
     rows = [(i, "w " * (i % 7), ["a", "a", "a", "b", None][i % 5]) for i in range(1000)] + [(1000, None, "empty")]
