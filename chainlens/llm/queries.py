@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm import (mixing, near_duplicates, pieces, quality, secret_scan, top_inner_products, url_filter,
-                           warc)
+from chainlens.llm import (centroids, codebooks, mixing, near_duplicates, pieces, quality, repetition, secret_scan,
+                           top_inner_products, url_filter, warc)
+from chainlens.llm.bounded import read_bounded
 from chainlens.session import scratch_path
 
 MIX_WEIGHTS = [3, 1, 2]
@@ -117,3 +120,49 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     pages = table(spark, folder, "pages").select("page_id", "url")
     return url_filter.with_verdicts(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector, how far it is off, and how far all vectors with the same label are."""
+    vectors = table(spark, folder, "embeddings").select(
+        "vec_id", "label", top_inner_products.scaled_floor(F.col("embedding"), 256.0).alias("embedding"))
+    coded, books = codebooks.compressed(vectors)
+    path = scratch_path(spark, "label-errors")
+    coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")).write.parquet(path)
+    return (coded.join(spark.read.parquet(path), F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                    F.lit(_numbers_sha256(books.entries)).alias("codebooks_sha256")))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector of 64 components, with the inertia of that cluster and of all."""
+    vectors = table(spark, folder, "embeddings").select(
+        "vec_id", top_inner_products.scaled_floor(F.col("embedding")).alias("embedding"))
+    drawn = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    found, centres = centroids.clustered(vectors, drawn)
+    sums = read_bounded(found.groupBy("cluster").agg(F.sum("distance").alias("inertia")), len(centres))
+    own = np.zeros(len(centres), np.int64)
+    own[sums["cluster"].to_numpy()] = sums["inertia"].to_numpy()
+    per_cluster = spark.createDataFrame(
+        [(c, int(own[c]), int(own.sum()), _numbers_sha256(centre)) for c, centre in enumerate(centres)],
+        "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return (found.join(F.broadcast(per_cluster), "cluster")
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
+
+
+def _numbers_sha256(values: np.ndarray) -> str:
+    return hashlib.sha256(",".join(map(str, values.ravel().tolist())).encode()).hexdigest()
+
+
+# The shortest text worth keeping, and the share of its words that may be in repeated windows, in percent.
+LEAST_WORDS, MOST_REPEATED = 20, 30
+
+
+def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document consists of, and whether it is long and varied enough to keep."""
+    measured = repetition.with_measures(table(spark, folder, "documents").select("doc_id", "text"))
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+    return (measured.select("doc_id", "measures.*").withColumn("base_failed", failed)
+            .withColumn("kept", ~F.col("base_failed") & ~repetition.too_repetitive(F.struct("*")))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                    "base_failed", "kept"))
