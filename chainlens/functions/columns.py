@@ -120,3 +120,28 @@ def sum_satoshis(satoshis: Column) -> Column:
 def elapsed_seconds(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``."""
     return F.unix_seconds(end) - F.unix_seconds(start)
+
+
+def _reversed_bytes(digits: Column) -> Column:
+    """Hex digits with their bytes in opposite order."""
+    return F.array_join(F.reverse(F.regexp_extract_all(digits, F.lit("(..)"), F.lit(1))), "")
+
+
+def merkle_root(hashes: Column) -> Column:
+    """The root of the hash tree over ``hashes``, in the order given; NULL if there are none.
+
+    Each level replaces two neighbours by the double SHA-256 of both, and pairs
+    the last hash of an odd number with itself. Hashes and root are written as
+    ids are, with their bytes reversed.
+    """
+    def level(below: Column) -> Column:
+        def parent(i: Column) -> Column:
+            pair = F.concat(F.get(below, 2 * i), F.get(below, F.least(2 * i + 1, F.size(below) - 1)))
+            return F.sha2(F.unhex(F.sha2(F.unhex(pair), 256)), 256)
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(below) + 1) / 2).cast("int") - 1), parent)
+
+    leaves = F.transform(hashes, _reversed_bytes)
+    levels = F.ceil(F.log2(F.size(hashes).cast("double"))).cast("int")
+    top = F.when(F.size(hashes) == 1, leaves).otherwise(
+        F.aggregate(F.sequence(F.lit(1), levels), leaves, lambda below, _: level(below)))
+    return F.when(F.size(hashes) > 0, _reversed_bytes(F.get(top, 0)))

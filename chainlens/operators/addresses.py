@@ -269,3 +269,18 @@ def address_use_statistics(events: DataFrame, same_time: bool = True) -> DataFra
 def address_first_seen(receipts: DataFrame) -> DataFrame:
     """(address, first_seen): earliest time each address was paid, from receive events."""
     return receipts.groupBy("address").agg(F.min("block_time").alias("first_seen"))
+
+
+def activity_sessions(events: DataFrame, gap: str = "24 hours") -> DataFrame:
+    """(address, session_start, session_end, uses, spends): the bursts in which each address is used.
+
+    An event less than ``gap`` after the address's last one belongs to the same
+    session. Events with one address and time are counted first, so sessions
+    are put together from at most one row for each block.
+    """
+    counts = events.groupBy("address", "block_time").agg(
+        F.count(F.lit(1)).alias("_uses"), F.count_if(F.col("direction") == SPEND).alias("_spends"))
+    return (counts.groupBy("address", F.session_window("block_time", gap))
+            .agg(F.min("block_time").alias("session_start"), F.max("block_time").alias("session_end"),
+                 F.sum("_uses").alias("uses"), F.sum("_spends").alias("spends"))
+            .select("address", "session_start", "session_end", "uses", "spends"))

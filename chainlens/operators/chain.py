@@ -31,12 +31,12 @@ MAX_ROUNDS = 64
 
 def distinct_blocks(blocks: DataFrame) -> DataFrame:
     """One row per block hash (rows sharing a hash are copies)."""
-    return blocks.dropDuplicates(["block_hash"])
+    return blocks.distinct()
 
 
 def _nodes(blocks: DataFrame) -> DataFrame:
     """(block_hash, prev_hash, work, parent): parent is NULL when prev_hash names no block."""
-    nodes = distinct_blocks(blocks).select("block_hash", "prev_hash", "work")
+    nodes = blocks.select("block_hash", "prev_hash", "work").distinct()
     known = nodes.select(F.col("block_hash").alias("_known"))
     return (nodes.join(known, nodes["prev_hash"] == known["_known"], "left")
             .select("block_hash", "prev_hash", "work", F.col("_known").alias("parent")))
@@ -104,7 +104,7 @@ def chain_segments(blocks: DataFrame) -> DataFrame:
 
 def fork_points(blocks: DataFrame) -> DataFrame:
     """(parent_hash, children, parent_present) for prev_hash values shared by 2+ blocks."""
-    nodes = distinct_blocks(blocks).select("block_hash", "prev_hash")
+    nodes = blocks.select("block_hash", "prev_hash").distinct()
     forks = (nodes.groupBy("prev_hash").agg(F.count(F.lit(1)).alias("children"))
              .filter(F.col("children") >= 2))
     known = nodes.select(F.col("block_hash").alias("_known"))
@@ -155,7 +155,7 @@ def stale_blocks(blocks: DataFrame) -> DataFrame:
 def stale_block_rate(blocks: DataFrame) -> DataFrame:
     """(month, blocks, stale_blocks, stale_rate): distinct blocks per month, and those gone stale."""
     stale = stale_blocks(blocks).select("block_hash", F.lit(1).alias("_stale"))
-    counts = (distinct_blocks(blocks).select("block_hash", "block_time")
+    counts = (blocks.select("block_hash", "block_time").distinct()
               .join(stale, "block_hash", "left")
               .groupBy(month_start(F.col("block_time")).alias("month"))
               .agg(F.count(F.lit(1)).alias("blocks"), F.count("_stale").alias("stale_blocks")))
@@ -169,7 +169,7 @@ def monthly_block_intervals(blocks: DataFrame) -> DataFrame:
     time minus its parent's (negative when the child is timed earlier),
     counted in the child's UTC month.
     """
-    nodes = distinct_blocks(blocks).select("block_hash", "prev_hash", "block_time")
+    nodes = blocks.select("block_hash", "prev_hash", "block_time").distinct()
     parents = nodes.select(F.col("block_hash").alias("_parent"),
                            F.col("block_time").alias("_parent_time"))
     linked = nodes.join(parents, nodes["prev_hash"] == parents["_parent"])
@@ -187,6 +187,6 @@ def main_chain_monthly_activity(blocks: DataFrame, tx: DataFrame) -> DataFrame:
     """
     on_chain = main_chain(blocks).select("block_hash")
     chain_blocks = distinct_blocks(blocks).join(on_chain, "block_hash", "left_semi")
-    chain_tx = (tx.dropDuplicates(["tx_hash", "block_hash"])
+    chain_tx = (tx.select("tx_hash", "block_hash", "block_time", "value_sat").distinct()
                 .join(on_chain, "block_hash", "left_semi"))
     return monthly_activity(chain_blocks, chain_tx)

@@ -30,7 +30,7 @@ def _named_output() -> list:
 def coins(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
     """Every distinct output with ``spent_time``, the earliest time of an input naming it, or NULL."""
     spent = inputs.groupBy(*_named_output()).agg(F.min("block_time").alias("spent_time"))
-    return outputs.dropDuplicates(OUTPUT_KEY).join(spent, OUTPUT_KEY, "left")
+    return outputs.distinct().join(spent, OUTPUT_KEY, "left")
 
 
 def unspent_outputs(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def transaction_fees(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
     An output counts once per transaction that names it. The amounts taken in and
     the fee are NULL when an output that is named is not there.
     """
-    paid = outputs.dropDuplicates(OUTPUT_KEY).select(*OUTPUT_KEY, "value_sat")
+    paid = outputs.select(*OUTPUT_KEY, "value_sat").distinct()
     named = inputs.select(F.col("tx_hash").alias("spender"), *_named_output()).distinct()
     taken = (named.join(paid, OUTPUT_KEY, "left").groupBy(F.col("spender").alias("tx_hash"))
              .agg(F.when(F.count_if(F.col("value_sat").isNull()) == 0, F.sum("value_sat"))
@@ -67,7 +67,7 @@ def transaction_fees(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
 
 def double_spenders(inputs: DataFrame) -> DataFrame:
     """(tx_hash) of transactions with an input whose output another input names too."""
-    named = inputs.dropDuplicates(INPUT_KEY).select("tx_hash", "prev_tx_hash", "prev_index")
+    named = inputs.select(*INPUT_KEY, "prev_tx_hash", "prev_index").distinct()
     output = ["prev_tx_hash", "prev_index"]
     contested = (named.groupBy(*output).agg(F.count(F.lit(1)).alias("_inputs"))
                  .filter(F.col("_inputs") > 1).select(*output))

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from chainlens.operators.chain import distinct_blocks
 from chainlens.schemas import TX_COLUMNS
 from chainlens.session import cut_lineage
 
@@ -24,19 +23,23 @@ ZERO_HASH = "0" * 64
 def distinct_by_hash(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     """One row per ``key``: the row that is smallest by the ``order`` columns.
 
-    A partially aggregated ``min_by`` over a struct, so many copies of one key
-    are reduced map-side before the shuffle.
+    Nearly all rows with one key are copies. The few keys whose rows differ are
+    found on ``key``, ``order`` and a hash of the row alone, which also decides
+    between rows that are equal in ``order``. Full rows are then dealt out once,
+    by key, and copies are dropped by hashing; they are never sorted. Rows whose
+    key is NULL are only compared as a whole.
     """
-    best = df.groupBy(key).agg(F.min_by(F.struct(*df.columns), F.struct(*order)).alias("_row"))
-    return best.select("_row.*")
+    place = F.struct(*order, F.xxhash64(*df.columns).alias("_row"))
+    several = (df.select(F.col(key).alias("_key"), place.alias("_place")).groupBy("_key")
+               .agg(F.min("_place").alias("_first"), F.max("_place").alias("_last"))
+               .filter(F.col("_first") < F.col("_last")).select("_key", "_first"))
+    return (df.join(several.hint("shuffle_hash"), F.col(key) == F.col("_key"), "left")
+            .filter(F.col("_first").isNull() | (place == F.col("_first")))
+            .select(*df.columns).distinct())
 
 
 def distinct_transactions(tx: DataFrame) -> DataFrame:
-    """One row per tx_hash: the row of the earliest block time, then the smallest block_hash.
-
-    ``min_by`` over a struct is a partially aggregated group-by, so a
-    transaction repeated many times is reduced map-side.
-    """
+    """One row per tx_hash: the row of the earliest block time, then the smallest block_hash."""
     return distinct_by_hash(tx.select(*TX_COLUMNS), "tx_hash", ["block_time", "block_hash"])
 
 
@@ -44,7 +47,7 @@ def block_tx_counts(blocks: DataFrame, tx: DataFrame) -> DataFrame:
     """(block_hash, tx_count, tx_found) for every distinct block."""
     found = (tx.select("block_hash", "tx_hash").distinct()
              .groupBy("block_hash").agg(F.count(F.lit(1)).alias("tx_found")))
-    return (distinct_blocks(blocks).select("block_hash", "tx_count")
+    return (blocks.select("block_hash", "tx_count").distinct()
             .join(found, "block_hash", "left")
             .select("block_hash", "tx_count",
                     F.coalesce("tx_found", F.lit(0)).cast("bigint").alias("tx_found")))
@@ -74,7 +77,7 @@ def transactions_in_several_blocks(tx: DataFrame) -> DataFrame:
 
 def blocks_older_than_parent(blocks: DataFrame) -> DataFrame:
     """Blocks timed earlier than their parent, with how far behind in seconds."""
-    nodes = distinct_blocks(blocks).select("block_hash", "prev_hash", "block_time")
+    nodes = blocks.select("block_hash", "prev_hash", "block_time").distinct()
     parents = nodes.select(F.col("block_hash").alias("_parent"),
                            F.col("block_time").alias("parent_time"))
     joined = nodes.join(parents, nodes["prev_hash"] == parents["_parent"])
@@ -117,7 +120,7 @@ def ledger_integrity_report(blocks: DataFrame, tx: DataFrame) -> DataFrame:
     key = ["tx_hash", "block_hash"]
     pairs = cut_lineage(tx.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"),
                                              F.count_if(_value_mismatch()).alias("_bad")))
-    known = distinct_blocks(blocks).select("block_hash", "prev_hash", "tx_count")
+    known = blocks.select("block_hash", "prev_hash", "tx_count").distinct()
     per_block = pairs.groupBy("block_hash").agg(F.count(F.lit(1)).alias("_found"),
                                                 F.sum("_n").alias("_rows"))
     matched = per_block.join(known.withColumn("_known", F.lit(True)), "block_hash", "full_outer")

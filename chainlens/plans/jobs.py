@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from chainlens.operators import activity, addresses, events
 from chainlens.schemas import BLOCK_COLUMNS, BLOCKS, TRANSACTIONS, TX_COLUMNS
-from chainlens.session import ensure_utc
+from chainlens.session import ensure_utc, scratch_folder
 from chainlens.sources import blockfiles, series, text
 from chainlens.sources.tables import read_by_month, write_by_month
 
@@ -165,11 +165,13 @@ def run_distinct_imported_transactions(tx_lines: DataFrame, dst: str) -> DataFra
     returns the table read back.
     """
     ensure_utc(tx_lines.sparkSession)
-    parsed = text.parse_transaction_lines(tx_lines)
-    _quarantine(parsed, dst)
-    path = _sub(dst, "transactions")
-    text.distinct_parsed_transactions(parsed).write.mode("overwrite").parquet(path)
-    return tx_lines.sparkSession.read.parquet(path)
+    spark, path = tx_lines.sparkSession, _sub(dst, "transactions")
+    # The rows are read twice to drop repeats, the lines only once.
+    with scratch_folder(spark, "parsed-lines") as parsed:
+        text.parse_transaction_lines(tx_lines).write.parquet(parsed)
+        _quarantine(spark.read.parquet(parsed), dst)
+        text.distinct_parsed_transactions(spark.read.parquet(parsed)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_new_addresses_from_text(tx_lines: DataFrame, dst: str) -> DataFrame:
@@ -199,8 +201,9 @@ def run_ingest(files: DataFrame, dst: str, allow_witness: bool = False) -> DataF
     spark = files.sparkSession
     ensure_utc(spark)
     decoded_path = _sub(dst, "decoded")
-    blockfiles.decode_block_files(files, allow_witness).write.mode("overwrite").parquet(
-        decoded_path)
+    with scratch_folder(spark, "block-files") as spread:
+        blockfiles.decode_block_files(blockfiles.one_file_per_task(files, spread), allow_witness).write.mode(
+            "overwrite").parquet(decoded_path)
     decoded = spark.read.parquet(decoded_path)
     write_by_month(blockfiles.decoded_blocks(decoded).drop("path", "offset"), _sub(dst, "blocks"))
     write_by_month(blockfiles.decoded_transactions(decoded), _sub(dst, "transactions"))

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.columns import month_start
 from chainlens.operators import (activity, addresses, approx, chain, clusters, coins, events,
-                                 integrity, trends)
+                                 integrity, lots, payments, tracing, trends)
 from chainlens.plans import jobs
 from chainlens.schemas import BLOCKS, LINES, TRANSACTIONS
 from chainlens.session import ensure_utc, scratch_path
-from chainlens.sources import blockfiles, series, text
+from chainlens.sources import blockfiles, lookup, series, text
 from chainlens.sources.ledger import (read_block_files, read_blocks, read_lines, read_table,
                                       read_transactions)
 from chainlens.streaming import ledger_streams as streams
@@ -54,6 +54,11 @@ def address_events(spark: SparkSession, folder: str) -> DataFrame:
     return _events(spark, folder)
 
 
+def activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of use of each address, with a day or more between them."""
+    return addresses.activity_sessions(_events(spark, folder))
+
+
 # ----------------------------------------------------------------- address use
 
 def address_use_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,6 +402,54 @@ def wallet_holdings(spark: SparkSession, folder: str) -> DataFrame:
     return coins.wallet_holdings(*_coin_tables(spark, folder))
 
 
+def fifo_holding_time(spark: SparkSession, folder: str) -> DataFrame:
+    """What each address spent per year and how long it had held that, first in, first out."""
+    return lots.fifo_holding_time(*_coin_tables(spark, folder))
+
+
+def trace_double_spends(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction that coins of a double spend reached, and in how many steps."""
+    return tracing.trace_double_spends(_coin_tables(spark, folder)[1])
+
+
+def coin_taint(spark: SparkSession, folder: str) -> DataFrame:
+    """Which share of every output stems from double spends."""
+    return tracing.coin_taint(*_coin_tables(spark, folder))
+
+
+# How many addresses are looked up: those with the largest single outputs.
+LOOKED_UP = 10
+
+
+def address_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The full history of the addresses with the largest outputs, from a table laid out for look-ups."""
+    outputs, inputs = _coin_tables(spark, folder)
+    path = scratch_path(spark, "histories")
+    lookup.write_histories(lookup.address_histories(outputs, inputs), path)
+    largest = (outputs.filter(F.col("address").isNotNull()).groupBy("address").agg(F.max("value_sat").alias("_sat"))
+               .orderBy(F.desc("_sat"), "address").limit(LOOKED_UP))
+    wanted = scratch_path(spark, "looked-up")
+    largest.select("address").write.parquet(wanted)
+    return lookup.address_lookup(spark, path, spark.read.parquet(wanted))
+
+
+# ----------------------------------------------------------------- payment graph
+
+def address_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """How important each address is in the payment graph."""
+    return payments.address_rank(_tx(spark, folder))
+
+
+def payment_core(spark: SparkSession, folder: str) -> DataFrame:
+    """How tightly each address is tied into a group that trades within itself."""
+    return payments.payment_core(_tx(spark, folder))
+
+
+def trading_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """In how many circles of three payments each address takes part."""
+    return payments.trading_triangles(_tx(spark, folder))
+
+
 # ----------------------------------------------------------------- reports and text
 # Jobs that write files put them in a new folder under the session's shared
 # checkpoint folder and return the typed result they wrote.
@@ -489,15 +542,18 @@ def distinct_imported_transactions(spark: SparkSession, folder: str) -> DataFram
 
 # ----------------------------------------------------------------- block files
 
-def _decoded(spark: SparkSession, folder: str, with_txs: bool = True) -> DataFrame:
+def _block_files(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
-    return blockfiles.decode_block_files(read_block_files(spark, folder), with_txs=with_txs)
+    return blockfiles.one_file_per_task(read_block_files(spark, folder), scratch_path(spark, "block-files"))
+
+
+def _decoded(spark: SparkSession, folder: str, with_txs: bool = True) -> DataFrame:
+    return blockfiles.decode_block_files(_block_files(spark, folder), with_txs=with_txs)
 
 
 def split_block_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per framed record of every blk*.dat file."""
-    ensure_utc(spark)
-    return blockfiles.split_block_records(read_block_files(spark, folder))
+    return blockfiles.split_block_records(_block_files(spark, folder))
 
 
 def decode_block_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -530,6 +586,11 @@ def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
     return blockfiles.rejected_records(_decoded(spark, folder, with_txs=False))
 
 
+def merkle_root_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the transactions of each decodable block are those that its header names."""
+    return blockfiles.merkle_root_check(_decoded(spark, folder))
+
+
 def ingest_block_files(spark: SparkSession, folder: str) -> DataFrame:
     """Decode block files into month-partitioned tables; returns the monthly activity."""
     ensure_utc(spark)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.functions import codec
-from chainlens.functions.columns import month_start, sum_satoshis, to_btc
+from chainlens.functions.columns import merkle_root, month_start, sum_satoshis, to_btc
 from chainlens.session import ship_package
 
 _SAT_SUM = "decimal(30,0)"
@@ -57,12 +57,22 @@ _DECODED_ARROW = pa.schema([
     ("tx_count", pa.int32()), ("txs", pa.list_(_TX_ARROW)), ("reason", pa.string())])
 
 
+def one_file_per_task(files: DataFrame, path: str) -> DataFrame:
+    """Copy the block files to a table at ``path`` that keeps each in a part of its own.
+
+    A stored table packs many files into one row group, which a single task has
+    to read and decode. From the copy each file gets a task. The ``binaryFile``
+    source reads a folder of block files that way already.
+    """
+    block_file_rows(files).write.option("maxRecordsPerFile", 1).parquet(path)
+    return files.sparkSession.read.schema("path string, content binary").parquet(path)
+
+
 def block_file_rows(files: DataFrame) -> DataFrame:
     """Keep files named ``blk*.dat``.
 
     Files are decoded by the task that reads them, so their contents are never
-    shuffled. The ``binaryFile`` source and tables written with one file per
-    row group give one task per file.
+    shuffled.
     """
     return files.filter(F.col("path").rlike(BLOCK_FILE_NAME_SQL)).select("path", "content")
 
@@ -224,6 +234,18 @@ def rejected_records(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("reason").isNotNull()).select("path", "offset", "reason")
 
 
+def merkle_root_check(decoded: DataFrame) -> DataFrame:
+    """(path, offset, block_hash, header_root, computed_root, intact): whether the transactions are those of the header.
+
+    An altered, missing or moved transaction changes the root computed from
+    them. A block without transactions has none and is not intact.
+    """
+    return (decoded.filter(F.col("reason").isNull())
+            .select("path", "offset", "block_hash", F.col("merkle_root").alias("header_root"),
+                    merkle_root(F.col("txs.tx_hash")).alias("computed_root"))
+            .withColumn("intact", F.coalesce(F.col("header_root") == F.col("computed_root"), F.lit(False))))
+
+
 def decoded_monthly_activity(decoded: DataFrame) -> DataFrame:
     """(month, blocks, transactions, volume_btc) of the decoded blocks, by header time."""
     per_block = (decoded.filter(F.col("reason").isNull())

@@ -23,6 +23,7 @@ from pyspark.sql.types import DecimalType
 
 from chainlens.functions.columns import (format_block_time, month_start, pack_list,
                                          parse_block_time, unpack_list)
+from chainlens.operators.integrity import distinct_by_hash
 from chainlens.schemas import BLOCK_COLUMNS, TX_COLUMNS
 
 TX_FIELDS = 9
@@ -216,13 +217,10 @@ def distinct_parsed_transactions(parsed: DataFrame) -> DataFrame:
     """One valid parsed transaction per tx_hash.
 
     Among valid lines with one hash it keeps the earliest block_time, then the
-    smallest block_hash, then the smallest original line, as a partially
-    aggregated ``min_by``.
+    smallest block_hash, then the smallest original line.
     """
-    valid = parsed.filter(F.col("reason").isNull())
-    order = F.struct("block_time", "block_hash", "line")
-    best = valid.groupBy("tx_hash").agg(F.min_by(F.struct(*TX_COLUMNS), order).alias("_row"))
-    return best.select("_row.*")
+    valid = parsed.filter(F.col("reason").isNull()).select(*TX_COLUMNS, "line")
+    return distinct_by_hash(valid, "tx_hash", ["block_time", "block_hash", "line"]).select(*TX_COLUMNS)
 
 
 def distinct_imported_transactions(lines: DataFrame) -> DataFrame:
