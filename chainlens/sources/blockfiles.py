@@ -61,8 +61,8 @@ def one_file_per_task(files: DataFrame, path: str) -> DataFrame:
     """Copy the block files to a table at ``path`` that keeps each in a part of its own.
 
     A stored table packs many files into one row group, which a single task has
-    to read and decode. From the copy each file gets a task. The ``binaryFile``
-    source reads a folder of block files that way already.
+    to read and decode. From the copy each file gets a task, and only small ones
+    share it. The ``binaryFile`` source reads a folder of block files that way already.
     """
     block_file_rows(files).write.option("maxRecordsPerFile", 1).parquet(path)
     return files.sparkSession.read.schema("path string, content binary").parquet(path)

@@ -2,10 +2,14 @@
 
 import datetime as dt
 
-from chainlens.operators import addresses, events
-from chainlens.schemas import LINES, TRANSACTIONS
+import pytest
+
+from chainlens.functions import codec
+from chainlens.operators import activity, addresses, events
+from chainlens.schemas import BLOCKS, LINES, TRANSACTIONS
 from chainlens.streaming import ledger_streams as streams
 from compare import spark_rows
+from test_codec import GENESIS
 
 
 def _tx(rows):
@@ -71,3 +75,52 @@ def test_text_import_resumes_and_names_the_file_of_bad_lines(spark, tmp_path):
     rejected = spark.read.parquet(f"{out}/rejected").collect()
     assert [(r.file, r.line, r.reason) for r in rejected] == [
         ("export-1", "broken\r", "expected 9 fields")]
+
+
+# Made-up files of transactions that arrive before and after a stop.
+BEFORE = [_tx([(100, ["X"], ["Z"]), (200, [], ["Y"])]), _tx([(50, [], ["X"]), (300, ["Z", "Z"], ["W"])])]
+AFTER = [_tx([(40, [], ["Y", "V"]), (100, ["W"], [None])]), _tx([(5_000_000, ["V", "Y"], ["X"])])]
+TX_STREAMS = {
+    "new addresses": (streams.run_new_addresses, streams.new_addresses_result,
+                      lambda tx: activity.new_addresses_per_month(addresses.address_first_seen(events.output_address_events(tx)))),
+    "use counts": (streams.run_address_use_counts, streams.address_use_counts_result,
+                   lambda tx: addresses.address_use_counts(events.address_events(tx))),
+    "use statistics": (streams.run_address_use_statistics, streams.address_use_statistics_result,
+                       lambda tx: addresses.address_use_statistics(events.address_events(tx))),
+}
+
+
+def _land(spark, folder, files, schema):
+    for rows in files:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+@pytest.mark.parametrize("name", TX_STREAMS)
+def test_a_restart_loses_and_repeats_nothing(spark, tmp_path, name):
+    run, result, batch = TX_STREAMS[name]
+    landing, out, progress = (str(tmp_path / folder) for folder in ("in", "out", "progress"))
+    for files in (BEFORE, AFTER, []):
+        _land(spark, landing, files, TRANSACTIONS)
+        run(_arriving(spark, landing), progress, out)
+    assert spark_rows(result(spark, out)) == spark_rows(batch(spark.read.schema(TRANSACTIONS).parquet(landing)))
+
+
+def test_monthly_activity_goes_on_after_a_restart(spark, tmp_path):
+    tx_in, blocks_in, out, progress = (str(tmp_path / folder) for folder in ("tx", "blocks", "out", "progress"))
+    for number, files in enumerate((BEFORE, AFTER, [])):
+        _land(spark, tx_in, files, TRANSACTIONS)
+        _land(spark, blocks_in, [[(f"b{number}", "p", "m", dt.datetime(2015, 1 + number, 1), None, 1, 1)]][:len(files)], BLOCKS)
+        blocks = streams.arriving_rows(spark, blocks_in, BLOCKS, files_per_batch=1)
+        streams.run_monthly_activity(blocks, _arriving(spark, tx_in), progress, out)
+    want = activity.monthly_activity(spark.read.schema(BLOCKS).parquet(blocks_in), spark.read.schema(TRANSACTIONS).parquet(tx_in))
+    assert spark_rows(streams.monthly_activity_result(spark, out)) == spark_rows(want)
+
+
+def test_block_files_that_arrive_after_a_stop_are_added_once(spark, tmp_path):
+    landing, out, progress = (str(tmp_path / folder) for folder in ("in", "out", "progress"))
+    schema = spark.range(0).selectExpr("'' AS path", "cast('' AS binary) AS content").schema
+    record = codec.MAGIC + len(GENESIS).to_bytes(4, "little") + GENESIS
+    for files in ([1, 2], [3], []):
+        _land(spark, landing, [[(f"/x/blk{n:05}.dat", bytearray(record * n))] for n in files], schema)
+        streams.run_ingest_block_files(streams.arriving_rows(spark, landing, schema, files_per_batch=1), progress, out)
+    assert [(r.blocks, r.transactions) for r in streams.ingested_monthly_activity(spark, out).collect()] == [(6, 6)]
