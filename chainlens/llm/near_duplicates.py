@@ -6,7 +6,7 @@ linked, and each connected group is one class of near-duplicates.
 
 How links are found without comparing everything:
 
-1. Documents with the same fingerprint are one node, named by the smallest id.
+1. Documents with the same fingerprint are one node.
    A thousand exact copies cost as much as one document from here on.
 2. The 64 bits are cut into ``radius + 2`` blocks. Two fingerprints that differ
    in at most ``radius`` bits agree on two whole blocks at least, so comparing
@@ -173,19 +173,8 @@ def buckets(nodes: DataFrame, radius: int, most_members: int = MOST_MEMBERS) ->
             .filter(F.size("members") > 1).select("members"))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    words: int = 4, radius: int = 4) -> DataFrame:
-    """(id, fingerprint, component_id) for every row of ``docs``.
-
-    ``fingerprint`` is the SimHash as a long. ``component_id`` is the smallest
-    id that can be reached over links of at most ``radius`` differing bits.
-
-    Texts without words, null ones included, have fingerprint 0 and are linked
-    like any other. Rows that repeat an id give a row each and may share a class
-    by their id alone; rows without an id
-    belong to the class of their fingerprint but never name it. An empty table
-    gives an empty result. Other columns play no part.
-    """
+def _classes(docs: DataFrame, id_col: str, text_col: str, words: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """(id, text, fingerprint) of every row, ``text`` being a hash, and (fingerprint, cluster, component_id)."""
     spark = docs.sparkSession
     ship_package(spark)
 
@@ -193,35 +182,59 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def fingerprint(texts: pa.Array) -> pa.Array:
         return pa.array([simhash(t.as_py(), words) for t in texts], pa.int64())
 
-    # Hashing is the costly part: its result, 16 bytes a document, is written once.
+    # Hashing is the costly part: its result, 24 bytes a document, is written once.
     path = scratch_path(spark, "simhash")
-    docs.select(F.col(id_col).cast("bigint").alias("id"),
+    docs.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text_col).alias("text"),
                 fingerprint(F.col(text_col)).alias("fingerprint")).write.parquet(path)
     marked = spark.read.parquet(path)
     distinct = scratch_path(spark, "simhash-distinct")
-    marked.groupBy("fingerprint").agg(F.min("id").alias("node")).write.parquet(distinct)
+    marked.groupBy("fingerprint").agg(F.min("id").alias("id")).write.parquet(distinct)
     nodes = spark.read.parquet(distinct)
-    links = (buckets(nodes.filter(F.col("node").isNotNull()), radius)
+    links = (buckets(nodes.select("fingerprint", F.col("fingerprint").alias("node")), radius)
              .mapInArrow(_links(radius), "a bigint, b bigint").distinct())
-    linked = nodes.select(F.col("node").alias("address")).distinct()
-    classes = connected_components(linked, links)
-    named = scratch_path(spark, "simhash-classes")
-    (nodes.join(classes.withColumnRenamed("address", "node"), "node", "left")
-     .select("fingerprint", F.col("cluster").alias("component_id")).write.parquet(named))
-    return (marked.join(spark.read.parquet(named), "fingerprint")
-            .select(F.col("id").alias(id_col), "fingerprint", "component_id"))
+    linked = connected_components(nodes.select(F.col("fingerprint").alias("address")), links)
+    named, first = scratch_path(spark, "simhash-classes"), scratch_path(spark, "simhash-first")
+    nodes.join(linked.withColumnRenamed("address", "fingerprint"), "fingerprint").write.parquet(named)
+    classes = spark.read.parquet(named)
+    classes.groupBy("cluster").agg(F.min("id").alias("component_id")).write.parquet(first)
+    return marked, classes.drop("id").join(spark.read.parquet(first), "cluster")
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    words: int = 4, radius: int = 4) -> DataFrame:
+    """(id, fingerprint, component_id) for every row of ``docs``.
+
+    ``fingerprint`` is the SimHash as a long. ``component_id`` is the smallest
+    id that can be reached over links of at most ``radius`` differing bits.
+
+    Texts without words, null ones included, have fingerprint 0 and are linked
+    like any other. Rows that repeat an id give a row each, and are linked only
+    if their texts are. Rows without an id are linked too but never name a
+    class; one without any id has none. An empty table gives an empty result.
+    Other columns play no part.
+    """
+    marked, classes = _classes(docs, id_col, text_col, words, radius)
+    return marked.join(classes, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          words: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` with one document of each class of near-duplicates: that with the smallest id.
 
-    Of rows that repeat that id, one stays. Rows without an id are compared like
-    any other, under a number made from their text. It is above 2**62, so a
-    document with an id is kept before one without.
+    Rows without an id are compared like any other, under a number made from
+    their text. It is above 2**62, so a document with an id is kept before one
+    without. Where an id has several texts, each is judged by its own class. Of
+    rows equal in id and text, one stays.
+
+    Very many rows may be copies of each other. They are reduced to one in each
+    task before anything is dealt out by id, text or fingerprint.
     """
     from_text = F.shiftrightunsigned(F.xxhash64(text_col), 2).bitwiseOR(F.lit(1 << 62))
-    named = docs.withColumn("_named", F.coalesce(F.col(id_col).cast("bigint"), from_text))
-    classes = near_duplicates(named, "_named", text_col, words, radius)
-    extra = classes.filter(F.col("_named") != F.col("component_id")).select("_named")
-    return named.join(extra, "_named", "left_anti").dropDuplicates(["_named"]).select(docs.columns)
+    named = docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("bigint"), from_text), "_text": F.xxhash64(text_col)})
+    marked, classes = _classes(named, "_id", text_col, words, radius)
+    first = F.min(F.struct(F.col("id").alias("_id"), F.col("text").alias("_text"))).alias("_first")
+    kept = scratch_path(docs.sparkSession, "kept-documents")
+    (marked.groupBy("fingerprint").agg(first).join(classes, "fingerprint")
+     .groupBy("cluster").agg(F.min("_first").alias("_first")).select("_first.*").write.parquet(kept))
+    return (named.dropDuplicates(["_id", "_text"]).join(docs.sparkSession.read.parquet(kept), ["_id", "_text"], "left_semi")
+            .select(docs.columns))

@@ -23,13 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from chainlens.llm.texts import passes, scramble, stretch_hashes
+from chainlens.llm.texts import PASS_BYTES, passes, scramble, stretch_hashes
 from chainlens.session import ship_package
 
 SLOTS = 64
 EMPTY = 0xFFFF
 # The first level whose phrases count: about a dozen bytes each.
 FIRST_LEVEL = 2
+# Symbols beside a part of a long text that settle every cut in it: four tosses look back one symbol each, and a
+# phrase over the few labels left is shorter than a dozen.
+CONTEXT = 64
 
 
 def toss(symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -46,14 +49,13 @@ def toss(symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
     return (2 * place + ((symbols & lowest) != 0)).astype(np.uint8)
 
 
-def parse_level(names: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut the symbols of each text into phrases: (phrase names, bounds of each text).
+def _phrases(names: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(name, first symbol) of each phrase, for texts that start at ``texts``.
 
     A run of one symbol is a symbol of its own first, named by its length too.
-    ``names`` may not be empty; texts without symbols stay so.
     """
     starts_text = np.zeros(len(names) + 1, bool)
-    starts_text[bounds[:-1]] = True
+    starts_text[texts] = True
     new = np.empty(len(names), bool)
     new[0] = True
     np.not_equal(names[1:], names[:-1], out=new[1:])
@@ -73,35 +75,63 @@ def parse_level(names: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     values = symbols.astype(np.uint64)
     long = np.flatnonzero(runs > 1)
     values[long] = scramble(values[long] + (runs[long].astype(np.uint64) << np.uint64(20)))
-    return stretch_hashes(values, phrases), np.searchsorted(at[phrases], bounds)
+    return stretch_hashes(values, phrases), at[phrases]
+
+
+def _far_enough(names: np.ndarray, at: int, step: int) -> int:
+    """A place ``CONTEXT`` changes of symbol before or after ``at``, or the end of ``names``."""
+    reach = 4 * CONTEXT
+    while True:
+        to = min(max(at + step * reach, 0), len(names))
+        between = names[min(at, to):max(at, to)]
+        if to in (0, len(names)) or np.count_nonzero(between[1:] != between[:-1]) > CONTEXT:
+            return to
+        reach *= 4
+
+
+def parse_level(names: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut the symbols of each text into phrases: (phrase names, bounds of each text).
+
+    ``names`` may not be empty; texts without symbols stay so. A long text,
+    which comes alone, is parsed in parts that overlap: a cut depends on a few
+    neighbours only, and each part keeps the phrases that start in it.
+    """
+    if len(bounds) > 2 or len(names) <= 2 * PASS_BYTES:
+        found, starts = _phrases(names, bounds[:-1])
+        return found, np.searchsorted(starts, bounds)
+    parts = []
+    for at in range(0, len(names), PASS_BYTES):
+        to = min(at + PASS_BYTES, len(names))
+        low, high = _far_enough(names, at, -1), _far_enough(names, to, 1)
+        found, starts = _phrases(names[low:high], np.zeros(1, np.int64))
+        parts.append(found[(starts + low >= at) & (starts + low < to)])
+    found = np.concatenate(parts)
+    return found, np.array([0, len(found)])
 
 
 def fingerprints(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """(texts, SLOTS) 16-bit values for a run of texts; ``EMPTY`` where a class has no phrase."""
     texts = len(offsets) - 1
-    found = np.full((texts, SLOTS), EMPTY, np.uint16)
+    none = np.uint64(1 << 32)
+    smallest = np.full(texts * SLOTS, none, np.uint64)
     names, bounds, level = content, offsets, 0
-    kept = []
     while len(names):
         names, bounds = parse_level(names, bounds)
         level += 1
         sizes = np.diff(bounds)
         # A text that is down to one phrase is done; that phrase names all of it.
         counted = sizes == 1 if level < FIRST_LEVEL else sizes > 0
-        owner = np.repeat(np.arange(texts), sizes)
-        chosen = counted[owner]
-        kept.append((owner[chosen], names[chosen]))
+        owner = np.repeat(np.arange(texts, dtype=np.int32), sizes)
+        for at in range(0, len(names), PASS_BYTES):
+            of = owner[at:at + PASS_BYTES]
+            chosen = counted[of]
+            mixed = scramble(names[at:at + PASS_BYTES][chosen])
+            slot = of[chosen] * SLOTS + (mixed >> np.uint64(58)).astype(np.int64)
+            np.minimum.at(smallest, slot, (mixed >> np.uint64(26)) & np.uint64(0xFFFFFFFF))
         going = (sizes > 1)[owner]
         names, bounds = names[going], np.concatenate([[0], np.cumsum(np.where(sizes > 1, sizes, 0))])
-    if kept:
-        owner, names = (np.concatenate(part) for part in zip(*kept))
-        mixed = scramble(names)
-        slot = owner * SLOTS + (mixed >> np.uint64(58)).astype(np.int64)
-        packed = np.sort((slot.astype(np.uint64) << np.uint64(32)) | ((mixed >> np.uint64(26)) & np.uint64(0xFFFFFFFF)))
-        slot = (packed >> np.uint64(32)).astype(np.int64)
-        smallest = np.flatnonzero(np.diff(slot, prepend=-1))
-        found.ravel()[slot[smallest]] = (packed[smallest] & np.uint64(0xFFFF)) % np.uint64(EMPTY)
-    return found
+    found = np.where(smallest == none, np.uint64(EMPTY), (smallest & np.uint64(0xFFFF)) % np.uint64(EMPTY))
+    return found.astype(np.uint16).reshape(texts, SLOTS)
 
 
 def with_fingerprint(docs: DataFrame, text_col: str = "text", name: str = "fingerprint") -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from chainlens.llm.bounded import read_bounded
-from chainlens.llm.texts import passes, stretch_hashes
+from chainlens.llm.texts import PASS_BYTES, passes, stretch_hashes
 from chainlens.session import ship_package
 
 BUCKETS = 1 << 15
@@ -46,7 +46,24 @@ _KIND[[*b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"]] = 1
 
 
 def tokens(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(bucket of each token, first token of each document and the end) for a run of texts."""
+    """(bucket of each token, first token of each document and the end) for a run of texts.
+
+    A long text, which is a run of its own, is cut at white space and taken in parts.
+    """
+    if len(offsets) == 2 and len(content) > 2 * PASS_BYTES:
+        found, at = [], 0
+        while at < len(content):
+            to = at + PASS_BYTES
+            while to < len(content) and _KIND[content[to]]:
+                to += 1
+            found.append(_tokens(content[at:to], np.array([0, min(to, len(content)) - at]))[0])
+            at = to
+        buckets = np.concatenate(found)
+        return buckets, np.array([0, len(buckets)])
+    return _tokens(content, offsets)
+
+
+def _tokens(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(content):
         return np.empty(0, np.int64), np.zeros(len(offsets), np.int64)
     kind = _KIND[content]

@@ -14,7 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text that one vectorised pass takes at once. Temporary arrays are
-# about fifty times as large; a longer document makes a pass of its own.
+# about fifty times as large. A longer document is a run of its own, and those
+# who work on it take it in parts.
 PASS_BYTES = 1 << 18
 
 
@@ -49,11 +50,20 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def stretch_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each stretch ``values[starts[i]:starts[i + 1]]``; none may be empty.
 
-    Equal stretches have equal hashes wherever they stand.
+    Equal stretches have equal hashes wherever they stand. ``PASS_BYTES`` values
+    are weighed at once, whatever the length of a stretch.
     """
-    lengths = np.diff(starts, append=len(values))
-    place = np.arange(len(values)) - np.repeat(starts, lengths)
-    weights = np.full(int(lengths.max()) + 1, 0x9E3779B97F4A7C15, np.uint64)
+    factor = 0x9E3779B97F4A7C15
+    weights = np.full(min(len(values), PASS_BYTES), factor, np.uint64)
     np.multiply.accumulate(weights, out=weights)
-    sums = np.add.reduceat((values.astype(np.uint64) + np.uint64(1)) * weights[place], starts)
+    sums = np.zeros(len(starts), np.uint64)
+    for at in range(0, len(values), PASS_BYTES):
+        part = values[at:at + PASS_BYTES]
+        first, last = np.searchsorted(starts, at, "right") - 1, np.searchsorted(starts, at + len(part))
+        begins = np.maximum(starts[first:last] - at, 0)
+        place = np.arange(len(part)) - np.repeat(begins, np.diff(begins, append=len(part)))
+        found = np.add.reduceat((part.astype(np.uint64) + np.uint64(1)) * weights[place], begins)
+        # The first stretch may have begun in an earlier part, and its weights go on from there.
+        found[:1] *= np.uint64(pow(factor, at - min(at, int(starts[first])), 1 << 64))
+        sums[first:last] += found
     return scramble(sums)

@@ -9,12 +9,20 @@ judged in one pass without a join.
 
 Here the universe is every (host, path) key under which any url of the corpus
 could be listed. It is made distinct once; the levels are built from it by
-Spark and only their bits go to the driver, whose number is checked.
+Spark and only their bits go to the driver.
+
+The first filter is made just fine enough that about as many other keys pass as
+are listed, however large the corpus, so no later one is larger. Lists that are
+too long for one filter are cut into slices by a hash of the key. Each slice has
+a cascade of its own and judges the corpus in a pass of its own, so a task only
+holds the filters of one slice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +35,10 @@ from chainlens.llm.bounded import read_bounded
 from chainlens.llm.texts import scramble
 from chainlens.session import scratch_path, ship_package
 
-BITS_PER_KEY = 10
+# Two bits for each listed key and hash leave 39% of a filter's bits set.
+BITS_PER_HASH, SET_BITS = 2, 0.3935
 HASHES = 5
-# Words of 64 bits that one level may have: 128 MB, enough for 100 million keys.
+# Words of 64 bits that the first filter of a slice has at most, about: 128 MB.
 MOST_WORDS = 1 << 24
 
 
@@ -64,34 +73,43 @@ def key_hashes(keys: list[str]) -> np.ndarray:
 
 @dataclass
 class Cascade:
-    """Bloom filters whose levels hold listed keys and wrongly accepted ones in turn."""
+    """Bloom filters, with their number of hashes, that hold listed keys and wrongly accepted ones in turn."""
 
-    levels: list[np.ndarray]
+    levels: list[tuple[np.ndarray, int]]
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
         """Whether the keys with these 64-bit hashes are listed."""
         listed = np.zeros(len(hashes), bool)
         open_keys = np.arange(len(hashes))
-        for level, words in enumerate(self.levels):
-            inside = in_filter(words, hashes[open_keys], level)
+        for level, (words, count) in enumerate(self.levels):
+            inside = in_filter(words, hashes[open_keys], level, count)
             listed[open_keys[~inside]] = level % 2 == 1
             open_keys = open_keys[inside]
         listed[open_keys] = len(self.levels) % 2 == 1
         return listed
 
 
-def _positions(hashes: np.ndarray, level: int, bits: int) -> np.ndarray:
-    """``HASHES`` bit positions per key, other ones on every level."""
+def _positions(hashes: np.ndarray, level: int, bits: int, count: int) -> np.ndarray:
+    """``count`` bit positions per key, other ones on every level."""
     first = scramble(hashes.view(np.uint64) + np.uint64(2 * level + 1))
     second = scramble(first) | np.uint64(1)
-    return (first[:, None] + np.arange(HASHES, dtype=np.uint64) * second[:, None]) % np.uint64(bits)
+    return (first[:, None] + np.arange(count, dtype=np.uint64) * second[:, None]) % np.uint64(bits)
 
 
-def in_filter(words: np.ndarray, hashes: np.ndarray, level: int) -> np.ndarray:
-    at = _positions(hashes, level, 64 * len(words))
+def in_filter(words: np.ndarray, hashes: np.ndarray, level: int, count: int) -> np.ndarray:
+    at = _positions(hashes, level, 64 * len(words), count)
     return ((words[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1)).all(axis=1)
 
 
+def hashes_needed(listed: int, others: int) -> int:
+    """How many hashes the first filter needs to let no more of the ``others`` pass than are ``listed``."""
+    return max(HASHES, ceil(log(max(others, 1) / max(listed, 1)) / -log(SET_BITS)))
+
+
+def _count(keys: DataFrame) -> int:
+    return read_bounded(keys.agg(F.count(F.lit(1))), 1)[0][0].as_py()
+
+
 def build_cascade(universe: DataFrame, listed: DataFrame) -> Cascade:
     """A cascade that is exact for every ``hash`` in ``universe``.
 
@@ -103,19 +121,17 @@ def build_cascade(universe: DataFrame, listed: DataFrame) -> Cascade:
     ship_package(spark)
     listed = listed.distinct()
     inside, outside = listed, universe.join(listed, "hash", "left_anti").distinct()
-    levels: list[np.ndarray] = []
+    levels: list[tuple[np.ndarray, int]] = []
     while True:
-        count = read_bounded(inside.agg(F.count(F.lit(1))), 1)[0][0].as_py()
-        if not count and levels:
+        size = _count(inside)
+        if not size and levels:
             return Cascade(levels)
-        size = max(1, -(-count * BITS_PER_KEY // 64))
-        if size > MOST_WORDS:
-            raise ValueError(f"{count} keys need more than {MOST_WORDS} words of filter bits")
-        level = len(levels)
+        level, count = len(levels), HASHES if levels or not size else hashes_needed(size, _count(universe))
+        size = max(1, -(-size * BITS_PER_HASH * count // 64))
 
-        def mark(batches, level=level, size=size):
+        def mark(batches, level=level, size=size, count=count):
             for batch in batches:
-                at = _positions(batch.column(0).to_numpy(), level, 64 * size).ravel()
+                at = _positions(batch.column(0).to_numpy(), level, 64 * size, count).ravel()
                 yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).astype(np.int64)), pa.array(
                     np.left_shift(np.uint64(1), at & np.uint64(63)).view(np.int64))], ["word", "bits"])
 
@@ -123,12 +139,12 @@ def build_cascade(universe: DataFrame, listed: DataFrame) -> Cascade:
         found = read_bounded(marked, size)
         words = np.zeros(size, np.uint64)
         words[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-        levels.append(words)
+        levels.append((words, count))
         shared = spark.sparkContext.broadcast(words)
 
-        def wrong(batches, level=level, shared=shared):
+        def wrong(batches, level=level, shared=shared, count=count):
             for batch in batches:
-                yield batch.filter(pa.array(in_filter(shared.value, batch.column(0).to_numpy(), level)))
+                yield batch.filter(pa.array(in_filter(shared.value, batch.column(0).to_numpy(), level, count)))
 
         path = scratch_path(spark, "cascade")
         outside.mapInArrow(wrong, "hash bigint").write.parquet(path)
@@ -161,29 +177,48 @@ def with_verdicts(pages: DataFrame, rules: DataFrame, url_col: str = "url", othe
         found = [listing_keys(h, p, *reach) for h, p in zip(hosts.to_pylist(), paths.to_pylist())]
         return pa.array(found, pa.list_(pa.string()))
 
-    judged = pages.withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))})
+    judged = pages.withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col)),
+                                "_rule": F.lit(None).cast("string"), "_blocked": F.lit(False)})
     kept = scratch_path(spark, "url-keys")
     (judged.select(F.explode(keys("host", "path")).alias("key")).distinct().select(F.xxhash64("key").alias("hash")).write.parquet(kept))
     universe = spark.read.parquet(kept)
-    cascades = {}
-    for verdict in ("block", "allow"):
-        listed = keyed.filter(F.col("verdict") == verdict).select(F.xxhash64("key").alias("hash"))
-        cascades[verdict] = build_cascade(universe, listed)
-    shared = spark.sparkContext.broadcast(cascades)
-
-    @arrow_udf("struct<rule:string,verdict:string>")
-    def decide(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        found = [listing_keys(h, p, *reach) for h, p in zip(hosts.to_pylist(), paths.to_pylist())]
-        flat = [key for keys in found for key in keys]
+    listed = keyed.select("verdict", F.xxhash64("key").alias("hash"))
+    total = _count(listed)
+    slices = 1 + total * BITS_PER_HASH * (hashes_needed(total, _count(universe)) if total else 0) // (64 * MOST_WORDS)
+    for number in range(slices):
+        if number:
+            path = scratch_path(spark, "judged-pages")
+            judged.write.parquet(path)
+            judged = spark.read.parquet(path)
+        own = F.pmod("hash", F.lit(slices)) == number
+        judged = _judged(judged, keys, (number, slices), {verdict: build_cascade(
+            universe.filter(own), listed.filter((F.col("verdict") == verdict) & own).select("hash"))
+            for verdict in ("block", "allow")})
+    verdict = F.when(F.col("_rule").isNull(), otherwise).when(F.col("_blocked"), "block").otherwise("allow")
+    return judged.withColumns({"rule": F.col("_rule"), "verdict": verdict}).drop("_rule", "_blocked")
+
+
+def _judged(pages: DataFrame, keys: Callable, part: tuple[int, int], cascades: dict[str, Cascade]) -> DataFrame:
+    """``pages`` with the longest rule so far and whether it blocks, given the ``cascades`` of one slice of all keys."""
+    shared = pages.sparkSession.sparkContext.broadcast(cascades)
+    number, slices = part
+
+    @arrow_udf("struct<rule:string,blocked:boolean>")
+    def decide(listing: pa.Array, rules: pa.Array, blocks: pa.Array) -> pa.Array:
+        flat = listing.flatten().to_pylist()
         hashes = key_hashes(flat)
-        blocked, allowed = (shared.value[v].holds(hashes).tolist() for v in ("block", "allow"))
-        rows, at = [], 0
-        for keys in found:
-            hit = next((i for i in range(at, at + len(keys)) if blocked[i] or allowed[i]), None)
-            rows.append({"rule": None, "verdict": otherwise} if hit is None else
-                        {"rule": flat[hit], "verdict": "block" if blocked[hit] else "allow"})
-            at += len(keys)
-        return pa.array(rows, pa.struct([("rule", pa.string()), ("verdict", pa.string())]))
-
-    return (judged.withColumn("_judged", decide("host", "path"))
-            .withColumns({"rule": F.col("_judged.rule"), "verdict": F.col("_judged.verdict")}).drop("_judged"))
+        own = np.flatnonzero(hashes % slices == number)
+        blocked, hit = np.zeros(len(flat), bool), np.zeros(len(flat), bool)
+        blocked[own] = shared.value["block"].holds(hashes[own])
+        hit[own] = blocked[own] | shared.value["allow"].holds(hashes[own])
+        rules, blocks = rules.to_pylist(), blocks.to_pylist()
+        ends = np.cumsum(listing.value_lengths().to_numpy(zero_copy_only=False))
+        # Keys are listed from the longest on, so the last one written is the one that counts.
+        for at in np.flatnonzero(hit)[::-1].tolist():
+            row = int(np.searchsorted(ends, at, "right"))
+            if rules[row] is None or (-len(flat[at]), flat[at]) <= (-len(rules[row]), rules[row]):
+                rules[row], blocks[row] = flat[at], bool(blocked[at])
+        return pa.StructArray.from_arrays([pa.array(rules, pa.string()), pa.array(blocks, pa.bool_())], ["rule", "blocked"])
+
+    found = pages.withColumn("_found", decide(keys("host", "path"), "_rule", "_blocked"))
+    return found.withColumns({"_rule": F.col("_found.rule"), "_blocked": F.col("_found.blocked")}).drop("_found")

@@ -58,7 +58,7 @@ def test_near_duplicate_classes(docs):
     assert classes == {9: 3, 3: 3, 7: 3, 5: 5, 6: 5}
     kept = near_duplicates.drop_near_duplicates(docs(rows))
     assert kept.columns == docs([]).columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 5, 8]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 5, 8, 8]
     assert near_duplicates.near_duplicates(docs([])).count() == 0
 
 
@@ -74,6 +74,14 @@ def test_copies_without_an_id_are_dropped_too(docs):
     assert {r.text or "" for r in kept} in ({"", *texts}, {"", close, *texts[1:]})
 
 
+def test_of_a_repeated_id_only_the_copied_text_goes(docs):
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(500)}" for _ in range(300)) for _ in range(3)]
+    rows = [(3, texts[0], "a"), (8, texts[0], "a"), (8, texts[1], "a"), (8, texts[1], "b"), (9, texts[1], "a"), (2, texts[2], "a")]
+    kept = near_duplicates.drop_near_duplicates(docs(rows)).collect()
+    assert sorted((r.doc_id, texts.index(r.text)) for r in kept) == [(2, 2), (3, 0), (8, 1)]
+
+
 def test_mixture_reaches_targets_in_every_slot(docs, monkeypatch):
     monkeypatch.setattr(mixing, "SLOT_ROWS", 20)
     rows = [(i, "w " * (i % 7), ["a", "a", "a", "b", None][i % 5]) for i in range(1000)] + [(1000, None, "empty")]
@@ -200,6 +208,25 @@ def test_a_cascade_is_exact_over_its_universe(spark):
     assert len(cascade.levels) > 1
 
 
+def test_long_lists_are_cut_into_slices_without_a_wrong_verdict(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "MOST_WORDS", 1)
+    listed = {f"h{i}.com{path}": ["block", "allow"][(i + len(path)) % 2] for i in range(8) for path in ("/", "/a/")}
+    rules = spark.createDataFrame([(k.split("/")[0], k[k.index("/"):], v) for k, v in listed.items()],
+                                  "host string, path string, verdict string")
+    urls = [f"http://{sub}h{i}.com/{path}" for i in range(40) for sub in ("", "www.") for path in ("", "a/b", "b")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    got = {r.page_id: (r.rule, r.verdict) for r in url_filter.with_verdicts(pages, rules).collect()}
+    for page, url in enumerate(urls):
+        key = url.removeprefix("http://").removeprefix("www.").removesuffix("b")
+        assert got[page] == ((key, listed[key]) if key in listed else (None, "allow"))
+
+
+def test_the_first_filter_gets_finer_with_the_corpus():
+    assert url_filter.hashes_needed(1000, 5000) == url_filter.HASHES
+    for others in (10**6, 10**9, 10**12):
+        assert url_filter.SET_BITS ** url_filter.hashes_needed(1000, others) * others <= 1000
+
+
 def test_bounded_reads_refuse_more_rows(spark):
     with pytest.raises(ValueError):
         read_bounded(spark.range(3), 2)
