@@ -164,3 +164,17 @@ def monthly_address_types(tx: DataFrame) -> DataFrame:
     return counts.select("*", F.try_divide(
         F.col("p2sh_outputs").cast("double"),
         F.col("p2pkh_outputs") + F.col("p2sh_outputs")).alias("p2sh_share"))
+
+
+def monthly_miner_shares(tx: DataFrame) -> DataFrame:
+    """(month, miner, blocks, share): mined blocks per month and the address that each paid most.
+
+    Of equal amounts the first counts. Blocks whose largest output has no known
+    address, or that pay nothing, share one row with a NULL miner.
+    """
+    largest = F.array_position("output_values", F.array_max("output_values")) - 1
+    mined = (tx.filter("is_coinbase")
+             .select("tx_hash", "block_hash", month_start(F.col("block_time")).alias("month"),
+                     F.get("outputs", largest.cast("int")).alias("miner")).distinct()
+             .groupBy("month", "miner").agg(F.count(F.lit(1)).alias("blocks")))
+    return mined.withColumn("share", F.col("blocks") / F.sum("blocks").over(Window.partitionBy("month")))

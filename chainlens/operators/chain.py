@@ -190,3 +190,16 @@ def main_chain_monthly_activity(blocks: DataFrame, tx: DataFrame) -> DataFrame:
     chain_tx = (tx.select("tx_hash", "block_hash", "block_time", "value_sat").distinct()
                 .join(on_chain, "block_hash", "left_semi"))
     return monthly_activity(chain_blocks, chain_tx)
+
+
+def transaction_confirmations(blocks: DataFrame, tx: DataFrame) -> DataFrame:
+    """(tx_hash, confirmations): blocks of the best chain from the one that holds a transaction up to the tip.
+
+    A transaction in several of them counts from the one furthest from the tip,
+    and one in none of them has 0.
+    """
+    branch = cut_lineage(main_chain(blocks).select("block_hash", "height"))
+    depth = branch.agg(F.max("height")).scalar() - F.col("height") + 1
+    return (tx.select("tx_hash", "block_hash").distinct()
+            .join(branch.select("block_hash", depth.alias("_depth")), "block_hash", "left")
+            .groupBy("tx_hash").agg(F.coalesce(F.max("_depth"), F.lit(0)).cast("bigint").alias("confirmations")))

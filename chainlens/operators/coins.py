@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.columns import elapsed_seconds, month_start, sum_satoshis, to_btc
 from chainlens.operators.clusters import connected_components
+from chainlens.session import cut_lineage
 
 OUTPUT_KEY = ["tx_hash", "output_index"]
 INPUT_KEY = ["tx_hash", "input_index"]
 SECONDS_PER_DAY = 86400
+DAYS_PER_YEAR = 365
 
 
 def _named_output() -> list:
@@ -118,6 +120,21 @@ def address_balance_flows(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
                         to_btc(F.sum(F.col("_in") - F.col("_out")).over(so_far)).alias("balance_btc"))
 
 
+def _spenders(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
+    """(spender, address): the known addresses whose outputs each transaction spends."""
+    owners = outputs.filter(F.col("address").isNotNull()).select(*OUTPUT_KEY, "address").distinct()
+    return (inputs.select(F.col("tx_hash").alias("spender"), *_named_output()).distinct()
+            .join(owners, OUTPUT_KEY).select("spender", "address").distinct())
+
+
+def _wallets(addresses: DataFrame, spenders: DataFrame) -> DataFrame:
+    """(address, cluster): addresses spent together belong to one wallet, named by its smallest address."""
+    first = spenders.groupBy("spender").agg(F.min("address").alias("b"))
+    links = (spenders.join(first, "spender").filter(F.col("address") != F.col("b"))
+             .select(F.col("address").alias("a"), "b").distinct())
+    return connected_components(addresses, links)
+
+
 def wallet_holdings(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
     """(wallet, addresses, balance_sat, share): coins held by each wallet.
 
@@ -125,14 +142,68 @@ def wallet_holdings(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
     smallest address.
     """
     balances = address_balances(outputs, inputs)
-    owners = outputs.filter(F.col("address").isNotNull()).select(*OUTPUT_KEY, "address").distinct()
-    spenders = (inputs.select(F.col("tx_hash").alias("spender"), *_named_output()).distinct()
-                .join(owners, OUTPUT_KEY).select("spender", "address").distinct())
-    first = spenders.groupBy("spender").agg(F.min("address").alias("b"))
-    links = (spenders.join(first, "spender").filter(F.col("address") != F.col("b"))
-             .select(F.col("address").alias("a"), "b").distinct())
-    wallets = connected_components(balances.select("address"), links)
+    wallets = _wallets(balances.select("address"), _spenders(outputs, inputs))
     held = (balances.join(wallets, "address").groupBy(F.col("cluster").alias("wallet"))
             .agg(F.count(F.lit(1)).alias("addresses"), F.sum("balance_sat").alias("balance_sat")))
     total = balances.agg(F.sum("balance_sat").cast("double")).scalar()
     return held.withColumn("share", F.try_divide(F.col("balance_sat").cast("double"), total))
+
+
+def wallet_flows(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
+    """(payer, payee, transactions, value_sat): coins that wallets pay each other, without change.
+
+    All known addresses that a transaction spends from lie in one wallet, its
+    payer, so one of them is enough to find it. Transactions that spend from no
+    known address have no payer and are left out, as are outputs without an address.
+    """
+    paid = outputs.filter(F.col("address").isNotNull()).select(*OUTPUT_KEY, "address", "value_sat").distinct()
+    spenders = cut_lineage(_spenders(outputs, inputs))
+    wallets = cut_lineage(_wallets(paid.select("address").distinct(), spenders))
+    payers = (spenders.groupBy(F.col("spender").alias("tx_hash")).agg(F.min("address").alias("address"))
+              .join(wallets, "address").select("tx_hash", F.col("cluster").alias("payer")))
+    # What a transaction pays to one address is summed first, so that busy addresses bring fewer rows to the joins.
+    per_address = paid.groupBy("tx_hash", "address").agg(F.sum("value_sat").alias("value_sat"))
+    return (per_address.join(payers, "tx_hash").join(wallets, "address")
+            .filter(F.col("cluster") != F.col("payer"))
+            .groupBy("payer", F.col("cluster").alias("payee"), "tx_hash").agg(F.sum("value_sat").alias("value_sat"))
+            .groupBy("payer", "payee")
+            .agg(F.count(F.lit(1)).alias("transactions"), F.sum("value_sat").alias("value_sat")))
+
+
+def supply_by_age(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
+    """(month, age_years, value_btc, share): coins in existence at the end of each month, by full years held.
+
+    Months end at midnight, so an output's age in whole days there depends only
+    on the first midnight from its own time on. Outputs are therefore summed by
+    that day and by the months in which they appear and are spent. Only these
+    sums, whose number follows the calendar and not the ledger, are carried
+    forward to later months.
+    """
+    made, spent = month_start(F.col("block_time")), month_start(F.col("spent_time"))
+    day = F.to_date(F.col("block_time") + F.expr("INTERVAL '23:59:59.999999' HOUR TO SECOND"))
+
+    per_change = (coins(outputs, inputs).groupBy(day.alias("day"), made.alias("made"), spent.alias("spent"))
+                  .agg(F.count(F.lit(1)).alias("_n"), sum_satoshis(F.col("value_sat")).alias("_sat")))
+    # A clock that runs behind can time a spend before the output; such an output is never held at a month's end.
+    gone = F.when(F.col("spent").isNotNull(), F.greatest("made", "spent"))
+    changes = (per_change.select("day", F.inline(F.array(
+        F.struct(F.col("made").alias("month"), F.col("_n"), F.col("_sat")),
+        F.struct(gone.alias("month"), (-F.col("_n")).alias("_n"), (-F.col("_sat")).alias("_sat")))))
+        .filter(F.col("month").isNotNull()).groupBy("day", "month")
+        .agg(F.sum("_n").alias("_n"), F.sum("_sat").alias("_sat")))
+    by_month = Window.partitionBy("day").orderBy("month")
+    last = outputs.agg(F.max(month_start(F.col("block_time")))).scalar()
+    held = (changes.select("day", "month", F.sum("_n").over(by_month).alias("_n"),
+                           F.sum("_sat").over(by_month).alias("_sat"),
+                           F.add_months(F.lead("month").over(by_month), -1).alias("_until"))
+            .withColumn("_until", F.least("_until", last))
+            .filter((F.col("_n") > 0) & (F.col("month") <= F.col("_until"))))
+    days = F.date_diff(F.add_months("month", 1), F.col("day"))
+    ages = (held.select("day", "_n", "_sat", F.explode(
+        F.sequence("month", "_until", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+        .groupBy("month", F.floor(days / DAYS_PER_YEAR).cast("int").alias("age_years"))
+        .agg(F.sum("_sat").alias("_sat")))
+    # One row per month and age is left, so this window stays small.
+    total = F.sum("_sat").over(Window.partitionBy("month"))
+    return ages.select("month", "age_years", to_btc(F.col("_sat")).alias("value_btc"),
+                       F.try_divide(F.col("_sat").cast("double"), total.cast("double")).alias("share"))

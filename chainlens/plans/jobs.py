@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.operators import activity, addresses, events
-from chainlens.schemas import BLOCK_COLUMNS, BLOCKS, TRANSACTIONS, TX_COLUMNS
+from chainlens.schemas import BLOCK_COLUMNS, BLOCKS, COIN_INPUTS, TRANSACTIONS, TX_COLUMNS
 from chainlens.session import ensure_utc, scratch_folder
 from chainlens.sources import blockfiles, series, text
 from chainlens.sources.tables import read_by_month, write_by_month
@@ -211,3 +211,22 @@ def run_ingest(files: DataFrame, dst: str, allow_witness: bool = False) -> DataF
     result = keep_result(blockfiles.decoded_monthly_activity(decoded), dst)
     series.write_monthly_activity_series(result, _sub(dst, "activity-by-month"))
     return result
+
+
+def run_ingest_coins(files: DataFrame, dst: str) -> DataFrame:
+    """Decode block files into tables of outputs and of the inputs that spend them; returns the inputs.
+
+    Writes ``coin_inputs/`` and ``coin_outputs/`` partitioned by month, which
+    fees, balances and unspent outputs are derived from, and ``rejected/``
+    (path, offset, reason). Each record is decoded once. Records that repeat
+    give rows that repeat.
+    """
+    spark = files.sparkSession
+    ensure_utc(spark)
+    with scratch_folder(spark, "block-files") as spread, scratch_folder(spark, "decoded") as kept:
+        blockfiles.decode_block_files(blockfiles.one_file_per_task(files, spread)).write.parquet(kept)
+        decoded = spark.read.parquet(kept)
+        write_by_month(blockfiles.coin_inputs(decoded), _sub(dst, "coin_inputs"))
+        write_by_month(blockfiles.coin_outputs(decoded), _sub(dst, "coin_outputs"))
+        blockfiles.rejected_records(decoded).write.mode("overwrite").parquet(_sub(dst, "rejected"))
+    return spark.read.schema(COIN_INPUTS).parquet(_sub(dst, "coin_inputs")).drop("month")

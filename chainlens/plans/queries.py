@@ -306,6 +306,16 @@ def stale_block_rate(spark: SparkSession, folder: str) -> DataFrame:
     return chain.stale_block_rate(_blocks(spark, folder))
 
 
+def transaction_confirmations(spark: SparkSession, folder: str) -> DataFrame:
+    """How many blocks of the best chain confirm each transaction."""
+    return chain.transaction_confirmations(_blocks(spark, folder), _tx(spark, folder))
+
+
+def monthly_miner_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Which miners found which share of each month's blocks."""
+    return activity.monthly_miner_shares(_tx(spark, folder))
+
+
 def distinct_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """One row per block hash."""
     return chain.distinct_blocks(_blocks(spark, folder))
@@ -402,6 +412,16 @@ def wallet_holdings(spark: SparkSession, folder: str) -> DataFrame:
     return coins.wallet_holdings(*_coin_tables(spark, folder))
 
 
+def wallet_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """What likely wallets pay each other, without change."""
+    return coins.wallet_flows(*_coin_tables(spark, folder))
+
+
+def supply_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """How long the coins in existence at each month's end have been held."""
+    return coins.supply_by_age(*_coin_tables(spark, folder))
+
+
 def fifo_holding_time(spark: SparkSession, folder: str) -> DataFrame:
     """What each address spent per year and how long it had held that, first in, first out."""
     return lots.fifo_holding_time(*_coin_tables(spark, folder))
@@ -597,6 +617,12 @@ def ingest_block_files(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_ingest(read_block_files(spark, folder), scratch_path(spark, "ingest"))
 
 
+def ingest_coin_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode block files into linked input and output tables; returns the inputs."""
+    ensure_utc(spark)
+    return jobs.run_ingest_coins(read_block_files(spark, folder), scratch_path(spark, "ingest-coins"))
+
+
 # ----------------------------------------------------------------- streams
 # Each job reads the stored table as a stream of the files that have arrived, into a
 # new folder under the session's shared checkpoint folder, and returns the current result.

@@ -30,6 +30,14 @@ TRANSACTIONS = StructType([
     StructField("output_values", ArrayType(LongType())),
 ])
 
+COIN_INPUTS = StructType([
+    StructField("tx_hash", StringType()),
+    StructField("input_index", LongType()),
+    StructField("block_time", TimestampType()),
+    StructField("prev_tx_hash", StringType()),
+    StructField("prev_index", LongType()),
+])
+
 # Lines of text exports with the file they stand in.
 LINES = StructType([StructField("file", StringType()), StructField("line", StringType())])
 

@@ -42,14 +42,16 @@ _RECORD_ARROW = pa.schema([("path", pa.string()), ("offset", pa.int64()), ("leng
                            ("payload", pa.binary()), ("complete", pa.bool_())])
 
 TX_STRUCT = ("struct<tx_hash:string, value_sat:bigint, size_bytes:int, is_coinbase:boolean, "
-             "inputs:array<string>, outputs:array<string>, output_values:array<bigint>>")
+             "inputs:array<string>, outputs:array<string>, output_values:array<bigint>, "
+             "spent:array<struct<tx_hash:string, output_index:bigint>>>")
 DECODED_SCHEMA = (f"path string, offset bigint, block_hash string, prev_hash string, "
                   f"merkle_root string, block_seconds bigint, bits bigint, work decimal(38,0), "
                   f"version bigint, tx_count int, txs array<{TX_STRUCT}>, reason string")
 _TX_ARROW = pa.struct([("tx_hash", pa.string()), ("value_sat", pa.int64()),
                        ("size_bytes", pa.int32()), ("is_coinbase", pa.bool_()),
                        ("inputs", pa.list_(pa.string())), ("outputs", pa.list_(pa.string())),
-                       ("output_values", pa.list_(pa.int64()))])
+                       ("output_values", pa.list_(pa.int64())),
+                       ("spent", pa.list_(pa.struct([("tx_hash", pa.string()), ("output_index", pa.int64())])))])
 _DECODED_ARROW = pa.schema([
     ("path", pa.string()), ("offset", pa.int64()), ("block_hash", pa.string()),
     ("prev_hash", pa.string()), ("merkle_root", pa.string()), ("block_seconds", pa.int64()),
@@ -229,6 +231,27 @@ def decoded_outputs(decoded: DataFrame) -> DataFrame:
                     "o.address", "o.value_sat"))
 
 
+def coin_inputs(decoded: DataFrame) -> DataFrame:
+    """(tx_hash, input_index, block_time, prev_tx_hash, prev_index): the output that each input spends.
+
+    Inputs of new coins spend none and have no row.
+    """
+    txs = decoded.filter(F.col("reason").isNull()).select("block_time", F.explode("txs").alias("tx"))
+    return (txs.select("tx.tx_hash", "block_time", F.posexplode("tx.spent").alias("i", "s"))
+            .filter(F.col("s").isNotNull())
+            .select("tx_hash", F.col("i").cast("bigint").alias("input_index"), "block_time",
+                    F.col("s.tx_hash").alias("prev_tx_hash"), F.col("s.output_index").alias("prev_index")))
+
+
+def coin_outputs(decoded: DataFrame) -> DataFrame:
+    """(tx_hash, output_index, block_time, is_coinbase, address, value_sat): one row per output."""
+    txs = decoded.filter(F.col("reason").isNull()).select("block_time", F.explode("txs").alias("tx"))
+    pairs = F.arrays_zip(F.col("tx.outputs").alias("address"), F.col("tx.output_values").alias("value_sat"))
+    return (txs.select("tx.tx_hash", "block_time", "tx.is_coinbase", F.posexplode(pairs).alias("i", "o"))
+            .select("tx_hash", F.col("i").cast("bigint").alias("output_index"), "block_time", "is_coinbase",
+                    "o.address", "o.value_sat"))
+
+
 def rejected_records(decoded: DataFrame) -> DataFrame:
     """(path, offset, reason) of records that could not be decoded."""
     return decoded.filter(F.col("reason").isNotNull()).select("path", "offset", "reason")

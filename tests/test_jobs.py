@@ -4,7 +4,9 @@ import glob
 import os
 import re
 
+from chainlens.functions import codec
 from chainlens.plans import jobs, queries
+from chainlens.sources import blockfiles
 
 
 def _lines(folder):
@@ -83,3 +85,28 @@ def test_export_check_counts_every_line(spark, sf0001, tmp_path):
         queries.read_lines(spark, sf0001, name).count() for name in ("block_lines", "tx_lines"))
     assert sum(r.invalid_lines for r in checked) == queries.rejected_text_lines(spark, sf0001).count()
     assert all(r.valid_lines + r.invalid_lines == r.lines for r in checked)
+
+
+def test_coin_tables_from_block_files(spark, sf0001, tmp_path):
+    files = queries.read_block_files(spark, sf0001)
+    linked = jobs.run_ingest_coins(files, str(tmp_path))
+    decoded = blockfiles.decode_block_files(files)
+    assert linked.columns == ["tx_hash", "input_index", "block_time", "prev_tx_hash", "prev_index"]
+    want = [(block["txs"][t]["tx_hash"], i, s["tx_hash"], s["output_index"])
+            for row in files.collect() if row.path.endswith(".dat") and "blk" in row.path
+            for at, size, whole in codec.scan_records(row.content) if whole
+            for block in [decodable(row.content[at + 8:at + 8 + size])] if block
+            for t in range(block["tx_count"]) for i, s in enumerate(block["txs"][t]["spent"]) if s]
+    got = [(r.tx_hash, r.input_index, r.prev_tx_hash, r.prev_index) for r in linked.collect()]
+    assert sorted(got) == sorted(want) and want
+    outputs = spark.read.parquet(str(tmp_path / "coin_outputs"))
+    assert outputs.count() == blockfiles.decoded_outputs(decoded).count()
+    assert outputs.filter("month <> trunc(block_time, 'month')").count() == 0
+    assert spark.read.parquet(str(tmp_path / "rejected")).count() == blockfiles.rejected_records(decoded).count()
+
+
+def decodable(payload):
+    try:
+        return codec.parse_block(payload)
+    except codec.DecodeError:
+        return None
