@@ -2,10 +2,11 @@ r"""Chat transcripts from reply trees.
 
 A discussion is a tree of messages, each naming the one it answers. Every path
 from the first message to one without replies is a possible conversation. The
-paths are found by joining the messages with themselves: after n rounds each
-last message knows its path up to 2^n messages above it, so long threads need
-few rounds. Paths are ranked by the mean score of their messages, and each
-chosen one becomes one formatted conversation::
+paths are followed by joining the messages with themselves: after n rounds each
+message knows the sum of scores over 2^n messages up its path, so long threads
+need few rounds. Paths are ranked by the mean score of their messages. Only the
+chosen ones are then written out message by message, and each becomes one
+formatted conversation::
 
     <|im_start|>user
     Hello<|im_end|>
@@ -53,33 +54,51 @@ def thread_turns(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
                     "role", "text", F.lit(None).cast("double").alias("score")))
 
 
-def root_paths(messages: DataFrame) -> DataFrame:
-    """(tree, leaf, id, above): every message on the path of each leaf, ``above`` counted from the leaf.
+def ranked_leaves(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """(tree, leaf, path_score) of every path, and the jump tables that lead up it.
+
+    ``messages`` holds each (tree, id) once. In round n every message knows the
+    sum of the scores of the 2^n messages from itself up, and the message above
+    them. Jump table n holds (tree, id, up) with ``up`` the message 2^n above,
+    for every message that has one. So there is one row per message, however
+    many paths lead through it.
 
     A message whose parent is null or absent starts a tree. Messages that only
     answer each other in a circle have no leaf and no path; a reply to such a
     circle has no first message and is an error.
     """
-    nodes = messages.select("tree", "id", "parent")
-    known = nodes.select("tree", F.col("id").alias("parent")).distinct()
-    hops = cut_lineage(nodes.join(known, ["tree", "parent"], "left_semi")
-                       .select("tree", "id", F.col("parent").alias("up")))
-    answered = hops.select("tree", F.col("up").alias("id")).distinct()
-    paths = cut_lineage(nodes.join(answered, ["tree", "id"], "left_anti")
-                        .select("tree", F.col("id").alias("leaf"), "id", F.lit(0).cast("bigint").alias("above")))
-    longest = read_bounded(nodes.agg(F.count(F.lit(1))), 1)[0][0].as_py()
-    reach = 1
-    while True:
-        further = cut_lineage(paths.join(hops, ["tree", "id"])
-                              .select("tree", "leaf", F.col("up").alias("id"), (F.col("above") + reach).alias("above")))
-        if further.isEmpty():
-            return paths
-        reach *= 2
-        if reach > 2 * longest:
-            raise ValueError("a message answers a circle of messages")
-        paths = paths.unionByName(further)
-        after = hops.select("tree", F.col("id").alias("up"), F.col("up").alias("top"))
-        hops = cut_lineage(hops.join(after, ["tree", "up"]).select("tree", "id", F.col("top").alias("up")))
+    known = messages.select("tree", F.col("id").alias("parent"), F.lit(True).alias("_known"))
+    nodes = cut_lineage(messages.join(known, ["tree", "parent"], "left").select(
+        "tree", "id", F.when(F.col("_known"), F.col("parent")).alias("up"),
+        F.coalesce("score", F.lit(0.0)).alias("total"), F.lit(1).cast("bigint").alias("n")))
+    answered = nodes.filter("up is not null").select("tree", F.col("up").alias("id")).distinct()
+    per_tree = nodes.groupBy("tree").agg(F.count(F.lit(1)).alias("n"))
+    longest = read_bounded(per_tree.agg(F.coalesce(F.max("n"), F.lit(0))), 1)[0][0].as_py()
+    done, active, jumps = nodes.filter("up is null"), nodes.filter("up is not null"), []
+    while not active.isEmpty():
+        if 2 ** len(jumps) >= longest:
+            if not active.join(answered, ["tree", "id"], "left_anti").isEmpty():
+                raise ValueError("a message answers a circle of messages")
+            break
+        jumps.append(active.select("tree", "id", "up"))
+        above = done.unionByName(active).select(
+            "tree", F.col("id").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"), F.col("n").alias("_n"))
+        moved = cut_lineage(active.join(above, ["tree", "up"]).select(
+            "tree", "id", F.col("_up").alias("up"), (F.col("total") + F.col("_total")).alias("total"),
+            (F.col("n") + F.col("_n")).alias("n")))
+        done, active = done.unionByName(moved.filter("up is null")), moved.filter("up is not null")
+    return (done.join(answered, ["tree", "id"], "left_anti")
+            .select("tree", F.col("id").alias("leaf"), (F.col("total") / F.col("n")).alias("path_score"))), jumps
+
+
+def root_paths(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """(tree, leaf, id, above): every message on the path of each of ``leaves``, ``above`` counted from the leaf."""
+    paths = leaves.select("tree", "leaf", F.col("leaf").alias("id"), F.lit(0).cast("bigint").alias("above"))
+    for n, jump in enumerate(jumps):
+        paths = cut_lineage(paths)
+        paths = paths.unionByName(paths.join(jump, ["tree", "id"]).select(
+            "tree", "leaf", F.col("up").alias("id"), (F.col("above") + 2 ** n).alias("above")))
+    return paths
 
 
 def conversations(messages: DataFrame, branches: int = 1, learn: str = "assistant") -> DataFrame:
@@ -96,11 +115,10 @@ def conversations(messages: DataFrame, branches: int = 1, learn: str = "assistan
                 .groupBy("tree", "id").agg(F.min(F.struct("parent", "role", "text", "score")).alias("m"))
                 .select("tree", "id", "m.*"))
     messages = cut_lineage(messages)
-    paths = root_paths(messages)
-    scores = (paths.join(messages.select("tree", "id", "score"), ["tree", "id"])
-              .groupBy("tree", "leaf").agg(F.avg(F.coalesce("score", F.lit(0.0))).alias("path_score")))
+    leaves, jumps = ranked_leaves(messages)
     by_score = Window.partitionBy("tree").orderBy(F.col("path_score").desc(), "leaf")
-    chosen = scores.withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= branches)
+    chosen = cut_lineage(leaves.withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= branches))
+    paths = root_paths(chosen, jumps)
 
     role = F.replace(escape(F.coalesce("role", F.lit(""))), F.lit("\n"), F.lit(BREAK))
     head = F.concat(F.lit(START), role, F.lit("\n"))

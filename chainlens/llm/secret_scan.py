@@ -212,7 +212,10 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     if "-----BEGIN " in text:
         blocks += _key_blocks(text)
     if blocks:
-        candidates = [c for c in candidates if not any(a <= c[0] < b for a, b, _ in blocks)] + blocks
+        blocks.sort()
+        starts, reach = [b[0] for b in blocks], [0, *accumulate((b[1] for b in blocks), max)]
+        # What lies in a block starts before the furthest end of the blocks that start up to there.
+        candidates = [c for c in candidates if c[0] >= reach[bisect_right(starts, c[0])]] + blocks
     spans |= {(a, 4, b) for a, b, data in candidates if is_der_key(data)}
     spans |= {(a, 5, b) for a, b, data in candidates if is_ssh_key(data)}
     return sorted(spans)

@@ -7,8 +7,9 @@ product of the two remaining lengths (Cauchy-Schwarz); candidates that cannot
 reach the k-th best score any more are dropped and the rest are packed
 together, so later blocks touch fewer of them. Results are exact.
 
-Queries and candidates are dealt into blocks of bounded size. Each pair of
-blocks is one group of work with at most k results per query, and the best k
+Queries and candidates are dealt into blocks of bounded size. A block is packed
+into one row, in the smallest type of whole number that holds its values, and
+only packed blocks are copied. Each pair of blocks is one group of work with at most k results per query, and the best k
 of those are the answer. Every query meets every candidate, as an exact search
 over a stated set of queries has to, but no pair of rows becomes a row.
 """
@@ -50,6 +51,22 @@ def _columns(vectors: pa.ChunkedArray) -> np.ndarray:
     return np.ascontiguousarray(out.T)
 
 
+def _pack(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+    """One row with the ids and the columns of a block, in order of id."""
+    rows = rows.sort_by("id")
+    columns = _columns(rows["vector"])
+    kind = next(t for t in ("int8", "int16", "int32", "int64") if np.abs(columns).max(initial=0) <= np.iinfo(t).max)
+    return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "ids": [rows["id"].to_numpy().tobytes()],
+                     "kind": [kind], "values": [columns.astype(kind).tobytes()]})
+
+
+def _unpack(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The (dimensions, rows) matrix and the ids of a packed block."""
+    row = block.to_pylist()[0]
+    ids = np.frombuffer(row["ids"], np.int64)
+    return np.frombuffer(row["values"], row["kind"]).reshape(-1, len(ids)).astype(np.float64), ids
+
+
 def _rest(columns: np.ndarray) -> np.ndarray:
     """Length of each vector over the dimensions from every block boundary on: (blocks + 1, rows)."""
     squares = [np.square(columns[at:at + STEP]).sum(axis=0) for at in range(0, len(columns), STEP)]
@@ -108,22 +125,26 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     candidate_blocks = -(-size[0][0].as_py() // CANDIDATE_BLOCK) or 1
     query_blocks = -(-size[1][0].as_py() // QUERY_BLOCK) or 1
 
+    def packed(rows: DataFrame, blocks: int, *by: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(*by), F.lit(blocks)).cast("int")
+        return (rows.select(block.alias("block"), "id", "vector").groupBy("block")
+                .applyInArrow(_pack, "block int, ids binary, kind string, values binary"))
+
     def every(blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-    queries = (rows.filter("query").groupBy("id").agg(F.min("vector").alias("vector"))
-               .withColumn("q", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int"))
+    distinct = rows.filter("query").groupBy("id").agg(F.min("vector").alias("vector"))
+    queries = (packed(distinct, query_blocks, "id").withColumnRenamed("block", "q")
                .withColumn("c", every(candidate_blocks)))
-    candidates = (rows.select("id", "vector").withColumn("q", every(query_blocks))
-                  .withColumn("c", F.pmod(F.xxhash64("id", "vector"), F.lit(candidate_blocks)).cast("int")))
+    candidates = (packed(rows, candidate_blocks, "id", "vector").withColumnRenamed("block", "c")
+                  .withColumn("q", every(query_blocks)))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        right = right.sort_by("id")
         found = []
         if left.num_rows and right.num_rows:
-            query_ids = left["id"].to_numpy()
-            found = [(np.full(len(ids), query_ids[at]), ids, scores.astype(np.int64)) for at, ids, scores in
-                     best(_columns(left["vector"]), query_ids, _columns(right["vector"]), right["id"].to_numpy(), k)]
+            (wanted, query_ids), (columns, candidate_ids) = _unpack(left), _unpack(right)
+            found = [(np.full(len(ids), query_ids[at]), ids, scores.astype(np.int64))
+                     for at, ids, scores in best(wanted, query_ids, columns, candidate_ids, k)]
         columns = [np.concatenate(c) for c in zip(*found)] or [np.empty(0, np.int64)] * 3
         return pa.table([pa.array(c, pa.int64()) for c in columns], ["query_id", "id", "score"])
 

@@ -108,8 +108,11 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
 def _store(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path as Spark writes it, and the path in it."""
-    if uri.startswith("file:"):
-        uri = "file:///" + uri[5:].lstrip("/")
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        uri = "file:///" + rest.lstrip("/")
+    elif scheme in ("s3a", "s3n"):
+        uri = f"s3:{rest}"
     return fs.FileSystem.from_uri(uri)
 
 
@@ -135,8 +138,8 @@ def records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes, bytes]]:
 def _rewrite(source: str, folder: str) -> int:
     """Write the archive ``source`` into ``folder`` with a member per record, and its index; returns the records.
 
-    Both files get their names only when they are whole, so a task that is run
-    again leaves the same result.
+    Both files get their names only when they are whole. A task that is run
+    again writes the same bytes, so a file that has its name already stays.
     """
     store, path = _store(source)
     target, base = _store(folder)
@@ -155,21 +158,26 @@ def _rewrite(source: str, folder: str) -> int:
             offset += len(member)
     with target.open_output_stream(f"{own}.index", compression=None) as out:
         out.write("".join(f"{line}\n" for line in lines).encode())
-    target.move(f"{own}.warc", f"{base}/{name}")
-    target.move(f"{own}.index", f"{base}/{name}{INDEX_SUFFIX}")
+    for written, final in ((f"{own}.warc", f"{base}/{name}"), (f"{own}.index", f"{base}/{name}{INDEX_SUFFIX}")):
+        if target.get_file_info(final).type == fs.FileType.NotFound:
+            target.move(written, final)
+        else:
+            target.delete_file(written)
     return len(lines)
 
 
 def normalise(spark: SparkSession, archives: str, folder: str) -> DataFrame:
     """Rewrite the gzip archives in ``archives`` into ``folder`` with a member per record; returns the offset index.
 
-    ``folder`` must be one that all tasks can write to. The index has a row per
+    ``folder`` must be new or empty, and one that all tasks can write to. The index has a row per
     record: (archive, offset, length, record_id, record_type, uri). An empty
     folder of archives gives an empty index.
     """
     ship_package(spark)
     target, base = _store(folder)
     target.create_dir(base, recursive=True)
+    if target.get_file_info(fs.FileSelector(base)):
+        raise ValueError(f"{folder} is not empty")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -131,6 +131,8 @@ def test_archives_round_trip(spark):
             assert r.refers_to == (f"<urn:page:{first[i]}>" if i in first else None)
             assert r.payload == (None if i in first else (text or "").encode())
             assert r.uri == (None if i == 4 else f"http://h/{i}%0D%0Ax")
+    with pytest.raises(ValueError):
+        warc.normalise(spark, written, written)
     nothing = scratch_path(spark, "test-archives")
     warc.write_archives(pages.limit(0), nothing)
     assert warc.read_records(warc.normalise(spark, nothing, scratch_path(spark, "test-seekable"))).count() == 0
@@ -154,6 +156,29 @@ def test_best_branches_of_a_reply_tree(spark):
     assert reply_trees.conversations(messages.limit(0)).count() == 0
 
 
+def test_only_chosen_paths_are_written_out(spark):
+    # A made-up thread in which every second message has no reply.
+    rows = [("t", i, None if i == 0 else i - 1 - (i % 2 == 0), "user", str(i), float(i)) for i in range(200)]
+    messages = spark.createDataFrame(rows, "tree string, id bigint, parent bigint, role string, text string, score double")
+    leaves, jumps = reply_trees.ranked_leaves(messages)
+    up = {r[1]: r[2] for r in rows}
+
+    def path(leaf):
+        return [leaf, *path(up[leaf])] if leaf is not None else []
+    want = {leaf: path(leaf) for leaf in up.keys() - set(up.values())}
+    got = {r.leaf: r.path_score for r in leaves.collect()}
+    assert got == pytest.approx({leaf: sum(p) / len(p) for leaf, p in want.items()}) and len(got) > 90
+    best = max(got, key=got.get)
+    found = reply_trees.root_paths(leaves.filter(F.col("leaf") == best), jumps).orderBy("above").collect()
+    assert [r.id for r in found] == want[best] and [r.above for r in found] == list(range(len(found)))
+
+
+def test_replies_to_a_circle_are_an_error(spark):
+    messages = spark.createDataFrame([("t", 1, 2), ("t", 2, 1), ("t", 3, 1)], "tree string, id bigint, parent bigint")
+    with pytest.raises(ValueError):
+        reply_trees.ranked_leaves(messages.withColumn("score", F.lit(1.0)))
+
+
 def test_long_threads_keep_their_order(spark):
     turns = spark.range(150).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.lit("user").alias("role"),
                                     F.col("id").cast("string").alias("text"))
