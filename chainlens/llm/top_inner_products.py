@@ -148,6 +148,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, id_col
         columns = [np.concatenate(c) for c in zip(*found)] or [np.empty(0, np.int64)] * 3
         return pa.table([pa.array(c, pa.int64()) for c in columns], ["query_id", "id", "score"])
 
+    # Packed blocks are small next to the work of searching them, so the number of tasks must not follow their size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    queries, candidates = (side.repartition(tasks, "q", "c") for side in (queries, candidates))
     found = (queries.groupBy("q", "c").cogroup(candidates.groupBy("q", "c"))
              .applyInArrow(search, "query_id bigint, id bigint, score bigint"))
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
