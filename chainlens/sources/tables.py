@@ -20,7 +20,7 @@ from chainlens.functions.columns import month_start
 from chainlens.session import scratch_folder
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table has been written at ``path``."""
     try:
         spark.read.parquet(path).schema
@@ -83,7 +83,7 @@ def upsert(batch: DataFrame, path: str, key: list[str], time_column: str = "bloc
 def _merge(spark: SparkSession, incoming: DataFrame, path: str, key: list[str],
            schema: StructType) -> None:
     """Put ``incoming``, one row per key with its month, in place of the table's rows of its keys."""
-    if not _exists(spark, path):
+    if not table_exists(spark, path):
         _write_partitions(incoming, path, "month")
         return
     existing = read_by_month(spark, path, schema)

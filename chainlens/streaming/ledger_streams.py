@@ -32,13 +32,16 @@ from chainlens.operators.events import address_events, output_address_events
 from chainlens.schemas import SPEND, TRANSACTIONS, TX_COLUMNS
 from chainlens.session import ship_package
 from chainlens.sources import blockfiles, text
-from chainlens.sources.tables import read_by_month
+from chainlens.sources.tables import read_by_month, table_exists
 from chainlens.streaming.address_state import DELTA_COLUMNS, DELTA_SCHEMA, AddressUseState
 
 BATCH = "batch_id"
 # Files taken into one micro-batch by default: enough to keep a large cluster busy,
 # few enough that a batch and its retry stay bounded.
 FILES_PER_BATCH = 1000
+# Batches of a changelog between two snapshots of its current rows, and the ending of the folder they are kept in.
+BATCHES_PER_SNAPSHOT = 50
+SNAPSHOTS = "-snapshots"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -92,15 +95,30 @@ def _run(stream: DataFrame, handler, checkpoint: str, every: str | None = None
     return _start(stream.writeStream.foreachBatch(handler), checkpoint, every)
 
 
-def _changelog(path: str):
+def _changelog(path: str, key: list[str]):
     def handler(df: DataFrame, batch_id: int) -> None:
         _write_batch(df, path, batch_id)
+        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0 and table_exists(df.sparkSession, path):
+            _write_batch(latest(df.sparkSession, path, key, batch_id), path + SNAPSHOTS, batch_id)
     return handler
 
 
-def latest(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """Current rows of a changelog: for each key, its row from the latest batch."""
+def latest(spark: SparkSession, path: str, key: list[str], before: int | None = None) -> DataFrame:
+    """Current rows of a changelog: for each key, its row from the latest batch.
+
+    Every ``BATCHES_PER_SNAPSHOT`` batches the current rows are written as a
+    snapshot. Only the newest one (of a batch below ``before``, if given) and the
+    batches after it are read, so reading costs the same however long the stream
+    has run. Nothing reads the older batches again; they can be deleted.
+    """
     log = spark.read.parquet(path)
+    if table_exists(spark, path + SNAPSHOTS):
+        snapshots = spark.read.parquet(path + SNAPSHOTS)
+        if before is not None:
+            snapshots = snapshots.filter(F.col(BATCH) < before)
+        newest = snapshots.agg(F.max(BATCH)).first()[0]
+        if newest is not None:
+            log = log.filter(F.col(BATCH) > newest).unionByName(snapshots.filter(F.col(BATCH) == newest))
     values = [c for c in log.columns if c not in key and c != BATCH]
     newest = log.groupBy(*key).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
     return newest.select(*key, "_row.*")
@@ -153,13 +171,13 @@ def run_monthly_activity(blocks: DataFrame, tx: DataFrame, checkpoint: str, out:
         F.sum("_b").cast("bigint").alias("blocks"),
         F.sum("_t").cast("bigint").alias("transactions"),
         F.coalesce(sum_satoshis(F.col("_v")), F.lit(0)).alias("satoshis"))
-    return _run_update(totals, _sub(out, "monthly"), checkpoint, every)
+    return _run_update(totals, _sub(out, "monthly"), ["month"], checkpoint, every)
 
 
-def _run_update(aggregated: DataFrame, path: str, checkpoint: str, every: str | None = None
-                ) -> StreamingQuery | None:
+def _run_update(aggregated: DataFrame, path: str, key: list[str], checkpoint: str,
+                every: str | None = None) -> StreamingQuery | None:
     use_disk_state_store(aggregated.sparkSession)
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(_changelog(path))
+    writer = aggregated.writeStream.outputMode("update").foreachBatch(_changelog(path, key))
     return _start(writer, checkpoint, every)
 
 
@@ -177,7 +195,7 @@ def run_new_addresses(tx: DataFrame, checkpoint: str, out: str,
     """Keep each output address's first-seen time; a late row can move it earlier."""
     first = output_address_events(tx).groupBy("address").agg(
         F.min("block_time").alias("first_seen"))
-    return _run_update(first, _sub(out, "first_seen"), checkpoint, every)
+    return _run_update(first, _sub(out, "first_seen"), ["address"], checkpoint, every)
 
 
 def new_addresses_result(spark: SparkSession, out: str) -> DataFrame:
@@ -191,7 +209,7 @@ def run_address_use_counts(tx: DataFrame, checkpoint: str, out: str,
                            every: str | None = None) -> StreamingQuery | None:
     """Keep each address's use count up to date."""
     counts = address_events(tx).groupBy("address").agg(F.count(F.lit(1)).alias("use_count"))
-    return _run_update(counts, _sub(out, "use_counts"), checkpoint, every)
+    return _run_update(counts, _sub(out, "use_counts"), ["address"], checkpoint, every)
 
 
 def address_use_counts_result(spark: SparkSession, out: str) -> DataFrame:

@@ -124,3 +124,21 @@ def test_block_files_that_arrive_after_a_stop_are_added_once(spark, tmp_path):
         _land(spark, landing, [[(f"/x/blk{n:05}.dat", bytearray(record * n))] for n in files], schema)
         streams.run_ingest_block_files(streams.arriving_rows(spark, landing, schema, files_per_batch=1), progress, out)
     assert [(r.blocks, r.transactions) for r in streams.ingested_monthly_activity(spark, out).collect()] == [(6, 6)]
+
+
+def test_results_read_only_what_came_after_the_last_snapshot(spark, tmp_path, monkeypatch):
+    # Made-up arrivals, one file a batch; the stream stops and goes on between them.
+    monkeypatch.setattr(streams, "BATCHES_PER_SNAPSHOT", 2)
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for n in range(5):
+        (spark.createDataFrame(_tx([(n, ["A"], [f"B{n}", "C" if n == 0 else "D"])]), TRANSACTIONS).coalesce(1)
+         .write.mode("append").parquet(landing))
+        streams.run_address_use_counts(_arriving(spark, landing), ckpt, out)
+    result = streams.address_use_counts_result(spark, out)
+    assert dict(result.collect()) == {"A": 5, "C": 1, "D": 4, **{f"B{n}": 1 for n in range(5)}}
+    # The state is changed behind the stream's back: batches up to the snapshot are no longer looked at.
+    changed = spark.createDataFrame([("A", 99)], "address string, use_count bigint")
+    streams._write_batch(changed, f"{out}/use_counts", 1)
+    assert dict(streams.address_use_counts_result(spark, out).collect())["A"] == 5
+    streams._write_batch(changed, f"{out}/use_counts", 4)
+    assert dict(streams.address_use_counts_result(spark, out).collect())["A"] == 99
