@@ -116,9 +116,8 @@ def latest(spark: SparkSession, path: str, key: list[str], before: int | None =
         snapshots = spark.read.parquet(path + SNAPSHOTS)
         if before is not None:
             snapshots = snapshots.filter(F.col(BATCH) < before)
-        newest = snapshots.agg(F.max(BATCH)).first()[0]
-        if newest is not None:
-            log = log.filter(F.col(BATCH) > newest).unionByName(snapshots.filter(F.col(BATCH) == newest))
+        newest = F.coalesce(snapshots.agg(F.max(BATCH)).scalar(), F.lit(-1))
+        log = log.filter(F.col(BATCH) > newest).unionByName(snapshots.filter(F.col(BATCH) == newest))
     values = [c for c in log.columns if c not in key and c != BATCH]
     newest = log.groupBy(*key).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
     return newest.select(*key, "_row.*")
