@@ -142,3 +142,24 @@ def test_results_read_only_what_came_after_the_last_snapshot(spark, tmp_path, mo
     assert dict(streams.address_use_counts_result(spark, out).collect())["A"] == 5
     streams._write_batch(changed, f"{out}/use_counts", 4)
     assert dict(streams.address_use_counts_result(spark, out).collect())["A"] == 99
+
+
+def test_address_statistics_keep_their_state_without_python(spark, tmp_path, capsys):
+    landing, out, progress = (str(tmp_path / folder) for folder in ("in", "out", "progress"))
+    _land(spark, landing, BEFORE, TRANSACTIONS)
+    query = streams.run_address_use_statistics(_arriving(spark, landing), progress, out, every="1 second")
+    try:
+        query.processAllAvailable()
+        query.explain()
+    finally:
+        query.stop()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Python" not in plan and "Pandas" not in plan
+
+
+def test_address_statistics_of_a_stream_without_rows(spark, tmp_path):
+    landing, out, progress = (str(tmp_path / folder) for folder in ("in", "out", "progress"))
+    _land(spark, landing, [[]], TRANSACTIONS)
+    streams.run_address_use_statistics(_arriving(spark, landing), progress, out)
+    row = streams.address_use_statistics_result(spark, out).first()
+    assert (row.unique_addresses, row.single_use, row.avg_uses, row.avg_hold_s) == (0, 0, None, None)
