@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlens.session import cut_lineage
+from chainlens.session import write_round
 
 # Share of a rank that is spread evenly, and the relative change at which ranks count as settled.
 SPREAD, SETTLED = 0.15, 1e-4
@@ -28,13 +28,13 @@ def payment_graph(tx: DataFrame) -> tuple[DataFrame, DataFrame]:
         return F.array_distinct(F.filter(column, lambda a: a.isNotNull()))
 
     lists = tx.select(known("inputs").alias("_in"), known("outputs").alias("_out"))
-    addresses = cut_lineage(lists.select(F.explode(F.array_union("_in", "_out")).alias("address")).distinct()
+    addresses = write_round(lists.select(F.explode(F.array_union("_in", "_out")).alias("address")).distinct()
                             .select(F.monotonically_increasing_id().alias("id"), "address"))
     pairs = (lists.filter(F.size("_out") > 0).select(F.explode("_in").alias("_from"), "_out")
              .select("_from", F.explode("_out").alias("_to")).filter(F.col("_from") != F.col("_to")).distinct())
     payers = addresses.select(F.col("id").alias("payer"), F.col("address").alias("_from"))
     payees = addresses.select(F.col("id").alias("payee"), F.col("address").alias("_to"))
-    return addresses, cut_lineage(pairs.join(payers, "_from").join(payees, "_to").select("payer", "payee"))
+    return addresses, write_round(pairs.join(payers, "_from").join(payees, "_to").select("payer", "payee"))
 
 
 def address_rank(tx: DataFrame, settled: float = SETTLED) -> DataFrame:
@@ -48,7 +48,7 @@ def address_rank(tx: DataFrame, settled: float = SETTLED) -> DataFrame:
     """
     addresses, pays = payment_graph(tx)
     parts = pays.groupBy("payer").agg(((1 - SPREAD) / F.count(F.lit(1))).alias("_part"))
-    shares = cut_lineage(pays.join(parts, "payer"))
+    shares = write_round(pays.join(parts, "payer"))
     ranks = addresses.select("id", F.lit(1.0).alias("rank"), F.lit(0.0).alias("_before"))
     while not ranks.filter(F.col("rank") > F.col("_before") * (1 + settled)).isEmpty():
         for _ in range(ROUNDS_TOGETHER):
@@ -56,7 +56,7 @@ def address_rank(tx: DataFrame, settled: float = SETTLED) -> DataFrame:
                         .groupBy(F.col("payee").alias("id")).agg(F.sum(F.col("rank") * F.col("_part")).alias("_in")))
             ranks = (ranks.select("id", F.col("rank").alias("_before")).join(received, "id", "left")
                      .select("id", (1 + F.coalesce("_in", F.lit(0.0))).alias("rank"), "_before"))
-        ranks = cut_lineage(ranks)
+        ranks = write_round(ranks)
     total = ranks.agg(F.sum("rank")).scalar()
     return addresses.join(ranks, "id").select("address", (F.col("rank") / total).alias("rank"))
 
@@ -68,22 +68,27 @@ def payment_core(tx: DataFrame) -> DataFrame:
     very many steps. Here each address starts with its number of links and
     lowers it to the largest k for which at least k neighbours still have k or
     more, until no number falls. Neighbours are counted by their number, so a
-    busy address is a few rows.
+    busy address is a few rows. After the first round only addresses are looked
+    at of which a neighbour fell below their own number; they soon become few.
     """
     addresses, pays = payment_graph(tx)
-    links = cut_lineage(pays.select(F.explode(F.array(
+    links = write_round(pays.select(F.explode(F.array(
         F.struct(F.col("payer").alias("id"), F.col("payee").alias("other")),
         F.struct(F.col("payee").alias("id"), F.col("payer").alias("other")))).alias("l")).select("l.*").distinct())
-    cores = cut_lineage(links.groupBy("id").agg(F.count(F.lit(1)).alias("core"), F.lit(True).alias("_fell")))
+    cores = write_round(links.groupBy("id").agg(F.count(F.lit(1)).alias("core")))
     downwards = Window.partitionBy("id").orderBy(F.col("_seen").desc())
-    while not cores.filter("_fell").isEmpty():
+    unsure = cores
+    while not unsure.isEmpty():
         others = cores.select(F.col("id").alias("other"), F.col("core").alias("_other"))
-        counted = (links.join(others, "other").join(cores.select("id", "core"), "id")
+        counted = (links.join(unsure, "id").join(others, "other")
                    .groupBy("id", "core", F.least("core", "_other").alias("_seen")).agg(F.count(F.lit(1)).alias("_links")))
         supported = F.least("_seen", F.sum("_links").over(downwards))
-        cores = cut_lineage(counted.select("id", "core", supported.alias("_k")).groupBy("id", "core")
-                            .agg(F.max("_k").alias("_k"))
-                            .select("id", F.col("_k").alias("core"), (F.col("_k") < F.col("core")).alias("_fell")))
+        lower = counted.select("id", supported.alias("_k")).groupBy("id").agg(F.max("_k").alias("_k"))
+        cores = write_round(cores.select("id", F.col("core").alias("_before")).join(lower, "id", "left")
+                            .select("id", F.coalesce("_k", "_before").alias("core"), "_before"))
+        fell = cores.filter("core < _before").select(F.col("id").alias("other"), F.col("core").alias("_to"), "_before")
+        unsure = write_round(links.join(fell, "other").join(cores.select("id", "core"), "id")
+                             .filter("core > _to and core <= _before").select("id", "core").distinct())
     return (addresses.join(cores, "id", "left")
             .select("address", F.coalesce("core", F.lit(0)).cast("bigint").alias("core")))
 
@@ -98,9 +103,9 @@ def trading_triangles(tx: DataFrame) -> DataFrame:
     """
     addresses, pays = payment_graph(tx)
     ends = pays.select(F.explode(F.array("payer", "payee")).alias("id"))
-    order = cut_lineage(ends.groupBy("id").agg(F.count(F.lit(1)).alias("_links"))
+    order = write_round(ends.groupBy("id").agg(F.count(F.lit(1)).alias("_links"))
                         .select("id", F.struct("_links", "id").alias("_rank")))
-    ranked = cut_lineage(pays.join(order.withColumnsRenamed({"id": "payer", "_rank": "_payer"}), "payer")
+    ranked = write_round(pays.join(order.withColumnsRenamed({"id": "payer", "_rank": "_payer"}), "payer")
                          .join(order.withColumnsRenamed({"id": "payee", "_rank": "_payee"}), "payee")
                          .select("payer", "payee", (F.col("_payer") < F.col("_payee")).alias("_up")))
     first = ranked.filter("_up").select(F.col("payer").alias("a"), F.col("payee").alias("b"))

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from chainlens.operators import payments
+from chainlens.session import write_round
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +72,11 @@ def test_no_payments(spark):
     assert payments.address_rank(tx).count() == 0
     assert payments.payment_core(tx).count() == 0
     assert payments.trading_triangles(tx).count() == 0
+
+
+def test_size_estimates_do_not_grow_with_the_rounds(spark):
+    table = spark.range(10)
+    for _ in range(5):
+        table = write_round(table.join(table.select("id"), "id"))
+    assert table.count() == 10
+    assert table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1_000_000
