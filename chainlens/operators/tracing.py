@@ -10,24 +10,24 @@ the transactions that compete for an output with another one:
   the average over the coins it takes in, which gives one equation for each.
   Passing taint along one step at a time would take as many rounds as the
   longest chain of payments, which grows with the ledger. :func:`solved_shares`
-  eliminates transactions instead, a large part of those left in every round.
+  cuts the ledger into stretches of time instead, and passes taint on from
+  stretch to stretch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.operators.coins import OUTPUT_KEY
-from chainlens.session import cut_lineage, ship_package
+from chainlens.session import cut_lineage, ship_package, write_round
 
-# Links between unknown shares that one task solves at the end: some 10 MB.
-SMALL_SYSTEM = 200_000
+# Links between unknown shares that one task solves at a time: some 200 MB.
+SMALL_SYSTEM = 500_000
+# Changes of a share below this count as none.
+SETTLED = 1e-15
 # Rounds after which the parts found so far are put into one table again.
 ROUNDS_TOGETHER = 25
 
@@ -68,15 +68,16 @@ def coin_taint(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
     the outputs it spends, weighted by amount, or 0 without known amounts.
     """
     outputs = outputs.distinct()
-    sources = cut_lineage(competing_spenders(inputs))
+    sources = write_round(competing_spenders(inputs))
     paid = outputs.select(F.col("tx_hash").alias("prev_tx_hash"), F.col("output_index").alias("prev_index"), "value_sat")
-    taken = (_spends(inputs).join(sources, "tx_hash", "left_anti").join(paid, ["prev_tx_hash", "prev_index"])
-             .groupBy("tx_hash", "prev_tx_hash").agg(F.sum("value_sat").alias("_sat")))
-    totals = taken.groupBy("tx_hash").agg(F.sum("_sat").alias("_total")).filter("_total > 0")
+    spends = inputs.groupBy("tx_hash", "prev_tx_hash", "prev_index").agg(F.min("block_time").alias("_time"))
+    taken = write_round(spends.join(sources, "tx_hash", "left_anti").join(paid, ["prev_tx_hash", "prev_index"])
+                        .groupBy("tx_hash", "prev_tx_hash").agg(F.sum("value_sat").alias("_sat"), F.min("_time").alias("_time")))
+    totals = taken.groupBy("tx_hash").agg(F.sum("_sat").alias("_total"), F.min("_time").alias("at")).filter("_total > 0")
     certain = sources.select(F.col("tx_hash").alias("prev_tx_hash"), F.lit(True).alias("_certain"))
     shares = (taken.join(totals, "tx_hash").join(certain, "prev_tx_hash", "left")
               .select(F.col("tx_hash").alias("node"), F.when(F.col("_certain").isNull(), F.col("prev_tx_hash")).alias("of"),
-                      (F.col("_sat") / F.col("_total")).alias("share")))
+                      (F.col("_sat") / F.col("_total")).alias("share"), "at"))
     taints = solved_shares(shares).unionByName(sources.select(F.col("tx_hash").alias("node"), F.lit(1.0).alias("value")))
     return (outputs.join(taints.withColumnRenamed("node", "tx_hash"), "tx_hash", "left")
             .select(*OUTPUT_KEY, F.coalesce("value", F.lit(0.0)).alias("taint")))
@@ -87,30 +88,36 @@ def _merged(terms: DataFrame) -> DataFrame:
 
     ``x = s * x + rest`` is ``x = rest / (1 - s)``. If nothing else feeds a node, its smallest value is 0.
     """
-    terms = terms.groupBy("node", "of").agg(F.sum("share").alias("share"))
+    terms = terms.groupBy("node", "of").agg(F.sum("share").alias("share"), F.min("at").alias("at"))
     own = terms.filter(F.col("node") == F.col("of")).select("node", (1 - F.col("share")).alias("_rest"))
     scaled = F.when(F.col("_rest").isNull(), F.col("share")).when(F.col("_rest") > 0, F.col("share") / F.col("_rest"))
     return (terms.filter(F.col("of").isNull() | (F.col("node") != F.col("of"))).join(own, "node", "left")
-            .select("node", "of", scaled.alias("share")).filter("share > 0"))
-
-
-def _in_one_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass shares on, from 0 upwards, until nothing changes."""
-    rows = pa.Table.from_batches(batches, pa.schema([("node", pa.string()), ("of", pa.string()), ("share", pa.float64())]))
-    node, of = (rows[name].combine_chunks().cast(pa.string()) for name in ("node", "of"))
-    nodes = node.unique()
-    to, share = node.dictionary_encode().indices.to_numpy(), rows["share"].to_numpy()
-    # What a share of 1 is known for has no number, and what nothing feeds stays at 0.
-    known = of.is_null().to_numpy(zero_copy_only=False)
-    by = pc.fill_null(pc.index_in(of, value_set=nodes), len(nodes)).to_numpy()
-    base = np.bincount(to[known], share[known], len(nodes))
-    to, by, share = to[~known], by[~known], share[~known]
-    value, change = np.zeros(len(nodes) + 1), 1.0
-    while change > 1e-15:
-        after = base + np.bincount(to, share * value[by], len(nodes))
-        change = np.abs(after - value[:-1]).max(initial=0)
-        value[:-1] = after
-    yield pa.RecordBatch.from_arrays([nodes, pa.array(value[:-1])], ["node", "value"])
+            .select("node", "of", scaled.alias("share"), "at").filter("share > 0"))
+
+
+def _solved_stretch(rows: pa.Table) -> pa.Table:
+    """Values of the nodes of one stretch, given those of all others as they are known so far.
+
+    Each node has a row that names itself, with the share it has of 1 and its
+    value so far. Nodes mostly use earlier ones, so one pass in their order
+    settles nearly all.
+    """
+    node, of, share, value = (rows[name].to_numpy() for name in ("node", "of", "share", "value"))
+    order = np.argsort(node, kind="stable")
+    node, of, share, value = node[order], of[order], share[order], value[order]
+    own = node == of
+    nodes, before = node[own], value[own]
+    to, by = np.searchsorted(nodes, node), np.minimum(np.searchsorted(nodes, of), len(nodes) - 1)
+    inside = ~own & (nodes[by] == of)
+    base = np.bincount(to, np.where(own, share, np.where(inside, 0.0, share * value)), len(nodes))
+    links = to[inside].tolist(), by[inside].tolist(), share[inside].tolist()
+    now, change = before, 1.0
+    while change > SETTLED:
+        last, found = now.tolist(), base.tolist()
+        for t, b, s in zip(*links):
+            found[t] += s * (found[b] if b < t else last[b])
+        change, now = np.abs(np.array(found) - now).max(), np.array(found)
+    return pa.table({"node": nodes, "value": now, "change": np.abs(now - before)})
 
 
 def solved_shares(terms: DataFrame, small: int = SMALL_SYSTEM) -> DataFrame:
@@ -118,37 +125,29 @@ def solved_shares(terms: DataFrame, small: int = SMALL_SYSTEM) -> DataFrame:
 
     ``terms`` has (node, of, share), where a NULL ``of`` stands for the value 1
     and a node without terms for 0. The shares of a node add up to 1 at most.
-
-    Every round picks nodes of which no two are linked, those with the fewest
-    links first, and replaces them by their terms wherever they are used. The
-    rest is solved in one task as soon as it has no more than ``small`` links.
-    The nodes picked then follow from those left, last round first.
+    A column ``at`` tells the time of the node, if there is one.
+
+    Nodes are cut into stretches of time with about ``small`` links each. Every
+    round solves all stretches side by side, from the values that the round
+    before found in the others, until none changes. As nodes use earlier ones, a
+    stretch is settled once those before it are, so there are about as many
+    rounds as stretches, however long the chains of nodes are. Circles
+    through several stretches take more rounds.
     """
     ship_package(terms.sparkSession)
-    terms, picked = cut_lineage(_merged(terms)), []
-    while not terms.filter(F.col("of").isNotNull()).offset(small).limit(1).isEmpty():
-        links = terms.filter(F.col("of").isNotNull()).select("node", "of")
-        ends = links.select("node", F.lit(1).alias("_in"), F.lit(0).alias("_out")).unionByName(
-            links.select(F.col("of").alias("node"), F.lit(0).alias("_in"), F.lit(1).alias("_out")))
-        order = cut_lineage(ends.groupBy("node").agg((F.sum("_in") * F.sum("_out")).alias("_new"))
-                            .select("node", F.struct("_new", F.xxhash64("node", F.lit(len(picked))), "node").alias("_rank")))
-        of_rank = order.select(F.col("node").alias("of"), F.col("_rank").alias("_of_rank"))
-        later = (links.join(order, "node").join(of_rank, "of")
-                 .select(F.greatest("_rank", "_of_rank")["node"].alias("node")).distinct())
-        now = cut_lineage(order.select("node").join(later, "node", "left_anti"))
-        replaced = cut_lineage(terms.join(now, "node", "left_semi"))
-        picked.append(replaced)
-        others = terms.join(now, "node", "left_anti")
-        used = others.join(now.select(F.col("node").alias("of")), "of", "left_semi")
-        instead = (used.select("node", F.col("of").alias("_by"), F.col("share").alias("_share"))
-                   .join(replaced.select(F.col("node").alias("_by"), "of", "share"), "_by")
-                   .select("node", "of", (F.col("_share") * F.col("share")).alias("share")))
-        kept = others.join(now.select(F.col("node").alias("of")), "of", "left_anti").select("node", "of", "share")
-        terms = cut_lineage(_merged(kept.unionByName(instead)))
-    values = cut_lineage(terms.repartition(1).mapInArrow(_in_one_task, "node string, value double"))
-    for replaced in reversed(picked):
-        known = values.select(F.col("node").alias("of"), "value")
-        value = F.when(F.col("of").isNull(), 1.0).otherwise(F.coalesce("value", F.lit(0.0)))
-        found = (replaced.join(known, "of", "left").groupBy("node").agg(F.sum(F.col("share") * value).alias("value")))
-        values = cut_lineage(values.unionByName(found))
-    return values
+    terms = write_round(_merged(terms if "at" in terms.columns else terms.withColumn("at", F.lit(0))))
+    stretches = terms.count() // small + 1
+    # These ids have the number of the stretch in their upper bits.
+    names = write_round(terms.groupBy("node").agg(F.min("at").alias("at")).repartitionByRange(stretches, "at", "node")
+                        .sortWithinPartitions("at", "node").select(F.monotonically_increasing_id().alias("id"), "node"))
+    known = terms.filter(F.col("of").isNull()).select("node", "share")
+    own = names.join(known, "node", "left").select("id", F.col("id").alias("of"), F.coalesce("share", F.lit(0.0)).alias("share"))
+    links = (terms.join(names, "node").select("id", F.col("of").alias("node"), "share")
+             .join(names.withColumnRenamed("id", "of"), "node").select("id", "of", "share"))
+    shares = write_round(own.unionByName(links).withColumnRenamed("id", "node"))
+    values = shares.filter("node = of").select("node", F.lit(0.0).alias("value"), F.lit(1.0).alias("change"))
+    while not values.filter(F.col("change") > SETTLED).isEmpty():
+        so_far = values.select(F.col("node").alias("of"), "value")
+        values = write_round(shares.join(so_far, "of").groupBy(F.shiftright("node", 33).alias("stretch"))
+                             .applyInArrow(_solved_stretch, "node bigint, value double, change double"))
+    return values.withColumnRenamed("node", "id").join(names, "id").select("node", "value")

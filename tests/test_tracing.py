@@ -6,6 +6,7 @@ import random
 import pytest
 
 from chainlens.operators import tracing
+from chainlens.session import write_round
 
 
 def plain_taint(outputs, inputs):
@@ -56,3 +57,19 @@ def test_hops_go_round_a_circle_once(spark):
     inputs = spark.createDataFrame(rows + rows[:3], "tx_hash string, prev_tx_hash string, prev_index bigint")
     assert dict(tracing.trace_double_spends(inputs).collect()) == {"a": 0, "b": 0, "c": 1, "e": 1, "d": 2}
     assert tracing.trace_double_spends(inputs.filter("tx_hash = 'u'")).count() == 0
+
+
+def test_a_dense_ledger_takes_as_many_rounds_as_stretches_of_time(spark, monkeypatch):
+    """Made-up payments, each from three of the last forty: far more steps than stretches."""
+    rng, written = random.Random(3), []
+    monkeypatch.setattr(tracing, "write_round", lambda df: written.append(df) or write_round(df))
+    terms = [(f"{rng.random()}-{i}", i) for i in range(1200)]
+    names = [name for name, _ in terms]
+    rows = [(names[i], names[j], 0.3, i) for i in range(1, 1200) for j in rng.sample(range(max(0, i - 40), i), min(i, 3))]
+    rows.append((names[0], None, 1.0, 0))
+    want = dict.fromkeys(names, 0.0)
+    for node, of, share, _ in sorted(rows, key=lambda r: r[3]):
+        want[node] += share * (want[of] if of else 1.0)
+    table = spark.createDataFrame(rows, "node string, of string, share double, at int")
+    assert {r.node: r.value for r in tracing.solved_shares(table, 1000).collect()} == pytest.approx(want, abs=1e-12)
+    assert len(written) <= 3 + 4 + 1
