@@ -4,8 +4,8 @@ A transaction follows those whose outputs its inputs name. Both jobs start from
 the transactions that compete for an output with another one:
 
 * :func:`trace_double_spends` searches outwards from all of them at once. Each
-  round takes the transactions found last one step further, so a transaction is
-  reached on a shortest way first, and its later finds are dropped.
+  round takes the transactions found last a few steps further, so a transaction
+  is reached on a shortest way first, and its later finds are dropped.
 * :func:`coin_taint` passes on amounts instead. The taint of a transaction is
   the average over the coins it takes in, which gives one equation for each.
   Passing taint along one step at a time would take as many rounds as the
@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.operators.coins import OUTPUT_KEY
-from chainlens.session import cut_lineage, ship_package, write_round
+from chainlens.session import ship_package, write_round
 
 # Links between unknown shares that one task solves at a time: some 200 MB.
 SMALL_SYSTEM = 500_000
 # Changes of a share below this count as none.
 SETTLED = 1e-15
+# Steps that one round takes.
+STEPS_TOGETHER = 4
 # Rounds after which the parts found so far are put into one table again.
 ROUNDS_TOGETHER = 25
 
@@ -46,19 +48,29 @@ def competing_spenders(inputs: DataFrame) -> DataFrame:
 
 
 def trace_double_spends(inputs: DataFrame) -> DataFrame:
-    """(tx_hash, hops): fewest steps from a double spend to every transaction that follows one."""
-    steps = cut_lineage(inputs.select(F.col("prev_tx_hash").alias("_from"), "tx_hash").distinct())
-    latest = cut_lineage(competing_spenders(inputs).withColumn("hops", F.lit(0).cast("bigint")))
-    found, rounds = latest, 0
-    while not latest.isEmpty():
-        rounds += 1
-        onward = (latest.select(F.col("tx_hash").alias("_from")).join(steps, "_from")
-                  .select("tx_hash").distinct().join(found, "tx_hash", "left_anti"))
-        latest = cut_lineage(onward.withColumn("hops", F.lit(rounds).cast("bigint")))
-        found = found.unionByName(latest)
-        if rounds % ROUNDS_TOGETHER == 0:
-            found = cut_lineage(found)
-    return found
+    """(tx_hash, hops): fewest steps from a double spend to every transaction that follows one.
+
+    Transactions have long ids here, and steps lie in a table of their own. It
+    also holds a step of length 0 from each transaction to itself, so that a join
+    keeps what was found and adds what follows.
+    """
+    names = write_round(inputs.select("tx_hash").distinct().select(F.monotonically_increasing_id().alias("id"), "tx_hash"))
+    follows = (inputs.select("tx_hash", "prev_tx_hash").distinct().join(names, "tx_hash")
+               .join(names.select(F.col("id").alias("_from"), F.col("tx_hash").alias("prev_tx_hash")), "prev_tx_hash"))
+    steps = write_round(follows.select("_from", "id", F.lit(1).alias("_step"))
+                        .unionByName(names.select(F.col("id").alias("_from"), "id", F.lit(0).alias("_step"))))
+    latest = write_round(competing_spenders(inputs).join(names, "tx_hash").select("id", F.lit(0).cast("bigint").alias("hops")))
+    found, hops = latest, 0
+    while not latest.filter(F.col("hops") == hops).isEmpty():
+        onward = latest.filter(F.col("hops") == hops)
+        for _ in range(STEPS_TOGETHER):
+            onward = (onward.withColumnRenamed("id", "_from").join(steps, "_from")
+                      .groupBy("id").agg(F.min(F.col("hops") + F.col("_step")).alias("hops")))
+        latest = write_round(onward.join(found, "id", "left_anti"))
+        found, hops = found.unionByName(latest), hops + STEPS_TOGETHER
+        if hops % (STEPS_TOGETHER * ROUNDS_TOGETHER) == 0:
+            found = write_round(found)
+    return found.join(names, "id").select("tx_hash", "hops")
 
 
 def coin_taint(outputs: DataFrame, inputs: DataFrame) -> DataFrame:

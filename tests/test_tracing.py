@@ -73,3 +73,13 @@ def test_a_dense_ledger_takes_as_many_rounds_as_stretches_of_time(spark, monkeyp
     table = spark.createDataFrame(rows, "node string, of string, share double, at int")
     assert {r.node: r.value for r in tracing.solved_shares(table, 1000).collect()} == pytest.approx(want, abs=1e-12)
     assert len(written) <= 3 + 4 + 1
+
+
+def test_a_round_takes_several_steps_and_writes_ids_alone(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(tracing, "write_round", lambda df: written.append(df.columns) or write_round(df))
+    rows = [("t0", "z", 0), ("u", "z", 0)] + [(f"t{i}", f"t{i - 1}", 0) for i in range(1, 11)] + [("t9", "t3", 1)]
+    inputs = spark.createDataFrame(rows, "tx_hash string, prev_tx_hash string, prev_index bigint")
+    want = {"u": 0} | {f"t{i}": i for i in range(9)} | {"t9": 4, "t10": 5}
+    assert dict(tracing.trace_double_spends(inputs).collect()) == want
+    assert written[3:] == [["id", "hops"]] * 3
