@@ -12,7 +12,7 @@ Merging the same batch again rewrites the same partitions with the same rows.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -20,6 +20,10 @@ from chainlens.functions.columns import month_start
 from chainlens.session import scratch_folder
 
 
+# Ledger rows are mostly hex and Base58 digits, which only codecs with entropy coding make smaller.
+COMPRESSION = "zstd"
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table has been written at ``path``."""
     try:
@@ -40,7 +44,7 @@ def write_by_month(df: DataFrame, path: str, time_column: str = "block_time") ->
     with_month = df if "month" in df.columns else df.withColumn(
         "month", month_start(F.col(time_column)))
     (with_month.hint("rebalance", "month").write.mode("overwrite")
-     .partitionBy("month").parquet(path))
+     .partitionBy("month").parquet(path, compression=COMPRESSION))
 
 
 def read_by_month(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -55,7 +59,7 @@ def read_by_month(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 def _write_partitions(df: DataFrame, path: str, partition: str) -> None:
     (df.hint("rebalance", partition).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path, compression=COMPRESSION))
 
 
 def upsert(batch: DataFrame, path: str, key: list[str], time_column: str = "block_time"
@@ -69,32 +73,52 @@ def upsert(batch: DataFrame, path: str, key: list[str], time_column: str = "bloc
     replaces files of the months it touches, so read the table again after it.
     """
     spark = batch.sparkSession
+    with scratch_folder(spark, "upsert-repeated") as repeated, scratch_folder(spark, "upsert-batch") as staged:
+        # Whole rows are wide, so only those are grouped whose key may come more than once.
+        batch.groupBy(_hashed(key)).count().filter("count > 1").select("_hash").write.parquet(repeated)
+        incoming = _one_row_per_key(batch, spark.read.schema("_hash bigint").parquet(repeated), key, time_column)
+        if table_exists(spark, path):
+            incoming.write.parquet(staged, compression=COMPRESSION)
+            _merge(spark, spark.read.schema(incoming.schema).parquet(staged), path, key, batch.schema)
+        else:
+            _write_partitions(incoming, path, "month")
+    return read_by_month(spark, path, batch.schema)
+
+
+def _hashed(key: list[str]) -> Column:
+    return F.xxhash64(*key).alias("_hash")
+
+
+def _one_row_per_key(batch: DataFrame, repeated: DataFrame, key: list[str], time_column: str) -> DataFrame:
+    """The rows of ``batch`` with their month, and one row for each key whose hash is in ``repeated``."""
     rest = [c for c in batch.columns if c != time_column]
     survivor = F.min(F.struct(time_column, *rest)).alias("_row")
-    incoming = (batch.groupBy(*[F.col(c).alias(f"_key_{c}") for c in key]).agg(survivor)
-                .select("_row.*").select(*batch.columns)
-                .withColumn("month", month_start(F.col(time_column))))
-    with scratch_folder(spark, "upsert-batch") as staged:
-        incoming.write.parquet(staged)
-        _merge(spark, spark.read.schema(incoming.schema).parquet(staged), path, key, batch.schema)
-    return read_by_month(spark, path, batch.schema)
+    hashed = batch.select("*", _hashed(key))
+    several = (hashed.join(repeated, "_hash", "left_semi").groupBy(*[F.col(c).alias(f"_key_{c}") for c in key])
+               .agg(survivor).select("_row.*").select(*batch.columns))
+    return (hashed.join(repeated, "_hash", "left_anti").select(*batch.columns).unionByName(several)
+            .withColumn("month", month_start(F.col(time_column))))
 
 
 def _merge(spark: SparkSession, incoming: DataFrame, path: str, key: list[str],
            schema: StructType) -> None:
     """Put ``incoming``, one row per key with its month, in place of the table's rows of its keys."""
-    if not table_exists(spark, path):
-        _write_partitions(incoming, path, "month")
-        return
     existing = read_by_month(spark, path, schema)
     keys = incoming.select(*key)
-    touched = (incoming.select("month")
-               .unionByName(existing.join(keys, key, "left_semi").select("month")).distinct())
-    others = existing.join(keys, key, "left_anti").select(*existing.columns)
+    # Hashes that are equal by chance only add a month that is rewritten as it is.
+    replaced = existing.select("month", _hashed(key)).join(incoming.select(_hashed(key)), "_hash", "left_semi")
+    with scratch_folder(spark, "upsert-touched") as found:
+        incoming.select("month").unionByName(replaced.select("month")).distinct().write.parquet(found)
+        _rewrite(spark, incoming, existing, keys, spark.read.schema("month date").parquet(found), path, key)
+
+
+def _rewrite(spark: SparkSession, incoming: DataFrame, existing: DataFrame, keys: DataFrame,
+             touched: DataFrame, path: str, key: list[str]) -> None:
     # ``touched`` has at most one row per month, so broadcasting it is bounded.
-    kept = others.join(F.broadcast(touched), "month", "left_semi").select(*existing.columns)
+    kept = (existing.join(F.broadcast(touched), "month", "left_semi").join(keys, key, "left_anti")
+            .select(*existing.columns))
     with scratch_folder(spark, "upsert-months") as staged:
-        kept.unionByName(incoming).write.parquet(staged)
+        kept.unionByName(incoming).write.parquet(staged, compression=COMPRESSION)
         months = spark.read.schema(incoming.schema).parquet(staged)
         emptied = touched.join(months.select("month").distinct(), "month", "left_anti")
         if emptied.isEmpty():
@@ -103,7 +127,8 @@ def _merge(spark: SparkSession, incoming: DataFrame, path: str, key: list[str],
     # A key moved out of a month that is now empty; dynamic overwrite cannot
     # empty a partition, so the whole table is rewritten from a staged copy.
     with scratch_folder(spark, "upsert-table") as staged:
-        others.unionByName(incoming).write.parquet(staged)
+        others = existing.join(keys, key, "left_anti").select(*existing.columns)
+        others.unionByName(incoming).write.parquet(staged, compression=COMPRESSION)
         (spark.read.schema(incoming.schema).parquet(staged).hint("rebalance", "month")
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("month").parquet(path))
+         .partitionBy("month").parquet(path, compression=COMPRESSION))

@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from chainlens.schemas import BLOCKS
 from chainlens.sources import tables
 from compare import spark_rows
@@ -46,3 +48,12 @@ def test_upsert_of_one_key_in_two_months_keeps_the_earliest(spark, tmp_path):
     got = {r.block_hash: (r.tx_count, r.month.month)
            for r in tables.read_by_month(spark, path, BLOCKS).collect()}
     assert got == {"a": (6, 2), "z": (1, 3), "y": (1, 4)}
+
+
+def test_only_rows_of_repeated_keys_are_grouped(spark):
+    rows = _blocks(spark, [("a", 1, 5, 1), ("b", 2, 5, 3), ("b", 2, 5, 2), ("c", 3, 5, 1)])
+    repeated = rows.filter("block_hash = 'b'").select(F.xxhash64("block_hash").alias("_hash")).distinct()
+    got = tables._one_row_per_key(rows, repeated, ["block_hash"], "block_time")
+    assert sorted((r.block_hash, r.tx_count) for r in got.collect()) == [("a", 1), ("b", 2), ("c", 1)]
+    alone = tables._one_row_per_key(rows, repeated.limit(0), ["block_hash"], "block_time")
+    assert alone.count() == 4
