@@ -33,9 +33,10 @@ from chainlens.session import ship_package
 
 _SAT_SUM = "decimal(30,0)"
 BLOCK_FILE_NAME_SQL = r"(^|/)blk[^/]*\.dat$"
-# Output batches are flushed at whichever comes first.
+# Output batches are flushed at whichever comes first. Decoded transactions take
+# some twenty times the memory of their bytes until then.
 BATCH_ROWS = 512
-BATCH_BYTES = 32 * 1024 * 1024
+BATCH_BYTES = 2 * 1024 * 1024
 
 RECORD_SCHEMA = "path string, offset bigint, length bigint, payload binary, complete boolean"
 _RECORD_ARROW = pa.schema([("path", pa.string()), ("offset", pa.int64()), ("length", pa.int64()),
