@@ -44,19 +44,26 @@ def address_rank(tx: DataFrame, settled: float = SETTLED) -> DataFrame:
     rest, and the rank of addresses that pay nobody, is spread over all
     addresses. What is spread evenly only scales the solution, so rounds leave
     it out and ranks are divided by their sum at the end. Without it they only
-    grow, and are settled once no rank grows by more than ``settled``.
+    grow, and are settled once no rank grows by more than ``settled``. Rounds
+    hold only addresses that pay and the links between them. All others pass
+    nothing on, so their ranks follow at the end.
     """
     addresses, pays = payment_graph(tx)
-    parts = pays.groupBy("payer").agg(((1 - SPREAD) / F.count(F.lit(1))).alias("_part"))
-    shares = write_round(pays.join(parts, "payer"))
-    ranks = addresses.select("id", F.lit(1.0).alias("rank"), F.lit(0.0).alias("_before"))
+    payers = write_round(pays.groupBy(F.col("payer").alias("id")).agg(((1 - SPREAD) / F.count(F.lit(1))).alias("_part")))
+    among = write_round(pays.join(payers.select(F.col("id").alias("payee")), "payee", "left_semi").select("payer", "payee"))
+
+    def received(links: DataFrame, ranks: DataFrame, rank: str) -> DataFrame:
+        given = ranks.select(F.col("id").alias("payer"), (F.col(rank) * F.col("_part")).alias("_given"))
+        return links.join(given, "payer").groupBy(F.col("payee").alias("id")).agg(F.sum("_given").alias("_in"))
+
+    risen = (1 + F.coalesce("_in", F.lit(0.0))).alias("rank")
+    ranks = payers.select("id", "_part", F.lit(1.0).alias("rank"), F.lit(0.0).alias("_before"))
     while not ranks.filter(F.col("rank") > F.col("_before") * (1 + settled)).isEmpty():
         for _ in range(ROUNDS_TOGETHER):
-            received = (shares.join(ranks.select(F.col("id").alias("payer"), "rank"), "payer")
-                        .groupBy(F.col("payee").alias("id")).agg(F.sum(F.col("rank") * F.col("_part")).alias("_in")))
-            ranks = (ranks.select("id", F.col("rank").alias("_before")).join(received, "id", "left")
-                     .select("id", (1 + F.coalesce("_in", F.lit(0.0))).alias("rank"), "_before"))
+            ranks = (ranks.select("id", "_part", F.col("rank").alias("_before")).join(received(among, ranks, "rank"), "id", "left")
+                     .select("id", "_part", risen, "_before"))
         ranks = write_round(ranks)
+    ranks = write_round(addresses.select("id").join(received(pays, ranks, "_before"), "id", "left").select("id", risen))
     total = ranks.agg(F.sum("rank")).scalar()
     return addresses.join(ranks, "id").select("address", (F.col("rank") / total).alias("rank"))
 

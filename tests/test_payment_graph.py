@@ -80,3 +80,13 @@ def test_size_estimates_do_not_grow_with_the_rounds(spark):
         table = write_round(table.join(table.select("id"), "id"))
     assert table.count() == 10
     assert table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1_000_000
+
+
+def test_rounds_leave_out_addresses_that_pay_nobody(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(payments, "write_round", lambda df: written.append(write_round(df)) or written[-1])
+    tx = spark.createDataFrame([(["a"], ["b"] + [f"s{i}" for i in range(50)]), (["b"], ["a"])],
+                               "inputs array<string>, outputs array<string>")
+    assert payments.address_rank(tx).count() == 52
+    rounds = [t for t in written if "_before" in t.columns]
+    assert rounds and all(t.count() == 2 for t in rounds)
