@@ -157,9 +157,9 @@ def _file_decoder(allow_witness: bool, with_txs: bool):
             paths = batch.column("path").to_pylist()
             contents = batch.column("content")
             for i, path in enumerate(paths):
-                content = contents[i].as_py() or b""
-                view = memoryview(content)
-                for offset, length, complete in codec.scan_records(content):
+                # A view of the batch: large files are not copied.
+                view = memoryview(contents[i].as_buffer() or b"").cast("B")
+                for offset, length, complete in codec.scan_records(view):
                     payload = view[offset + 8:offset + 8 + length] if complete else None
                     rows.append(_decoded_row(path, offset, length, payload, complete,
                                              allow_witness, with_txs))
